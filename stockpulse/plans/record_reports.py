@@ -372,7 +372,7 @@ MONTHLY_USAGE_AS_OF_GROUP_SQL = f"""WITH {_USABLE},
 v AS (SELECT DISTINCT article_code, updated_at, group_code FROM articles),
 pick AS (
   SELECT u.record_id, u.site_code, u.year, u.month, u.item_code,
-         arg_max({'g': v.group_code}, v.updated_at).g AS group_code, count(v.updated_at) AS nv
+         arg_max({{'g': v.group_code}}, v.updated_at).g AS group_code, count(v.updated_at) AS nv
   FROM usable u LEFT JOIN v ON v.article_code = u.item_code AND v.updated_at <= u.used_at
   GROUP BY u.record_id, u.site_code, u.year, u.month, u.item_code, u.used_at)
 SELECT p.site_code, p.year, p.month, p.item_code, g.group_name AS item_group, count(DISTINCT p.record_id) AS usages
