@@ -273,28 +273,28 @@ _CURRENT = """cur AS (
   FROM (SELECT article_code, group_code, row_number() OVER (PARTITION BY article_code ORDER BY updated_at DESC) AS v
         FROM articles) a
   LEFT JOIN article_groups g ON g.group_code = a.group_code WHERE a.v = 1)"""
-_CELLS = f"""{_USABLE}, {_CURRENT},
+RECORD_CELLS_CTE = f"""{_USABLE}, {_CURRENT},
 cells AS (
   SELECT c.site_code, c.year, cur.item_group, c.item_code, c.month, c.usages
   FROM (SELECT site_code, year, item_code, month, count(DISTINCT record_id) AS usages FROM usable GROUP BY ALL) c
   LEFT JOIN cur USING (item_code))"""
 
-MONTHLY_USAGE_SQL = f"WITH {_CELLS} SELECT * FROM cells"
+MONTHLY_USAGE_SQL = f"WITH {RECORD_CELLS_CTE} SELECT * FROM cells"
 
-RECORDS_MONTHLY_TOP_SQL = f"""WITH {_CELLS}
+RECORDS_MONTHLY_TOP_SQL = f"""WITH {RECORD_CELLS_CTE}
 SELECT * FROM (
   SELECT site_code, year, month,
          CAST(row_number() OVER (PARTITION BY site_code, year, month ORDER BY usages DESC, item_code) AS INTEGER) AS rank,
          item_group, item_code, usages FROM cells) WHERE rank <= 5"""
 
-RECORDS_GROUP_TOP_SQL = f"""WITH {_CELLS}
+RECORDS_GROUP_TOP_SQL = f"""WITH {RECORD_CELLS_CTE}
 SELECT * FROM (
   SELECT site_code, year, item_group, month,
          CAST(row_number() OVER (PARTITION BY site_code, year, item_group, month
                                  ORDER BY usages DESC, item_code) AS INTEGER) AS rank,
          item_code, usages FROM cells WHERE item_group IS NOT NULL) WHERE rank <= 5"""
 
-RECORDS_HEATMAP_CELLS_SQL = f"""WITH {_CELLS},
+RECORDS_HEATMAP_CELLS_SQL = f"""WITH {RECORD_CELLS_CTE},
 kept AS (
   SELECT * FROM (
     SELECT site_code, year, item_group, month, item_code, usages,
@@ -312,7 +312,7 @@ SELECT *, CAST(CAST(value AS BIGINT) AS VARCHAR) AS label,
             ELSE (value - min(value) OVER g) / (max(value) OVER g - min(value) OVER g) END AS intensity
 FROM grid WINDOW g AS (PARTITION BY site_code, year, item_group)"""
 
-RECORDS_TREND_SERIES_SQL = f"""WITH {_CELLS},
+RECORDS_TREND_SERIES_SQL = f"""WITH {RECORD_CELLS_CTE},
 kept AS (SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY site_code, year, month ORDER BY usages DESC, item_code) AS rank
   FROM cells) WHERE rank <= 5)

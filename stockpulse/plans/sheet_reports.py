@@ -518,12 +518,12 @@ def report_names(spark: SparkSession, data_dir: str, year: int | None = None,
 # ================================================================ SQL statements of the results
 # DuckDB dialect over tables registered under their own names; earliest year, N = 5.
 
-_YEAR = "(SELECT min(year) FROM usage_sheets)"
-_ROWS = f"""rows AS (
+EARLIEST_YEAR = "(SELECT min(year) FROM usage_sheets)"
+ROWS_CTE = f"""rows AS (
   SELECT row_id, workbook_id, site_code, year, src_row, item_group, item_code, month,
          CASE WHEN isnan(usages) THEN NULL ELSE usages END AS usages, remark
-  FROM usage_sheets WHERE year = {_YEAR} AND month IS NOT NULL)"""
-_MONTHLY_KEPT = f"""{_ROWS},
+  FROM usage_sheets WHERE year = {EARLIEST_YEAR} AND month IS NOT NULL)"""
+MONTHLY_KEPT_CTE = f"""{ROWS_CTE},
 ranked AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY workbook_id, month
                                     ORDER BY usages DESC NULLS LAST, src_row) AS INTEGER) AS rank
@@ -531,7 +531,7 @@ ranked AS (
 kept_all AS (SELECT * FROM ranked WHERE rank <= 5),
 kept AS (SELECT * FROM kept_all
          WHERE workbook_id NOT IN (SELECT workbook_id FROM kept_all WHERE usages IS NULL))"""
-_GROUP_KEPT = f"""{_ROWS},
+GROUP_KEPT_CTE = f"""{ROWS_CTE},
 ranked AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY workbook_id, item_group, month
                                     ORDER BY usages DESC NULLS LAST, src_row) AS INTEGER) AS rank
@@ -539,7 +539,7 @@ ranked AS (
 kept_all AS (SELECT * FROM ranked WHERE rank <= 5),
 kept AS (SELECT * FROM kept_all
          WHERE workbook_id NOT IN (SELECT workbook_id FROM kept_all WHERE usages IS NULL))"""
-_CELLS = f"""{_GROUP_KEPT},
+CELLS_CTE = f"""{GROUP_KEPT_CTE},
 k AS (SELECT * FROM kept WHERE item_code IS NOT NULL),
 months AS (SELECT DISTINCT workbook_id, item_group, m AS month
            FROM (SELECT DISTINCT workbook_id, item_group FROM k), range(1, 13) t(m)
@@ -553,52 +553,52 @@ cells AS (
   LEFT JOIN means c ON c.workbook_id = i.workbook_id AND c.item_group = i.item_group
                    AND c.item_code = i.item_code AND c.month = m.month)"""
 
-YEAR_SELECT_SQL = f"SELECT * FROM usage_sheets WHERE year = {_YEAR}"
+YEAR_SELECT_SQL = f"SELECT * FROM usage_sheets WHERE year = {EARLIEST_YEAR}"
 
-DROP_NULL_KEYS_SQL = f"""WITH {_ROWS}
+DROP_NULL_KEYS_SQL = f"""WITH {ROWS_CTE}
 SELECT *, item_group IS NOT NULL AS in_groups FROM rows"""
 
 SPLIT_BY_GROUP_SQL = f"""
 SELECT workbook_id, item_group,
        CAST(row_number() OVER (PARTITION BY workbook_id ORDER BY item_group) AS INTEGER) AS position,
        count(month) AS rows
-FROM usage_sheets WHERE year = {_YEAR} AND item_group IS NOT NULL
+FROM usage_sheets WHERE year = {EARLIEST_YEAR} AND item_group IS NOT NULL
 GROUP BY workbook_id, item_group"""
 
-RANK_IN_MONTH_SQL = f"""WITH {_ROWS}
+RANK_IN_MONTH_SQL = f"""WITH {ROWS_CTE}
 SELECT row_id, workbook_id, item_group, item_code, month, usages,
   CAST(row_number() OVER (PARTITION BY workbook_id, month ORDER BY usages DESC NULLS LAST, src_row) AS INTEGER) AS rank,
   CASE WHEN item_group IS NOT NULL THEN CAST(row_number() OVER (PARTITION BY workbook_id, item_group, month
        ORDER BY usages DESC NULLS LAST, src_row) AS INTEGER) END AS group_rank
 FROM rows"""
 
-TOP_N_PER_MONTH_SQL = f"""WITH {_MONTHLY_KEPT}
+TOP_N_PER_MONTH_SQL = f"""WITH {MONTHLY_KEPT_CTE}
 SELECT row_id, workbook_id, site_code, year, src_row, item_group, item_code, month, usages, remark
 FROM kept_all"""
 
-MONTHLY_TOP_REPORT_SQL = f"WITH {_MONTHLY_KEPT} SELECT * FROM kept"
+MONTHLY_TOP_REPORT_SQL = f"WITH {MONTHLY_KEPT_CTE} SELECT * FROM kept"
 
-TOP_N_PER_GROUP_MONTH_SQL = f"WITH {_GROUP_KEPT} SELECT * FROM kept"
+TOP_N_PER_GROUP_MONTH_SQL = f"WITH {GROUP_KEPT_CTE} SELECT * FROM kept"
 
-GROUP_TOP_REPORT_SQL = f"""WITH {_GROUP_KEPT}
+GROUP_TOP_REPORT_SQL = f"""WITH {GROUP_KEPT_CTE}
 SELECT workbook_id, item_group, month, rank, item_code, usages FROM kept"""
 
-ORDERED_ROWS_SQL = f"""WITH {_MONTHLY_KEPT}
+ORDERED_ROWS_SQL = f"""WITH {MONTHLY_KEPT_CTE}
 SELECT workbook_id, row_number() OVER (PARTITION BY workbook_id ORDER BY month, rank) AS position,
        row_id, month, rank FROM kept"""
 
-MONTH_PADDING_SQL = f"WITH {_CELLS} SELECT * FROM cells"
+MONTH_PADDING_SQL = f"WITH {CELLS_CTE} SELECT * FROM cells"
 
-HEATMAP_CELLS_SQL = f"""WITH {_CELLS}
+HEATMAP_CELLS_SQL = f"""WITH {CELLS_CTE}
 SELECT *, CAST(CAST(round_even(value, 0) AS BIGINT) AS VARCHAR) AS label,
        CASE WHEN max(value) OVER g = min(value) OVER g THEN 0.0
             ELSE (value - min(value) OVER g) / (max(value) OVER g - min(value) OVER g) END AS intensity
 FROM cells WINDOW g AS (PARTITION BY workbook_id, item_group)"""
 
-CELL_LABEL_SQL = f"""WITH {_CELLS}
+CELL_LABEL_SQL = f"""WITH {CELLS_CTE}
 SELECT *, CAST(CAST(round_even(value, 0) AS BIGINT) AS VARCHAR) AS label FROM cells"""
 
-TREND_SERIES_SQL = f"""WITH {_MONTHLY_KEPT},
+TREND_SERIES_SQL = f"""WITH {MONTHLY_KEPT_CTE},
 ok AS (SELECT * FROM kept WHERE workbook_id NOT IN (
          SELECT workbook_id FROM kept GROUP BY workbook_id, month, item_code HAVING count(*) > 1))
 SELECT m.workbook_id, m.month, a.item_code, coalesce(k.usages, 0) AS usages
@@ -607,16 +607,16 @@ JOIN (SELECT DISTINCT workbook_id, item_code FROM ok) a USING (workbook_id)
 LEFT JOIN ok k ON k.workbook_id = m.workbook_id AND k.month = m.month
               AND k.item_code IS NOT DISTINCT FROM a.item_code"""
 
-DUPLICATE_CELLS_SQL = f"""WITH {_MONTHLY_KEPT}
+DUPLICATE_CELLS_SQL = f"""WITH {MONTHLY_KEPT_CTE}
 SELECT workbook_id, month, item_code, count(*) AS copies FROM kept_all
 GROUP BY workbook_id, month, item_code HAVING count(*) > 1"""
 
-TOP_N_MONTH_COUNTS_SQL = f"""WITH {_MONTHLY_KEPT}
+TOP_N_MONTH_COUNTS_SQL = f"""WITH {MONTHLY_KEPT_CTE}
 SELECT workbook_id, item_code, count(DISTINCT month) AS months, min(month) AS first_month,
        max(month) AS last_month, min(rank) AS best_rank, count(*) AS places
 FROM kept GROUP BY workbook_id, item_code"""
 
-RANK_MOVEMENT_SQL = f"""WITH {_MONTHLY_KEPT},
+RANK_MOVEMENT_SQL = f"""WITH {MONTHLY_KEPT_CTE},
 best AS (SELECT workbook_id, month, item_code, min(rank) AS rank FROM kept
          WHERE item_code IS NOT NULL GROUP BY ALL)
 SELECT b.workbook_id, b.month, b.item_code, b.rank, p.rank AS prev_rank,
@@ -624,7 +624,7 @@ SELECT b.workbook_id, b.month, b.item_code, b.rank, p.rank AS prev_rank,
 FROM best b LEFT JOIN best p ON p.workbook_id = b.workbook_id AND p.item_code = b.item_code
                              AND p.month = b.month - 1"""
 
-TOP_N_TURNOVER_SQL = f"""WITH {_MONTHLY_KEPT},
+TOP_N_TURNOVER_SQL = f"""WITH {MONTHLY_KEPT_CTE},
 s AS (SELECT DISTINCT workbook_id, month, item_code FROM kept WHERE item_code IS NOT NULL),
 wm AS (SELECT w.workbook_id, CAST(m AS INTEGER) AS month
        FROM (SELECT DISTINCT workbook_id FROM kept) w, range(2, 13) t(m))
@@ -638,14 +638,14 @@ SELECT wm.workbook_id, wm.month,
                              AND s.month = wm.month)) AS "left"
 FROM wm"""
 
-TOP_N_SHARE_SQL = f"""WITH {_MONTHLY_KEPT},
+TOP_N_SHARE_SQL = f"""WITH {MONTHLY_KEPT_CTE},
 t AS (SELECT workbook_id, month, count(*) AS rows, sum(usages) AS total FROM rows GROUP BY ALL),
 k AS (SELECT workbook_id, month, count(*) AS kept, sum(usages) AS top FROM kept GROUP BY ALL)
 SELECT workbook_id, month, rows, kept, top, total,
        CASE WHEN total = 0 THEN NULL ELSE top / total END AS share
 FROM t JOIN k USING (workbook_id, month)"""
 
-COVERAGE_N_SQL = f"""WITH {_ROWS},
+COVERAGE_N_SQL = f"""WITH {ROWS_CTE},
 r AS (SELECT workbook_id, month, usages,
         sum(usages) OVER (PARTITION BY workbook_id, month ORDER BY usages DESC, src_row
                           ROWS UNBOUNDED PRECEDING) AS run,

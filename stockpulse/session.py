@@ -53,3 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path below the checkpoint root for intermediate tables of one job."""
     return os.path.join(checkpoint_root(spark), name)
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for one run, below the shared checkpoint root."""
+    import uuid
+    return scratch_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
