@@ -28,7 +28,8 @@ from stockpulse.plans.record_reports import usage_cells, current_article_table
 from stockpulse.plans.sinks import read_partitioned, write_group_workbooks, write_monthly_workbooks, write_partitioned
 from stockpulse.session import run_folder
 from stockpulse.sources.tables import SHEET_COLUMNS, read_table, select_year, usage_sheets
-from stockpulse.sources.workbooks import classified_uploads, latest_uploads, scan_rows, workbook_files
+from stockpulse.sources.workbooks import (classified_uploads, latest_uploads, scan_rows, workbook_files,
+                                          year_from_path)
 
 WB = "workbook_id"
 MONTHLY_SCHEMA = ("row_id bigint, workbook_id bigint, site_code string, src_row bigint, item_group string, "
@@ -284,27 +285,30 @@ def workbook_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_uploads(spark: SparkSession, files: DataFrame, out_dir: str, run_id: str) -> None:
-    """Ingest the latest upload of every path not recorded as done.
+    """Ingest the latest upload of every path that is not recorded as done.
 
-    Rows are appended under ``run_id`` first; the ledger entries that make
-    them visible are appended afterwards.  A run stopped in between leaves
-    rows no ledger entry names, which readers ignore and the rerun replaces,
-    so no upload is ever counted twice.
+    A run writes its rows into its own folder (``rows/run_id=...``) and only
+    then its ledger entries (``ledger/run_id=...``), both replacing whatever
+    an earlier attempt of the same run left.  Readers only see rows of runs
+    with ledger entries, so a run stopped halfway is invisible, and repeating
+    it gives the same files: no upload is ever ingested twice.
     """
     ledger_path, rows_path = f"{out_dir}/ledger", f"{out_dir}/rows"
     latest = latest_uploads(files.select("file_path", "modified_at", "content"))
     try:
-        done = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).select("file_path", "modified_at")
-        todo = latest.join(done, ["file_path", "modified_at"], "left_anti")
+        done = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+                .where(F.col("run_id") != run_id).select("file_path", "modified_at"))
+        newest_done = done.groupBy("file_path").agg(F.max("modified_at").alias("_done_at"))
+        todo = (latest.join(newest_done, "file_path", "left")
+                .where(F.col("_done_at").isNull() | (F.col("modified_at") > F.col("_done_at"))).drop("_done_at"))
     except AnalysisException:
         todo = latest
     todo = todo.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = scan_rows(todo).withColumn("run_id", F.lit(run_id)).drop("year") \
-            .withColumn("year", F.regexp_extract("file_path", r"(\d{4})[^/\d]*$", 1).cast("int"))
-        rows.write.mode("append").partitionBy("year").parquet(rows_path)
+        rows = scan_rows(todo).drop("year").withColumn("year", year_from_path())
+        rows.write.mode("overwrite").partitionBy("year").parquet(f"{rows_path}/run_id={run_id}")
         status = classified_uploads(todo).select("file_path", "modified_at", "status", "reason")
-        status.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(ledger_path)
+        status.write.mode("overwrite").parquet(f"{ledger_path}/run_id={run_id}")
     finally:
         todo.unpersist()
 
