@@ -1,8 +1,8 @@
 """Value cleaning and UTC calendar parts.
 
 All month arithmetic in the reports uses UTC calendar months, whatever the
-session time zone is: timestamps are first turned into their UTC wall-clock
-time (a ``timestamp_ntz``), and year, month and month starts are taken from it.
+session time zone is: the UTC date of a timestamp is derived from its epoch
+microseconds, and year, month and month starts are taken from that date.
 """
 
 from __future__ import annotations
@@ -30,20 +30,32 @@ def clean_code(c) -> Column:
     return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(trimmed)
 
 
-def utc_wall(c) -> Column:
-    """UTC wall-clock time of a timestamp, independent of the session time zone."""
-    c = _col(c)
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(c) -> Column:
+    """The UTC calendar date of a timestamp.
+
+    Computed from the instant itself (microseconds since the epoch, floored
+    to whole days), so it needs no time-zone rules and does not depend on the
+    session time zone.
+    """
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def utc_year(c) -> Column:
-    return F.year(utc_wall(c)).cast("int")
+    return F.year(utc_date(c)).cast("int")
 
 
 def utc_month(c) -> Column:
-    return F.month(utc_wall(c)).cast("int")
+    return F.month(utc_date(c)).cast("int")
 
 
 def utc_month_start(c) -> Column:
-    """First instant (UTC wall clock) of the calendar month of ``c``."""
-    return F.date_trunc("month", utc_wall(c))
+    """First day (UTC) of the calendar month of ``c``, as a date."""
+    return F.trunc(utc_date(c), "month")
+
+
+def micros_at_day(day: Column) -> Column:
+    """Microseconds since the epoch at the start (UTC) of a date."""
+    return F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY)

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpulse.functions.columns import clean_code, utc_month, utc_month_start, utc_wall, utc_year
+from stockpulse.functions.columns import clean_code, micros_at_day, utc_month, utc_month_start, utc_year
 
 CELL = ["site_code", "year", "item_code", "month"]
 
@@ -125,5 +125,5 @@ def as_of_groups(usable: DataFrame, articles: DataFrame, groups: DataFrame) -> D
 
 def late_flag(days: int = 0):
     """True when a record arrived at or after its month's close plus ``days``."""
-    close = utc_month_start("used_at") + F.expr("INTERVAL 1 MONTH") + F.expr(f"INTERVAL {int(days)} DAYS")
-    return utc_wall("ingested_at") >= close
+    close = F.date_add(F.add_months(utc_month_start("used_at"), 1), int(days))
+    return F.unix_micros(F.col("ingested_at")) >= micros_at_day(close)
