@@ -98,6 +98,24 @@ def series_grid(kept: DataFrame, owner_keys: Sequence[str], item_col: str = "ite
                     .alias(value_col)))
 
 
+def series_matrix(kept: DataFrame, owner_keys: Sequence[str], item_col: str = "item_code",
+                  value_col: str = "usages") -> DataFrame:
+    """The month x article form of ``series_grid``: one row per owner and month.
+
+    ``items`` lists the owner's articles in ascending code order (the matrix
+    columns) and ``value_col`` holds the month's values in the same order, so
+    the schema never depends on the article codes: codes that differ only in
+    case or contain dots stay separate columns.  Owners with a repeated
+    (month, item) pair have no rows, as in ``series_grid``.
+    """
+    keys = list(owner_keys)
+    grid = series_grid(kept, keys, item_col, value_col)
+    per_month = grid.groupBy(*keys, "month").agg(
+        F.array_sort(F.collect_list(F.struct(item_col, value_col))).alias("_cells"))
+    return per_month.select(*keys, "month", F.col(f"_cells.{item_col}").alias("items"),
+                            F.col(f"_cells.{value_col}").alias(value_col))
+
+
 def repeated_cells(kept: DataFrame, owner_keys: Sequence[str], item_col: str = "item_code") -> DataFrame:
     """(owner_keys, month, item, copies) for every (month, item) pair kept twice or more."""
     return (kept.groupBy(*owner_keys, "month", item_col).agg(F.count(F.lit(1)).alias("copies"))

@@ -21,7 +21,8 @@ from stockpulse.functions.columns import nan_to_null
 from stockpulse.functions.labels import TAB_MAX, file_safe, sheet_base
 from stockpulse.operators.ranking import (count_order, drop_failed_workbooks, number_rows, top_rows,
                                           usable_rows)
-from stockpulse.operators.reshape import padded_cells, repeated_cells, series_grid, wide_month_matrix, with_intensity
+from stockpulse.operators.reshape import (padded_cells, repeated_cells, series_grid, series_matrix, wide_month_matrix,
+                                          with_intensity)
 from stockpulse.params import check_group_n, check_month_n, check_share, check_year
 from stockpulse.sources.tables import SHEET_COLUMNS, resolve_year, select_year, usage_sheets
 
@@ -127,6 +128,11 @@ def trend_rows(sheets: DataFrame, year: int, top_n: int) -> DataFrame:
     return series_grid(kept, [WB]).select(WB, "month", "item_code", "usages")
 
 
+def trend_matrix_rows(sheets: DataFrame, year: int, top_n: int) -> DataFrame:
+    kept = monthly_top_rows(sheets, year, top_n)
+    return series_matrix(kept, [WB]).select(WB, "month", "items", "usages")
+
+
 def duplicate_rows(sheets: DataFrame, year: int, top_n: int) -> DataFrame:
     """Repeated (month, article) pairs among the first N rows of each month."""
     return repeated_cells(first_rows_per_month(sheets, year, top_n), [WB])
@@ -438,6 +444,14 @@ def trend_series(spark: SparkSession, data_dir: str, year: int | None = None,
     return trend_rows(sheets, year, top_n)
 
 
+def month_item_pivot(spark: SparkSession, data_dir: str, year: int | None = None,
+                     top_n: int = DEFAULT_N) -> DataFrame:
+    """The month x article matrix of the trend series, one row per workbook and month."""
+    check_month_n(top_n)
+    sheets, year = _sheets_and_year(spark, data_dir, year)
+    return trend_matrix_rows(sheets, year, top_n)
+
+
 def duplicate_cells(spark: SparkSession, data_dir: str, year: int | None = None,
                     top_n: int = DEFAULT_N) -> DataFrame:
     """Repeated (month, article) cells among each workbook's monthly top-N rows."""

@@ -169,3 +169,18 @@ def test_coverage_small(spark):
     df = group_rows(spark, [("A", 1, 5), ("B", 1, 3), ("C", 1, 2), ("D", 2, 0), ("E", 3, -1), ("F", 3, 4)])
     got = {r.month: (r.rows, r.total, r.n) for r in sr.coverage(df, 2024, 0.8).collect()}
     assert got[1] == (3, 10.0, 2) and got[2] == (1, 0.0, None) and got[3] == (2, 3.0, 1)
+
+
+def test_month_item_pivot_core(core):
+    rows = {r.month: (list(r["items"]), list(r["usages"]))
+            for r in sr.trend_matrix_rows(core, 2024, 2).collect()}
+    assert rows == {1: (["P-1", "T-1", "T-3", "X-1"], [12.0, 0.0, 10.0, 0.0]),
+                    3: (["P-1", "T-1", "T-3", "X-1"], [0.0, 9.0, 0.0, 20.0])}
+
+
+def test_month_item_pivot_matches_trend_series(spark, sf_dir):
+    matrix = sr.month_item_pivot(spark, sf_dir)
+    cells = matrix.selectExpr("workbook_id", "month", "inline(arrays_zip(items, usages))")
+    long_form = sr.trend_series(spark, sf_dir)
+    cols = ["workbook_id", "month", "items", "usages"]
+    assert tuples(cells, cols) == tuples(long_form.withColumnRenamed("item_code", "items"), cols)
