@@ -435,8 +435,11 @@ def report_request_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         counts = None
         for kind, frame in request_reports(valid, sheets).items():
             path = f"{out}/reports/{kind}"
-            write_partitioned(frame.drop("_n", "_null", "_rep", "kind"), path, ["request_id"])
-            written = spark.read.parquet(path).groupBy("request_id").agg(F.count(F.lit(1)).alias("_rows"))
+            frame = frame.drop("_n", "_null", "_rep", "kind")
+            write_partitioned(frame, path, ["request_id"])
+            # read with the frame's schema: a kind without valid requests writes no file
+            written = (spark.read.schema(frame.schema).parquet(path)
+                       .groupBy("request_id").agg(F.count(F.lit(1)).alias("_rows")))
             counts = written if counts is None else counts.unionByName(written)
         status = (checked.join(counts, "request_id", "left")
                   .select("request_id", "status", "reason",

@@ -37,13 +37,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be storage every executor can reach; the value is
-    read from the session.  Only when the session names none (local tests) a
-    fresh local folder is created and registered.
+    read from the session.  Only a local-mode session that names none gets a
+    fresh local folder; on a cluster a missing setting is an error, since a
+    machine-local folder would not survive the loss of that machine.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None)
     if not configured:
         configured = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="stockpulse-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, configured)
     spark.sparkContext.setCheckpointDir(configured)
