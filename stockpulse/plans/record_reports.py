@@ -138,18 +138,28 @@ def heavy_hitters(records: DataFrame, phi: float = 0.01, eps: float = 0.001) ->
     """
     if not 0 < eps < phi <= 1:
         raise ValueError("need 0 < eps < phi <= 1")
+    month = ["site_code", "year", "month"]
     rec = usable_records(records)
-    counts = rec.groupBy("site_code", "year", "month", "item_code").agg(F.count(F.lit(1)).alias("est"))
-    total = F.sum("est").over(Window.partitionBy("site_code", "year", "month"))
-    return (counts.withColumn("_total", total).where(F.col("est") >= F.lit(phi) * F.col("_total"))
-            .select("site_code", "year", "month", "item_code", "est"))
-
-
-def distinct_users(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per site, month and article."""
+    counts = rec.groupBy(*month, "item_code").agg(F.count(F.lit(1)).alias("est"))
+    # one row per site and month, aggregated from the counts rather than a window
+    # that would gather every article of a month into one task
+    totals = counts.groupBy(*month).agg(F.sum("est").alias("_total"))
+    return (counts.join(totals, month).where(F.col("est") >= F.lit(phi) * F.col("_total"))
+            .select(*month, "item_code", "est"))
+
+
+def distinct_users(records: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct users per site, month and article, from HLL sketches.
+
+    Each cell keeps a DataSketches HLL sketch of at most 2^lg_k registers
+    (8 KiB at the default), merged across map tasks before the shuffle.
+    Small cells stay in the sketch's sparse mode, where the estimate is
+    practically exact; dense sketches have a relative standard error of
+    about 1.04 / sqrt(2^lg_k), 0.8% at the default.
+    """
     rec = usable_records(records).where(F.col("user_ref").isNotNull())
     return rec.groupBy("site_code", "year", "month", "item_code").agg(
-        F.approx_count_distinct("user_ref", rsd).cast("double").alias("users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_ref", lg_k)).cast("double").alias("users"))
 
 
 def usage_quantiles(cells: DataFrame, accuracy: int = 10_000) -> DataFrame:
