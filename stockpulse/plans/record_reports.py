@@ -44,10 +44,14 @@ def usage_cells(records: DataFrame, articles: DataFrame, groups: DataFrame) -> D
 
 
 def site_month_top(cells: DataFrame, top_n: int) -> DataFrame:
-    """The N most used articles of each site and month."""
+    """The N most used articles of each site and month.
+
+    The ranking ignores groups, so ``cells`` need no ``item_group``: callers
+    attach it to the kept rows only, at most N per site and month.
+    """
     kept = top_rows(cells, ["site_code", "year", "month"], top_n, order=by_count())
     return kept.select("site_code", "year", "month", F.col("rank").cast("int").alias("rank"),
-                       "item_group", "item_code", "usages")
+                       "item_code", "usages")
 
 
 def site_group_top(cells: DataFrame, top_n: int) -> DataFrame:
@@ -180,7 +184,10 @@ def monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def records_monthly_top(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_N) -> DataFrame:
     """The N most used articles of every site and month, from the raw log."""
     check_month_n(top_n)
-    return site_month_top(usage_cells(*_inputs(spark, data_dir)), top_n)
+    records, articles, groups = _inputs(spark, data_dir)
+    kept = site_month_top(count_usages(records), top_n)
+    return with_current_group(kept, articles, groups).select(
+        "site_code", "year", "month", "rank", "item_group", "item_code", "usages")
 
 
 def records_group_top(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_N) -> DataFrame:
@@ -199,16 +206,18 @@ def records_heatmap_cells(spark: SparkSession, data_dir: str, top_n: int = DEFAU
 def records_trend_series(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_N) -> DataFrame:
     """Zero-filled monthly series per site and year for every article in a monthly top N."""
     check_month_n(top_n)
-    kept = site_month_top(usage_cells(*_inputs(spark, data_dir)), top_n)
+    kept = site_month_top(count_usages(read_table(spark, data_dir, "usage_records")), top_n)
     return series_grid(kept, ["site_code", "year"]).select("site_code", "year", "month", "item_code", "usages")
 
 
 def company_monthly_top(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_N) -> DataFrame:
     """The N most used articles of each month over all sites together."""
     check_month_n(top_n)
-    cells = company_cells(*_inputs(spark, data_dir))
+    records, articles, groups = _inputs(spark, data_dir)
+    cells = count_usages(records, ["year", "month", "item_code"])
     kept = top_rows(cells, ["year", "month"], top_n, order=by_count())
-    return kept.select("year", "month", "rank", "item_code", "item_group", "usages")
+    return with_current_group(kept, articles, groups).select(
+        "year", "month", "rank", "item_code", "item_group", "usages")
 
 
 def company_group_top(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_N) -> DataFrame:
