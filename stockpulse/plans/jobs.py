@@ -409,7 +409,9 @@ def request_reports(valid: DataFrame, sheets: DataFrame):
                      (F.col("_req_year") == F.col("year"))
                      & (F.col("_req_wb").isNull() | (F.col("_req_wb") == F.col(WB))), "inner")
                .select("request_id", "kind", "_n", WB))
-    rows = usable_rows(_valid_years(sheets))
+    # only workbooks some request names are ranked; the planner picks the join
+    # strategy from the size of that list
+    rows = usable_rows(_valid_years(sheets)).join(targets.select(WB).distinct(), WB, "left_semi")
     month_ranked = top_rows(rows, [WB, "month"], MONTH_TOP_MAX)
     group_ranked = top_rows(rows.where(F.col("item_group").isNotNull()), [WB, "item_group", "month"], GROUP_TOP_MAX)
 

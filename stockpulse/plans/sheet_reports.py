@@ -281,6 +281,8 @@ def tab_labels(sheets: DataFrame, year: int) -> DataFrame:
     A group whose cleaned name clashes with no other keeps it.  Clashing groups
     are told apart by a suffix ``~k``, k being the group's position in the
     workbook's ascending group order; the name is shortened to leave room.
+    Suffixed names differ from each other in their final number; a group
+    literally named like a suffixed name (``abc~2``) is not told apart.
     """
     rows = select_year(sheets, year).where(F.col("item_group").isNotNull() & F.col("month").isNotNull())
     groups = rows.select(WB, "item_group").distinct().withColumn("base", sheet_base("item_group"))

@@ -99,3 +99,58 @@ def test_article_merge_is_idempotent(spark, sf_dir, out_dir):
     once = sorted(jobs.merge_article_log(spark, articles, groups, out_dir).collect())
     twice = sorted(jobs.merge_article_log(spark, articles.orderBy("article_name"), groups, out_dir).collect())
     assert once == twice
+
+
+NULL_CODE = "\0"  # stands for a missing article code when grouping in pandas
+
+
+def _ranked(frame, keys, n):
+    frame = frame.sort_values([*keys, "usages", "src_row"], ascending=[True] * len(keys) + [False, True],
+                              na_position="last", kind="stable")
+    frame = frame.assign(rank=frame.groupby(keys, dropna=False).cumcount() + 1)
+    return frame[frame["rank"] <= n]
+
+
+def _brute_rows(sheets, kind, year, n, workbook_id):
+    """Rows a request yields, worked out workbook by workbook in pandas."""
+    rows = sheets[(sheets.year == year) & sheets.month.notna()]
+    if workbook_id is not None:
+        rows = rows[rows.workbook_id == workbook_id]
+    total = 0
+    for _, book in rows.groupby("workbook_id"):
+        if kind in ("monthly_top", "trend"):
+            kept = _ranked(book, ["month"], n)
+            if kept.usages.isna().any():
+                continue
+            codes = kept.item_code.fillna(NULL_CODE)
+            if kept.groupby([kept.month, codes]).size().max() > 1:
+                continue
+            total += len(kept) if kind == "monthly_top" else codes.nunique() * kept.month.nunique()
+        else:
+            kept = _ranked(book[book.item_group.notna()], ["item_group", "month"], n)
+            if kept.usages.isna().any():
+                continue
+            if kind == "group_top":
+                total += len(kept)
+                continue
+            kept = kept[kept.item_code.notna()]
+            for _, group in kept.groupby("item_group"):
+                months = set(range(1, 13)) | set(group.month.astype(int))
+                total += group.item_code.nunique() * len(months)
+    return total
+
+
+def test_request_job_rows_by_brute_force(spark, sf_dir, out_dir):
+    status = {r.request_id: r for r in jobs.report_request_job(spark, sf_dir, out_dir=out_dir).collect()}
+    sheets = spark.read.parquet(f"{sf_dir}/usage_sheets.parquet").toPandas()
+    requests = spark.read.parquet(f"{sf_dir}/report_requests.parquet").toPandas()
+    checked = 0
+    for r in requests.itertuples():
+        s = status[r.request_id]
+        if s.status != "done":
+            continue
+        wb = None if r.workbook_id != r.workbook_id or r.workbook_id is None else int(r.workbook_id)
+        want = _brute_rows(sheets, r.report.strip().lower(), int(r.year), int(r.top_n), wb)
+        assert s.rows == want, (r.request_id, r.report, r.year, r.top_n, wb)
+        checked += 1
+    assert checked > 0
