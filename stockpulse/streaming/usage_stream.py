@@ -11,10 +11,15 @@ Pipeline per micro-batch:
 4. ``foreachBatch`` upserts those cells into a Parquet table partitioned by
    year and month, rewriting only the touched partitions.
 
-No watermark is set: a record, however late, still updates the month it
-belongs to, so the de-duplication state keeps every record id.  On a
-cluster, use the RocksDB state store provider so that state lives on local
-disk and in the checkpoint rather than on the JVM heap.
+By default no watermark is set: a record, however late, still updates the
+month it belongs to, and a repeated delivery is recognised however long
+after the first it arrives, so the de-duplication state keeps every record
+id.  When repeats are known to arrive within a bounded time of each other,
+pass that bound as ``dedup_horizon`` (e.g. ``"7 days"``): de-duplication
+then runs within a watermark on ``ingested_at`` and Spark drops record ids
+older than the horizon from its state, while late records still count.
+On a cluster, use the RocksDB state store provider so that state lives on
+local disk and in the checkpoint rather than on the JVM heap.
 
 Step 4 is idempotent: a batch carries complete counts, not increments, so a
 batch that is replayed after a failure writes the same partitions again.
@@ -63,10 +68,22 @@ def upsert_partitions(batch: DataFrame, table_path: str, keys: list[str], schema
      .partitionBy(*partitions).parquet(table_path))
 
 
-def cell_counts(stream: DataFrame) -> DataFrame:
+def unique_records(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+    """Streamed records with repeated deliveries of a ``record_id`` removed.
+
+    Without a horizon every id ever seen stays in state; with one, ids are
+    kept only until the ``ingested_at`` watermark passes them by the horizon.
+    """
+    if dedup_horizon is None:
+        return stream.dropDuplicates(["record_id"])
+    return stream.withWatermark("ingested_at", dedup_horizon).dropDuplicatesWithinWatermark(["record_id"])
+
+
+def cell_counts(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
     """Streaming counts of distinct record ids per cell (update mode)."""
-    usable = usable_records(stream).select("record_id", *CELL)
-    return usable.dropDuplicates(["record_id"]).groupBy(*CELL).agg(F.count(F.lit(1)).alias("usages"))
+    usable = usable_records(stream).select("record_id", "ingested_at", *CELL)
+    return (unique_records(usable, dedup_horizon).groupBy(*CELL)
+            .agg(F.count(F.lit(1)).alias("usages")))
 
 
 def refresh_top(counts_path: str, top_path: str, touched: DataFrame, top_n: int) -> None:
@@ -86,7 +103,7 @@ def refresh_top(counts_path: str, top_path: str, touched: DataFrame, top_n: int)
 
 
 def start_usage_counts(stream: DataFrame, out_dir: str, checkpoint: str, top_n: int | None = None,
-                       available_now: bool = True):
+                       available_now: bool = True, dedup_horizon: str | None = None):
     """Start the counting query; with ``top_n`` also maintain the top-N lists."""
     counts_path, top_path = f"{out_dir}/monthly_counts", f"{out_dir}/top_n"
 
@@ -96,7 +113,7 @@ def start_usage_counts(stream: DataFrame, out_dir: str, checkpoint: str, top_n:
         if top_n is not None:
             refresh_top(counts_path, top_path, batch, top_n)
 
-    writer = (cell_counts(stream).writeStream.outputMode("update").foreachBatch(upsert)
+    writer = (cell_counts(stream, dedup_horizon).writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -121,7 +138,7 @@ LATE_SCHEMA = ("site_code string, item_code string, on_time bigint, quarantined
 
 
 def start_late_quarantine(stream: DataFrame, out_dir: str, checkpoint: str, days: int = 7,
-                          available_now: bool = True):
+                          available_now: bool = True, dedup_horizon: str | None = None):
     """Count streamed records per cell, setting aside those more than ``days``
     after their month closed.
 
@@ -133,7 +150,7 @@ def start_late_quarantine(stream: DataFrame, out_dir: str, checkpoint: str, days
     """
     counts_path, quarantine_path = f"{out_dir}/counts", f"{out_dir}/quarantine"
     usable = usable_records(stream).withColumn("_late", late_flag(days))
-    unique = usable.dropDuplicates(["record_id"])
+    unique = unique_records(usable, dedup_horizon)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
