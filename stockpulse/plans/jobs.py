@@ -327,7 +327,10 @@ def ingest_uploads(spark: SparkSession, files: DataFrame, out_dir: str, run_id:
 def current_ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows of the latest ingested upload of every path, from committed runs only."""
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{out_dir}/ledger")
-    latest = latest_uploads(ledger).select("file_path", "modified_at", "run_id")
+    # one ledger entry per path: the latest upload, and of that the latest run
+    pick = Window.partitionBy("file_path").orderBy(F.col("modified_at").desc(), F.col("run_id").desc())
+    latest = (ledger.withColumn("_k", F.row_number().over(pick)).where(F.col("_k") == 1)
+              .select("file_path", "modified_at", "run_id"))
     rows = spark.read.schema(INGEST_ROW_SCHEMA).parquet(f"{out_dir}/rows")
     return rows.join(latest, ["file_path", "modified_at", "run_id"], "inner").select(
         "file_path", "year", "src_row", "item_group", "item_code", "month", "usages")

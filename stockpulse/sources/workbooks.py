@@ -35,9 +35,16 @@ def year_from_path(path_col: str = "file_path"):
 
 
 def latest_uploads(files: DataFrame) -> DataFrame:
-    """Per file path only the upload with the latest ``modified_at``."""
-    w = Window.partitionBy("file_path").orderBy(F.col("modified_at").desc())
-    return files.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1).drop("_k")
+    """Per file path only the upload with the latest ``modified_at``.
+
+    The latest time per path is found on the two key columns alone, and the
+    uploads are then filtered with a semi-join on (path, time), so the file
+    contents never move through a shuffle when the key list is small enough
+    to broadcast.  An upload is identified by its path and time (no upload
+    is listed twice).
+    """
+    latest = files.groupBy("file_path").agg(F.max("modified_at").alias("modified_at"))
+    return files.join(latest, ["file_path", "modified_at"], "left_semi")
 
 
 def superseded_flag():
