@@ -25,7 +25,8 @@ from stockpulse.params import check_year
 from stockpulse.plans import record_reports as rr
 from stockpulse.plans import sheet_reports as sr
 from stockpulse.plans.record_reports import current_article_table
-from stockpulse.plans.sinks import read_partitioned, write_group_workbooks, write_monthly_workbooks, write_partitioned
+from stockpulse.plans.sinks import (read_partitioned, save_group_lists, save_monthly_lists, write_group_workbooks,
+                                    write_partitioned)
 from stockpulse.session import run_folder
 from stockpulse.sources.tables import SHEET_COLUMNS, read_table, select_year, usage_sheets
 from stockpulse.sources.workbooks import (classified_uploads, latest_uploads, scan_rows, workbook_files,
@@ -437,7 +438,9 @@ def request_reports(valid: DataFrame, sheets: DataFrame):
     group_rows = group.where(F.col("kind") == "group_top")
     heat_rows = sr.heatmap_from_kept(group.where(F.col("kind") == "group_heatmap"),
                                      group_keys=("request_id", WB, "item_group"))
-    return {"monthly_top": monthly_rows, "trend": trend_rows, "group_top": group_rows, "group_heatmap": heat_rows}
+    reports = {"monthly_top": monthly_rows, "trend": trend_rows, "group_top": group_rows,
+               "group_heatmap": heat_rows}
+    return reports, (monthly_ok, group)
 
 
 def report_request_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -449,7 +452,8 @@ def report_request_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     try:
         valid = checked.where(F.col("status") == "done")
         counts = None
-        for kind, frame in request_reports(valid, sheets).items():
+        reports, kept = request_reports(valid, sheets)
+        for kind, frame in reports.items():
             path = f"{out}/reports/{kind}"
             frame = frame.drop("_n", "_null", "_rep", "kind")
             write_partitioned(frame, path, ["request_id"])
@@ -462,30 +466,38 @@ def report_request_job(spark: SparkSession, data_dir: str, out_dir: str | None =
                           F.when(F.col("status") == "done", F.coalesce(F.col("_rows"), F.lit(0)))
                           .cast("long").alias("rows")))
         status.write.mode("overwrite").parquet(f"{out}/status")
-        _save_requested_workbooks(spark, checked, sheets, out)
+        _save_requested_workbooks(checked, kept, out)
     finally:
         checked.unpersist()
     return spark.read.schema(STATUS_SCHEMA).parquet(f"{out}/status")
 
 
-def _save_requested_workbooks(spark: SparkSession, checked: DataFrame, sheets: DataFrame, out: str) -> None:
-    """Check spreadsheets for the valid requests that ask for them.
+def _file_name(template: str):
+    """A report file name from its template, with N and year taken from columns."""
+    return F.format_string(template.replace("{n}", "%1$s").replace("{y}", "%2$s"),
+                           F.col("_n").cast("string"), F.col("year").cast("string"))
 
-    Requests are grouped by (kind, year, N) so that each distinct report is
-    written once; the set of such combinations is small (4 kinds x 101
-    years x at most 1000 N) and is collected to drive one write per
-    combination.
+
+def _save_requested_workbooks(checked: DataFrame, kept, out: str) -> None:
+    """Check spreadsheets for the valid requests that ask for them, in one job per kind.
+
+    The rows are the ones already ranked for the requests (``kept``): the
+    monthly list for monthly and trend requests, the group lists for group
+    and heatmap requests.  Each (request, workbook) gets its own file below
+    ``workbooks/request_id=.../workbook_id=...``, written on the executors.
     """
-    wanted = (checked.where((F.col("status") == "done") & F.col("save_workbook"))
-              .select("kind", "year", "top_n").distinct().collect())
-    for row in wanted:
-        folder = f"{out}/workbooks/{row.kind}_{row.year}_{row.top_n}"
-        if row.kind in ("monthly_top", "trend"):
-            ok, _ = monthly_kept_with_failures(usable_rows(select_year(sheets, row.year)), row.top_n, False)
-            write_monthly_workbooks(spark, ok, row.year, row.top_n, folder)
-        else:
-            ok, _ = group_kept_with_failures(usable_rows(select_year(sheets, row.year)), row.top_n)
-            write_group_workbooks(spark, ok, sr.tab_labels(sheets, row.year), row.year, row.top_n, folder)
+    monthly, group = kept
+    save = checked.where((F.col("status") == "done") & F.col("save_workbook")).select("request_id")
+    folder = F.concat(F.lit(f"{out}/workbooks/request_id="), F.col("request_id").cast("string"),
+                      F.lit("/workbook_id="), F.col(WB).cast("string"))
+    owner = ["request_id", WB]
+    monthly = (monthly.join(save, "request_id", "left_semi")
+               .withColumn("_folder", folder).withColumn("_file", _file_name(sr.MONTHLY_LIST)))
+    save_monthly_lists(monthly, owner).write.mode("overwrite").parquet(f"{out}/workbooks/_monthly_manifest")
+    group = group.join(save, "request_id", "left_semi")
+    group = (group.join(sr.group_labels(group), [WB, "item_group"], "left")
+             .withColumn("_folder", folder).withColumn("_file", _file_name(sr.GROUP_CHECK)))
+    save_group_lists(group, owner).write.mode("overwrite").parquet(f"{out}/workbooks/_group_manifest")
 
 
 # ================================================================ SQL statements of the results

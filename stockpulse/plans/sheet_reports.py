@@ -285,6 +285,11 @@ def tab_labels(sheets: DataFrame, year: int) -> DataFrame:
     literally named like a suffixed name (``abc~2``) is not told apart.
     """
     rows = select_year(sheets, year).where(F.col("item_group").isNotNull() & F.col("month").isNotNull())
+    return group_labels(rows)
+
+
+def group_labels(rows: DataFrame) -> DataFrame:
+    """Tab names for the (workbook, group) pairs of ``rows``; see ``tab_labels``."""
     groups = rows.select(WB, "item_group").distinct().withColumn("base", sheet_base("item_group"))
     groups = groups.withColumn("_pos", F.row_number().over(Window.partitionBy(WB).orderBy("item_group")))
     clash = F.count(F.lit(1)).over(Window.partitionBy(WB, F.lower("base"))) > 1

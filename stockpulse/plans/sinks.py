@@ -50,43 +50,72 @@ def _materialize(spark: SparkSession, frame: DataFrame, out_dir: str, schema: st
     return spark.read.schema(schema).parquet(manifest)
 
 
-def write_monthly_workbooks(spark: SparkSession, kept: DataFrame, year: int, top_n: int, out_dir: str) -> DataFrame:
-    """One single-sheet spreadsheet per workbook, rows by month then rank."""
-    file_name = sr.MONTHLY_LIST.format(n=top_n, y=year)
+def _targets(rows: DataFrame, out_dir: str, file_name: str) -> DataFrame:
+    """Adds the ``_folder`` and ``_file`` each workbook's spreadsheet is written to."""
+    folder = F.concat(F.lit(f"{out_dir.rstrip('/')}/workbook_id="), F.col("workbook_id").cast("string"))
+    return rows.withColumn("_folder", folder).withColumn("_file", F.lit(file_name))
+
+
+def save_monthly_lists(rows: DataFrame, owner: list[str]) -> DataFrame:
+    """One single-sheet spreadsheet per ``owner`` group, rows by month then rank.
+
+    ``rows`` carry the report columns plus ``_folder`` and ``_file``, the
+    target of their group's file.  Returns one manifest row per file, lazily:
+    the files are written when the result is computed.
+    """
     header = list(MONTHLY_HEADER)
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["month", "rank"], kind="stable")
-        rows = [tuple(_plain(r)) for r in pdf[header].astype(object).itertuples(index=False, name=None)]
-        wb = int(pdf["workbook_id"].iloc[0])
-        file_io.write_file_atomic(f"{workbook_folder(out_dir, wb)}/{file_name}",
-                                  xlsx.workbook_bytes([("Sheet1", header, rows)]))
-        return pd.DataFrame({"workbook_id": [wb], "file_name": [file_name], "sheets": [1],
-                             "data_rows": [len(rows)]})
-
-    written = kept.select(*header).groupBy("workbook_id").applyInPandas(write, MONTHLY_MANIFEST)
-    return _materialize(spark, written, out_dir, MONTHLY_MANIFEST)
+        values = [tuple(_plain(r)) for r in pdf[header].astype(object).itertuples(index=False, name=None)]
+        first = pdf.iloc[0]
+        file_io.write_file_atomic(f"{first['_folder']}/{first['_file']}",
+                                  xlsx.workbook_bytes([("Sheet1", header, values)]))
+        return pd.DataFrame({"workbook_id": [int(first["workbook_id"])], "file_name": [first["_file"]],
+                             "sheets": [1], "data_rows": [len(values)], "folder": [first["_folder"]]})
 
+    cols = list(dict.fromkeys([*owner, *header, "_folder", "_file"]))
+    return rows.select(*cols).groupBy(*owner).applyInPandas(write, MONTHLY_MANIFEST + ", folder string")
 
-def write_group_workbooks(spark: SparkSession, kept: DataFrame, labels: DataFrame, year: int, top_n: int,
-                          out_dir: str) -> DataFrame:
-    """One spreadsheet per workbook with a tab per group, groups in ascending order."""
-    file_name = sr.GROUP_CHECK.format(n=top_n, y=year)
-    rows = kept.select("workbook_id", "item_group", *GROUP_HEADER).join(
-        labels.select("workbook_id", "item_group", "label"), ["workbook_id", "item_group"], "left")
+
+def save_group_lists(rows: DataFrame, owner: list[str]) -> DataFrame:
+    """One spreadsheet per ``owner`` group with a tab per article group, in ascending group order.
+
+    ``rows`` carry the report columns, the tab ``label`` of their group, and
+    ``_folder`` and ``_file``.  Returns one manifest row per tab.
+    """
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        wb = int(pdf["workbook_id"].iloc[0])
+        first = pdf.iloc[0]
+        wb = int(first["workbook_id"])
         sheets, report = [], []
         for position, group in enumerate(sorted(pdf["item_group"].unique()), start=1):
             part = pdf[pdf["item_group"] == group].sort_values(["month", "rank"], kind="stable")
             values = [tuple(_plain(r)) for r in part[GROUP_HEADER].astype(object).itertuples(index=False, name=None)]
             sheets.append((part["label"].iloc[0], GROUP_HEADER, values))
-            report.append((wb, file_name, position, group, len(values)))
-        file_io.write_file_atomic(f"{workbook_folder(out_dir, wb)}/{file_name}", xlsx.workbook_bytes(sheets))
-        return pd.DataFrame(report, columns=["workbook_id", "file_name", "position", "item_group", "data_rows"])
+            report.append((wb, first["_file"], position, group, len(values), first["_folder"]))
+        file_io.write_file_atomic(f"{first['_folder']}/{first['_file']}", xlsx.workbook_bytes(sheets))
+        return pd.DataFrame(report, columns=["workbook_id", "file_name", "position", "item_group", "data_rows",
+                                             "folder"])
+
+    cols = list(dict.fromkeys([*owner, "workbook_id", "item_group", *GROUP_HEADER, "label", "_folder", "_file"]))
+    return rows.select(*cols).groupBy(*owner).applyInPandas(write, GROUP_MANIFEST + ", folder string")
+
+
+def write_monthly_workbooks(spark: SparkSession, kept: DataFrame, year: int, top_n: int, out_dir: str) -> DataFrame:
+    """One single-sheet spreadsheet per workbook, rows by month then rank."""
+    rows = _targets(kept, out_dir, sr.MONTHLY_LIST.format(n=top_n, y=year))
+    written = save_monthly_lists(rows, ["workbook_id"]).drop("folder")
+    return _materialize(spark, written, out_dir, MONTHLY_MANIFEST)
 
-    written = rows.groupBy("workbook_id").applyInPandas(write, GROUP_MANIFEST)
+
+def write_group_workbooks(spark: SparkSession, kept: DataFrame, labels: DataFrame, year: int, top_n: int,
+                          out_dir: str) -> DataFrame:
+    """One spreadsheet per workbook with a tab per group, groups in ascending order."""
+    rows = kept.select("workbook_id", "item_group", *GROUP_HEADER).join(
+        labels.select("workbook_id", "item_group", "label"), ["workbook_id", "item_group"], "left")
+    rows = _targets(rows, out_dir, sr.GROUP_CHECK.format(n=top_n, y=year))
+    written = save_group_lists(rows, ["workbook_id"]).drop("folder")
     return _materialize(spark, written, out_dir, GROUP_MANIFEST)
 
 

@@ -154,3 +154,18 @@ def test_request_job_rows_by_brute_force(spark, sf_dir, out_dir):
         assert s.rows == want, (r.request_id, r.report, r.year, r.top_n, wb)
         checked += 1
     assert checked > 0
+
+
+def test_request_job_writes_check_workbooks(spark, sf_dir, out_dir):
+    status = {r.request_id: r for r in jobs.report_request_job(spark, sf_dir, out_dir=out_dir).collect()}
+    requests = spark.read.parquet(f"{sf_dir}/report_requests.parquet").collect()
+    wanted = {r.request_id for r in requests if r.save_workbook and status[r.request_id].status == "done"}
+    monthly = spark.read.parquet(f"{out_dir}/workbooks/_monthly_manifest").collect()
+    group = spark.read.parquet(f"{out_dir}/workbooks/_group_manifest").collect()
+    assert wanted and {int(m.folder.split("request_id=")[1].split("/")[0]) for m in monthly + group} <= wanted
+    for m in monthly:
+        rows = xlsx.read_sheet(files.read_file(f"{m.folder}/{m.file_name}"))
+        assert rows[0] == sinks.MONTHLY_HEADER and len(rows) - 1 == m.data_rows
+    for m in group:
+        content = files.read_file(f"{m.folder}/{m.file_name}")
+        assert len(xlsx.read_sheet(content, m.position - 1)) - 1 == m.data_rows
