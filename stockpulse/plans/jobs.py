@@ -11,6 +11,7 @@ out of the result and listed with a reason.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -51,8 +52,8 @@ def _valid_years(sheets: DataFrame) -> DataFrame:
     return sheets.where((F.col("year") >= YEAR_MIN) & (F.col("year") <= YEAR_MAX))
 
 
-def monthly_kept_with_failures(rows: DataFrame, top_n: int, fail_on_repeats: bool):
-    """Monthly top-N rows split into kept rows of sound workbooks and failures.
+def monthly_marked(rows: DataFrame, top_n: int, fail_on_repeats: bool) -> DataFrame:
+    """Monthly top-N rows, each with ``_fail``: why its workbook fails, or null.
 
     A workbook fails when a kept row has no count, and, with
     ``fail_on_repeats``, when a (month, article) pair repeats among its kept
@@ -61,28 +62,46 @@ def monthly_kept_with_failures(rows: DataFrame, top_n: int, fail_on_repeats: boo
     """
     kept = top_rows(rows, [WB, "month"], top_n)
     by_wb = Window.partitionBy(WB)
-    kept = kept.withColumn("_null", F.max(F.col("usages").isNull().cast("int")).over(by_wb))
+    null = F.max(F.col("usages").isNull().cast("int")).over(by_wb) == 1
     if fail_on_repeats:
         pair = Window.partitionBy(WB, "month", "item_code")
-        kept = kept.withColumn("_rep", F.max((F.count(F.lit(1)).over(pair) > 1).cast("int")).over(by_wb))
+        repeated = F.max((F.count(F.lit(1)).over(pair) > 1).cast("int")).over(by_wb) == 1
     else:
-        kept = kept.withColumn("_rep", F.lit(0))
-    ok = kept.where((F.col("_null") == 0) & (F.col("_rep") == 0)).drop("_null", "_rep")
-    failed = (kept.where((F.col("_null") == 1) | (F.col("_rep") == 1))
-              .groupBy(WB).agg(F.max("_null").alias("_null"))
-              .select(WB, F.when(F.col("_null") == 1, F.lit("null_count_kept"))
-                      .otherwise(F.lit("repeated_cell")).alias("reason")))
-    return ok, failed
+        repeated = F.lit(False)
+    return kept.withColumn("_fail", F.when(null, F.lit("null_count_kept"))
+                           .when(repeated, F.lit("repeated_cell")))
 
 
-def group_kept_with_failures(rows: DataFrame, top_n: int):
+def group_marked(rows: DataFrame, top_n: int) -> DataFrame:
+    """Group top-N rows, each with ``_fail``: 'null_count_kept' when its workbook fails."""
     kept = top_rows(rows.where(F.col("item_group").isNotNull()), [WB, "item_group", "month"], top_n)
-    kept = kept.withColumn("_null", F.max(F.col("usages").isNull().cast("int")).over(Window.partitionBy(WB)))
-    ok = kept.where(F.col("_null") == 0).drop("_null")
-    failed = kept.where(F.col("_null") == 1).select(WB).distinct().withColumn("reason", F.lit("null_count_kept"))
+    null = F.max(F.col("usages").isNull().cast("int")).over(Window.partitionBy(WB)) == 1
+    return kept.withColumn("_fail", F.when(null, F.lit("null_count_kept")))
+
+
+def split_marked(marked: DataFrame):
+    """``(ok_rows, failures)``; failures has one row per failed workbook (with its year) and reason."""
+    ok = marked.where(F.col("_fail").isNull()).drop("_fail")
+    failed = (marked.where(F.col("_fail").isNotNull())
+              .groupBy(WB).agg(F.first("year").alias("year"), F.first("_fail").alias("reason")))
     return ok, failed
 
 
+def group_kept_with_failures(rows: DataFrame, top_n: int):
+    """Group top-N rows split into kept rows of sound workbooks and failures."""
+    return split_marked(group_marked(rows, top_n))
+
+
+@contextmanager
+def _persisted(frame: DataFrame):
+    """``frame`` kept in memory and on disk for the outputs written from it."""
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def _tag(frame: DataFrame, top_n: int, year: int | None = None) -> DataFrame:
     frame = frame.withColumn("top_n", F.lit(top_n))
     return frame.withColumn("year", F.lit(year)) if year is not None else frame
@@ -104,16 +123,13 @@ def monthly_top_job(spark: SparkSession, data_dir: str, year: int | None = None,
     year = sr.resolve_year(sheets, year)
     out = _out(spark, out_dir, "monthly_top_job")
     rows = usable_rows(select_year(sheets, year))
-    ok, failed = monthly_kept_with_failures(rows, top_n, fail_on_repeats=True)
-    ok = ok.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with _persisted(monthly_marked(rows, top_n, fail_on_repeats=True)) as marked:
+        ok, failed = split_marked(marked)
         write_partitioned(_tag(ok.drop("year"), top_n, year), f"{out}/ranked", ["year", "top_n"],
                           order=(WB, "month", "rank"))
         trend = series_grid(ok, [WB]).select(WB, "month", "item_code", "usages")
         write_partitioned(_tag(trend, top_n, year), f"{out}/trend_series", ["year", "top_n"], order=(WB, "month"))
         write_partitioned(_tag(failed, top_n, year), f"{out}/failed_workbooks", ["year", "top_n"])
-    finally:
-        ok.unpersist()
     back = read_partitioned(spark, f"{out}/ranked", MONTHLY_SCHEMA)
     return back.where((F.col("year") == year) & (F.col("top_n") == top_n)).select(*SHEET_COLUMNS, "rank")
 
@@ -128,11 +144,11 @@ def group_top_job(spark: SparkSession, data_dir: str, year: int | None = None, t
     year = sr.resolve_year(sheets, year)
     out = _out(spark, out_dir, "group_top_job")
     rows = usable_rows(select_year(sheets, year))
-    ok, failed = group_kept_with_failures(rows, top_n)
-    report = sr.group_report_columns(ok)
-    write_partitioned(_tag(report, top_n, year), f"{out}/ranked", ["year", "top_n", "item_group"],
-                      order=(WB, "month", "rank"))
-    write_partitioned(_tag(failed, top_n, year), f"{out}/failed_workbooks", ["year", "top_n"])
+    with _persisted(group_marked(rows, top_n)) as marked:
+        ok, failed = split_marked(marked)
+        write_partitioned(_tag(sr.group_report_columns(ok), top_n, year), f"{out}/ranked",
+                          ["year", "top_n", "item_group"], order=(WB, "month", "rank"))
+        write_partitioned(_tag(failed, top_n, year), f"{out}/failed_workbooks", ["year", "top_n"])
     ranked = read_partitioned(spark, f"{out}/ranked", GROUP_SCHEMA).where(
         (F.col("year") == year) & (F.col("top_n") == top_n))
     labels = sr.tab_labels(sheets, year)
@@ -150,11 +166,11 @@ def group_heatmap_job(spark: SparkSession, data_dir: str, year: int | None = Non
     year = sr.resolve_year(sheets, year)
     out = _out(spark, out_dir, "group_heatmap_job")
     rows = usable_rows(select_year(sheets, year))
-    ok, failed = group_kept_with_failures(rows, top_n)
-    cells = sr.heatmap_from_kept(ok)
-    write_partitioned(_tag(cells, top_n, year), f"{out}/cells", ["year", "top_n", "item_group"],
-                      order=(WB, "item_code", "month"))
-    write_partitioned(_tag(failed, top_n, year), f"{out}/failed_workbooks", ["year", "top_n"])
+    with _persisted(group_marked(rows, top_n)) as marked:
+        ok, failed = split_marked(marked)
+        write_partitioned(_tag(sr.heatmap_from_kept(ok), top_n, year), f"{out}/cells",
+                          ["year", "top_n", "item_group"], order=(WB, "item_code", "month"))
+        write_partitioned(_tag(failed, top_n, year), f"{out}/failed_workbooks", ["year", "top_n"])
     back = read_partitioned(spark, f"{out}/cells", CELL_SCHEMA).where(
         (F.col("year") == year) & (F.col("top_n") == top_n))
     return back.select(WB, "item_group", "item_code", "month", "value", "label", "intensity")
@@ -168,10 +184,10 @@ def all_years_monthly_top(spark: SparkSession, data_dir: str, top_n: int = sr.DE
     check_month_n(top_n)
     out = _out(spark, out_dir, "all_years_monthly_top")
     rows = usable_rows(_valid_years(usage_sheets(spark, data_dir)))
-    ok, failed = monthly_kept_with_failures(rows, top_n, fail_on_repeats=False)
-    write_partitioned(_tag(ok, top_n), f"{out}/ranked", ["year", "top_n"], order=(WB, "month", "rank"))
-    failed_years = rows.select(WB, "year").distinct().join(failed, WB)
-    write_partitioned(_tag(failed_years, top_n), f"{out}/failed_workbooks", ["year", "top_n"])
+    with _persisted(monthly_marked(rows, top_n, fail_on_repeats=False)) as marked:
+        ok, failed = split_marked(marked)
+        write_partitioned(_tag(ok, top_n), f"{out}/ranked", ["year", "top_n"], order=(WB, "month", "rank"))
+        write_partitioned(_tag(failed, top_n), f"{out}/failed_workbooks", ["year", "top_n"])
     back = read_partitioned(spark, f"{out}/ranked", MONTHLY_SCHEMA).where(F.col("top_n") == top_n)
     return back.select(*SHEET_COLUMNS, "rank")
 
@@ -182,11 +198,12 @@ def all_years_reports(spark: SparkSession, data_dir: str, top_n: int = sr.DEFAUL
     check_group_n(top_n)
     out = _out(spark, out_dir, "all_years_reports")
     rows = usable_rows(_valid_years(usage_sheets(spark, data_dir)))
-    ok, failed = group_kept_with_failures(rows, top_n)
-    report = ok.select("year", WB, "item_group", "month", "rank", "item_code", "usages")
-    write_partitioned(_tag(report, top_n), f"{out}/ranked", ["year", "top_n"], order=(WB, "item_group", "month"))
-    failed_years = rows.select(WB, "year").distinct().join(failed, WB)
-    write_partitioned(_tag(failed_years, top_n), f"{out}/failed_workbooks", ["year", "top_n"])
+    with _persisted(group_marked(rows, top_n)) as marked:
+        ok, failed = split_marked(marked)
+        report = ok.select("year", WB, "item_group", "month", "rank", "item_code", "usages")
+        write_partitioned(_tag(report, top_n), f"{out}/ranked", ["year", "top_n"],
+                          order=(WB, "item_group", "month"))
+        write_partitioned(_tag(failed, top_n), f"{out}/failed_workbooks", ["year", "top_n"])
     schema = ("workbook_id bigint, item_group string, month int, rank int, item_code string, usages double, "
               "year int, top_n int")
     back = read_partitioned(spark, f"{out}/ranked", schema).where(F.col("top_n") == top_n)
