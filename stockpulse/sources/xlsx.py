@@ -226,28 +226,44 @@ def _with_time_type(schema: pa.Schema, batch: pa.RecordBatch) -> pa.Schema:
     return schema.set(i, pa.field("modified_at", batch.schema.field("modified_at").type))
 
 
+# Most rows held in one output batch of the scan.
+ROWS_PER_BATCH = 65_536
+
+
 def rows_from_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: typed sheet rows of every workbook in the batches."""
+    """mapInArrow body: typed sheet rows of every workbook in the batches.
+
+    Output batches hold at most ``ROWS_PER_BATCH`` rows, so memory stays
+    bounded by one workbook (a sheet has at most 1,048,576 rows) however many
+    files an input batch carries.
+    """
     for batch in batches:
         schema = _with_time_type(ROW_SCHEMA, batch)
-        cols = {n: batch.column(n).to_pylist() for n in ("file_path", "modified_at", "content")}
-        out = {f.name: [] for f in ROW_SCHEMA}
-        for path, modified, content in zip(cols["file_path"], cols["modified_at"], cols["content"]):
-            _, _, rows = parse_workbook(content or b"")
+        names = ROW_SCHEMA.names
+        out = {n: [] for n in names}
+        paths, times = batch.column("file_path").to_pylist(), batch.column("modified_at").to_pylist()
+        contents = batch.column("content")
+        for i, (path, modified) in enumerate(zip(paths, times)):
+            _, _, rows = parse_workbook(contents[i].as_py() or b"")
             for src_row, group, code, month, usages in rows:
-                for name, value in zip(ROW_SCHEMA.names, (path, modified, src_row, group, code, month, usages)):
+                for name, value in zip(names, (path, modified, src_row, group, code, month, usages)):
                     out[name].append(value)
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+                if len(out["src_row"]) >= ROWS_PER_BATCH:
+                    yield pa.RecordBatch.from_pydict(out, schema=schema)
+                    out = {n: [] for n in names}
+        if out["src_row"]:
+            yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
 def status_from_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """mapInArrow body: one status row per workbook in the batches."""
     for batch in batches:
         schema = _with_time_type(STATUS_SCHEMA, batch)
-        cols = {n: batch.column(n).to_pylist() for n in ("file_path", "modified_at", "content")}
         out = {f.name: [] for f in STATUS_SCHEMA}
-        for path, modified, content in zip(cols["file_path"], cols["modified_at"], cols["content"]):
-            status, reason, rows = parse_workbook(content or b"")
+        paths, times = batch.column("file_path").to_pylist(), batch.column("modified_at").to_pylist()
+        contents = batch.column("content")
+        for i, (path, modified) in enumerate(zip(paths, times)):
+            status, reason, rows = parse_workbook(contents[i].as_py() or b"")
             values = (path, modified, status, reason, None if status == "unreadable" else len(rows))
             for name, value in zip(STATUS_SCHEMA.names, values):
                 out[name].append(value)

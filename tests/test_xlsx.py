@@ -104,3 +104,18 @@ def test_given_uploads_scan(spark, sf_dir):
     rows = xlsx_scan(spark, sf_dir).groupBy("file_path", "modified_at").count().collect()
     assert {(r.file_path, r.modified_at): r["count"] for r in rows} == {k: v for k, v in counts.items() if v}
     assert os.path.basename(status[0].file_path).endswith(".xlsx")
+
+
+def test_scan_batches_are_bounded(monkeypatch):
+    import datetime as dt
+    import pyarrow as pa
+    monkeypatch.setattr(xlsx, "ROWS_PER_BATCH", 2)
+    book = xlsx.workbook_bytes([("S", HEADER, [("G", f"C{i}", 1, float(i)) for i in range(3)])])
+    batch = pa.RecordBatch.from_pydict({
+        "file_path": ["a/2024/x_2024.xlsx", "b/2024/x_2024.xlsx", "c/2024/x_2024.xlsx"],
+        "modified_at": [dt.datetime(2024, 1, 1)] * 3,
+        "content": [book, b"not a workbook", book]})
+    out = list(xlsx.rows_from_batches(iter([batch])))
+    assert [b.num_rows for b in out] == [2, 2, 2]
+    codes = [code for b in out for code in b.column("item_code").to_pylist()]
+    assert codes == ["C0", "C1", "C2", "C0", "C1", "C2"]
