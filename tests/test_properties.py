@@ -68,3 +68,22 @@ def test_intensity_in_unit_interval(spark, rows):
     for c in cells:
         per_item.setdefault(c.item_code, set()).add(c.month)
     assert all(set(range(1, 13)) <= months for months in per_item.values())
+
+
+def test_all_years_run_equals_single_year_runs(spark, sf_dir, out_dir):
+    from stockpulse.plans import jobs
+    cols = ["workbook_id", "item_group", "month", "rank", "item_code", "usages"]
+    every = jobs.all_years_reports(spark, sf_dir, top_n=3, out_dir=out_dir)
+    years = [r.year for r in spark.read.parquet(f"{sf_dir}/usage_sheets.parquet").select("year").distinct().collect()]
+    assert len(years) > 1
+    for year in years:
+        single = sr.group_top_report(spark, sf_dir, year=year, top_n=3)
+        assert sorted(every.where(F.col("year") == year).select(*cols).collect()) == sorted(single.collect())
+
+
+def test_every_heatmap_article_has_twelve_months(spark, sf_dir):
+    cells = sr.heatmap_cells(spark, sf_dir, top_n=7)
+    per_article = cells.groupBy("workbook_id", "item_group", "item_code").agg(
+        F.count_distinct(F.when(F.col("month").between(1, 12), F.col("month"))).alias("months"))
+    assert per_article.count() > 0
+    assert per_article.where(F.col("months") != 12).count() == 0
