@@ -102,8 +102,9 @@ def series_matrix(kept: DataFrame, owner_keys: Sequence[str], item_col: str = "i
                   value_col: str = "usages") -> DataFrame:
     """The month x article form of ``series_grid``: one row per owner and month.
 
-    ``items`` lists the owner's articles in ascending code order (the matrix
-    columns) and ``value_col`` holds the month's values in the same order, so
+    ``items`` lists the owner's articles in ascending code order, a null code
+    first (the matrix columns), and ``value_col`` holds the month's values in
+    the same order, so
     the schema never depends on the article codes: codes that differ only in
     case or contain dots stay separate columns.  Owners with a repeated
     (month, item) pair have no rows, as in ``series_grid``.

@@ -90,6 +90,8 @@ def test_null_article(spark):
     assert tuples(sr.group_top_rows(df, 2024, 2), ["rank", "item_code"]) == [(1, None), (2, "A")]
     assert {r.item_code for r in sr.heatmap_rows(df, 2024, 2).collect()} == {"A"}
     assert {r.item_code for r in sr.trend_rows(df, 2024, 2).collect()} == {None, "A"}
+    matrix = sr.trend_matrix_rows(df, 2024, 2).collect()
+    assert [(r.month, list(r["items"]), list(r.usages)) for r in matrix] == [(1, [None, "A"], [9.0, 5.0])]
 
 
 def test_month_out_of_range(spark):
