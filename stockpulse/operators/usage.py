@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.columns import clean_code, micros_at_day, utc_month, utc_month_start, utc_year
@@ -94,33 +94,64 @@ def latest_per_time(articles: DataFrame) -> DataFrame:
     return articles.dropDuplicates(["article_code", "updated_at"])
 
 
-def as_of_groups(usable: DataFrame, articles: DataFrame, groups: DataFrame) -> DataFrame:
-    """Adds ``item_group`` as valid at each record's ``used_at``.
+def _micros(c: str) -> Column:
+    return F.unix_micros(F.col(c))
 
-    An as-of lookup written as an equi-join: every validity interval is cut
-    into calendar-month pieces, and each record joins the pieces of its own
-    (code, month) with the interval test as a join condition.  A month holds
-    only the few versions that changed in it, so a record meets one or two
-    pieces, never every version of its article.  Open intervals are cut up to
-    the last month in which the article was used.
-    """
+
+def group_intervals(articles: DataFrame, groups: DataFrame) -> DataFrame:
+    """(item_code, _from, _to, item_group): each version's validity in epoch
+    microseconds (``_to`` null while current) with its group name."""
     names = F.broadcast(groups.select("group_code", F.col("group_name").alias("item_group")))
-    span = usable.groupBy("item_code").agg(F.min("used_at").alias("_first"), F.max("used_at").alias("_last"))
-    hist = version_history(articles).withColumnRenamed("article_code", "item_code").join(span, "item_code")
-    start = F.greatest(utc_month_start("valid_from"), utc_month_start("_first"))
-    end = utc_month_start(F.coalesce(F.col("valid_to"), F.col("_last")))
-    pieces = (hist.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_first")))
-              .where(F.col("valid_from") <= F.col("_last"))
-              .select("item_code", "valid_from", "valid_to", "group_code",
-                      F.explode(F.sequence(start, F.greatest(start, end), F.expr("INTERVAL 1 MONTH")))
-                      .alias("_piece"))
-              .join(names, "group_code", "left")
-              .select("item_code", "_piece", "valid_from", "valid_to", "item_group"))
-    rec = usable.withColumn("_piece", utc_month_start("used_at"))
-    cond = [rec["item_code"] == pieces["item_code"], rec["_piece"] == pieces["_piece"],
-            rec["used_at"] >= pieces["valid_from"],
-            pieces["valid_to"].isNull() | (rec["used_at"] < pieces["valid_to"])]
-    return rec.join(pieces, cond, "left").select(rec["*"], pieces["item_group"]).drop("_piece")
+    return (version_history(articles)
+            .select(F.col("article_code").alias("item_code"), _micros("valid_from").alias("_from"),
+                    _micros("valid_to").alias("_to"), "group_code")
+            .join(names, "group_code", "left").drop("group_code"))
+
+
+def split_months(articles: DataFrame) -> DataFrame:
+    """(item_code, year, month) of every UTC month in which an article's
+    version changes after the month has begun.
+
+    Versions do not overlap, so the group valid at the start of any other
+    month holds for that whole month.  There is at most one such month per
+    version, so the list has the size of the article history, not of the log.
+    """
+    t = F.col("updated_at")
+    inside = _micros("updated_at") != micros_at_day(utc_month_start(t))
+    return (latest_per_time(articles).where(inside)
+            .select(F.col("article_code").alias("item_code"), utc_year(t).alias("year"), utc_month(t).alias("month"))
+            .distinct())
+
+
+def as_of_counts(usable: DataFrame, articles: DataFrame, groups: DataFrame) -> DataFrame:
+    """Usages per (site, year, month, item_code, item_group), the group being
+    the one valid when each usage happened.
+
+    Cells are counted first, in the usual skew-safe way, and a cell in a month
+    without a version change takes the group valid at the month's start: a
+    join of cells, not records, with the versions of their article.  Only the
+    records of the few months in which a version changes are matched one by
+    one against the versions valid at their use time.  So raw records are
+    never shuffled by article, and a hot article costs no more than any other.
+    """
+    cell = ["site_code", "year", "month", "item_code"]
+    intervals = group_intervals(articles, groups)
+    split = split_months(articles)
+    counts = usable.groupBy(*cell).agg(F.count_distinct("record_id").alias("usages"))
+    steady = counts.join(split, ["item_code", "year", "month"], "left_anti")
+    start = micros_at_day(F.make_date(F.col("year"), F.col("month"), F.lit(1)))
+    steady = steady.withColumn("_at", start)
+    at_start = [steady["item_code"] == intervals["item_code"], intervals["_from"] <= steady["_at"],
+                intervals["_to"].isNull() | (intervals["_to"] > steady["_at"])]
+    steady = steady.join(intervals, at_start, "left").select(*[steady[c] for c in cell], "item_group",
+                                                               steady["usages"])
+    moving = usable.join(split, ["item_code", "year", "month"], "left_semi").withColumn("_at", _micros("used_at"))
+    at_use = [moving["item_code"] == intervals["item_code"], intervals["_from"] <= moving["_at"],
+              intervals["_to"].isNull() | (intervals["_to"] > moving["_at"])]
+    moving = (moving.join(intervals, at_use, "left")
+              .groupBy(*[moving[c] for c in cell], intervals["item_group"])
+              .agg(F.count_distinct(moving["record_id"]).alias("usages")))
+    return steady.unionByName(moving)
 
 
 def late_flag(days: int = 0):

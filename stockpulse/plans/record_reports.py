@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockpulse.functions.columns import utc_month, utc_year
 from stockpulse.operators.ranking import top_rows
 from stockpulse.operators.reshape import series_grid, with_intensity
-from stockpulse.operators.usage import (CELL, as_of_groups, count_usages, late_flag, latest_per_time,
+from stockpulse.operators.usage import (CELL, as_of_counts, count_usages, late_flag, latest_per_time,
                                         latest_versions, usable_records, version_history, with_current_group)
 from stockpulse.params import check_group_n, check_month_n
 from stockpulse.sources.tables import read_table
@@ -109,9 +109,8 @@ def restated_cells(records: DataFrame, days: int = 5) -> DataFrame:
 
 
 def as_of_cells(records: DataFrame, articles: DataFrame, groups: DataFrame) -> DataFrame:
-    rec = as_of_groups(usable_records(records), articles, groups)
-    return rec.groupBy("site_code", "year", "month", "item_code", "item_group").agg(
-        F.count_distinct("record_id").alias("usages"))
+    return as_of_counts(usable_records(records), articles, groups).select(
+        "site_code", "year", "month", "item_code", "item_group", "usages")
 
 
 def duplicate_records(records: DataFrame) -> DataFrame:
