@@ -85,25 +85,34 @@ def orphan_cells(records: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def lateness(records: DataFrame) -> DataFrame:
-    """Distinct and late records per site and month of use, with the longest delay."""
+    """Distinct and late records per site and month of use, with the longest delay.
+
+    Records are first reduced to one row per (site, month, record id), spread
+    by the record id, so that the counts per month are plain partial sums.
+    """
+    month = ["site_code", "year", "month"]
     rec = records.where(F.col("used_at").isNotNull())
     late = late_flag(0)
     delay_days = F.floor((F.unix_micros(F.col("ingested_at")) - F.unix_micros(F.col("used_at")))
                          / F.lit(86_400_000_000)).cast("int")
     rec = rec.select("site_code", "record_id", utc_year("used_at").alias("year"),
-                     utc_month("used_at").alias("month"), late.alias("_late"),
+                     utc_month("used_at").alias("month"), late.cast("int").alias("_late"),
                      F.when(late, delay_days).alias("_delay"))
-    return rec.groupBy("site_code", "year", "month").agg(
-        F.count_distinct("record_id").alias("records"),
-        F.count_distinct(F.when(F.col("_late"), F.col("record_id"))).alias("late"),
+    per_record = rec.groupBy(*month, "record_id").agg(F.max("_late").alias("_late"), F.max("_delay").alias("_delay"))
+    return per_record.groupBy(*month).agg(
+        F.count(F.lit(1)).alias("records"), F.sum("_late").cast("long").alias("late"),
         F.max("_delay").alias("max_delay_days"))
 
 
 def restated_cells(records: DataFrame, days: int = 5) -> DataFrame:
-    rec = usable_records(records).withColumn("_on_time", ~late_flag(days))
-    counts = rec.groupBy(*CELL).agg(
-        F.count_distinct(F.when(F.col("_on_time"), F.col("record_id"))).alias("at_close"),
-        F.count_distinct("record_id").alias("final"))
+    """Cells whose count at month close plus ``days`` differs from the final count.
+
+    One row per (cell, record id) first, so both counts are sums over it.
+    """
+    rec = usable_records(records).withColumn("_on_time", (~late_flag(days)).cast("int"))
+    per_record = rec.groupBy(*CELL, "record_id").agg(F.max("_on_time").alias("_on_time"))
+    counts = per_record.groupBy(*CELL).agg(
+        F.sum("_on_time").cast("long").alias("at_close"), F.count(F.lit(1)).alias("final"))
     return counts.where(F.col("at_close") != F.col("final")).select(
         "site_code", "year", "item_code", "month", "at_close", "final")
 
