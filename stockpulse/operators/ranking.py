@@ -60,17 +60,6 @@ def drop_failed_workbooks(kept: DataFrame, workbook_col: str = "workbook_id",
             .where(F.col(flag) == 0).drop(flag))
 
 
-def split_failed_workbooks(kept: DataFrame, workbook_col: str = "workbook_id",
-                           value_col: str = "usages") -> tuple[DataFrame, DataFrame]:
-    """``(ok_rows, failures)``; failures has one row per failed workbook and its reason."""
-    flag = "_null_kept"
-    marked = kept.withColumn(flag, null_kept_flag(workbook_col, value_col))
-    ok = marked.where(F.col(flag) == 0).drop(flag)
-    failed = (marked.where(F.col(flag) == 1).select(workbook_col).distinct()
-              .withColumn("reason", F.lit("null_count_kept")))
-    return ok, failed
-
-
 def number_rows(df: DataFrame, keys: Sequence[str], out_col: str, value_col: str = "usages",
                 tie_col: str = "src_row", bucket_size: int = 1024) -> DataFrame:
     """Number every row of each ``keys`` partition from 1, by value descending

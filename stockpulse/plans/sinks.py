@@ -40,10 +40,6 @@ def _plain(values) -> list:
     return out
 
 
-def workbook_folder(out_dir: str, workbook_id: int) -> str:
-    return f"{out_dir.rstrip('/')}/workbook_id={workbook_id}"
-
-
 def _materialize(spark: SparkSession, frame: DataFrame, out_dir: str, schema: str) -> DataFrame:
     manifest = f"{out_dir.rstrip('/')}/_manifest"
     frame.write.mode("overwrite").parquet(manifest)

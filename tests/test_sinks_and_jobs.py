@@ -169,3 +169,42 @@ def test_request_job_writes_check_workbooks(spark, sf_dir, out_dir):
     for m in group:
         content = files.read_file(f"{m.folder}/{m.file_name}")
         assert len(xlsx.read_sheet(content, m.position - 1)) - 1 == m.data_rows
+
+
+def test_sheet_quarantine_job_splits_rows(spark, sf_dir, out_dir):
+    split = jobs.sheet_quarantine_job(spark, sf_dir, out_dir=out_dir)
+    marked = sr.sheet_row_quarantine(spark, sf_dir)
+    assert sorted(split.collect()) == sorted(marked.collect())
+    quarantined = spark.read.parquet(f"{out_dir}/quarantined")
+    assert quarantined.where("reason IS NULL").count() == 0
+    accepted = spark.read.parquet(f"{out_dir}/accepted")
+    assert accepted.count() + quarantined.count() == spark.read.parquet(f"{sf_dir}/usage_sheets.parquet").count()
+
+
+def test_unreadable_uploads_are_quarantined(spark, out_dir):
+    import datetime as dt
+    from pyspark.sql import types as T
+    from stockpulse.sources.workbooks import classified_uploads
+    header = ["ArtikelGruppe", "ArtikelCode", "month", "Number of Usages"]
+    good = xlsx.workbook_bytes([("S", header, [("G", "C", 1, 4.0)])])
+    renamed = xlsx.workbook_bytes([("S", ["ArtikelGruppe", "ArtikelCode", "month", "Anzahl"], [("G", "C", 1, 4.0)])])
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    schema = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("modified_at", T.TimestampType()),
+                           T.StructField("content", T.BinaryType())])
+    uploads = spark.createDataFrame([  # made-up uploads: a truncated file, a renamed column, a fixed re-delivery
+        ("archive/S1/2024/usage_counts_2024.xlsx", t1, good),
+        ("archive/S2/2024/usage_counts_2024.xlsx", t1, b"PK\x03\x04 cut off"),
+        ("archive/S3/2024/usage_counts_2024.xlsx", t1, renamed),
+        ("archive/S4/2024/usage_counts_2024.xlsx", t1, b"not a zip"),
+        ("archive/S4/2024/usage_counts_2024.xlsx", t2, good),
+    ], schema)
+    status = {(r.file_path.split("/")[1], r.modified_at): (r.status, r.reason)
+              for r in classified_uploads(uploads).collect()}
+    assert status[("S2", t1)][0] == "unreadable" and status[("S2", t1)][1]
+    assert status[("S3", t1)] == ("missing_column", "missing Number of Usages")
+    assert status[("S4", t1)][0] == "superseded"
+    jobs.ingest_uploads(spark, uploads, out_dir, run_id="r1")
+    quarantined = {r.file_path.split("/")[1]: r.status for r in jobs.quarantined_uploads(spark, out_dir).collect()}
+    assert quarantined == {"S2": "unreadable", "S3": "missing_column"}
+    rows = jobs.current_ingested_rows(spark, out_dir).collect()
+    assert sorted(r.file_path.split("/")[1] for r in rows) == ["S1", "S4"]
