@@ -16,7 +16,9 @@ Two strategies are used:
   sort that key in one task, so the position is assembled from a histogram of
   (value, tie bucket) counts instead: offsets come from small aggregates and
   the only per-row window runs inside a bucket of at most ``bucket_size``
-  rows.
+  rows.  ``number_rows_adaptive`` first measures the largest partition and
+  uses a plain window when that fits one task's sort, so the histogram's
+  extra stages are paid only where a key is too large for one task.
 """
 
 from __future__ import annotations
@@ -103,6 +105,33 @@ def number_rows(df: DataFrame, keys: Sequence[str], out_col: str, value_col: str
             .drop("_offset", bucket))
 
 
+# Largest partition that one task sorts for a plain ranking window; beyond it the
+# histogram method of ``number_rows`` spreads the partition over many tasks.
+WINDOW_ROWS_MAX = 2_000_000
+
+
+def largest_partition(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows in the largest ``keys`` partition (0 when empty): one small aggregate."""
+    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return int(largest or 0)
+
+
+def number_rows_adaptive(df: DataFrame, keys: Sequence[str], out_col: str, value_col: str = "usages",
+                         tie_col: str = "src_row", largest: int | None = None) -> DataFrame:
+    """``number_rows``, or a plain ``row_number`` window when the largest
+    partition is known to fit one task's sort (``WINDOW_ROWS_MAX`` rows).
+
+    ``largest`` may be passed when already measured, e.g. for a coarser key
+    whose partitions contain these.
+    """
+    if largest is None:
+        largest = largest_partition(df, keys)
+    if largest > WINDOW_ROWS_MAX:
+        return number_rows(df, keys, out_col, value_col, tie_col)
+    w = Window.partitionBy(*keys).orderBy(*count_order(value_col, tie_col))
+    return df.withColumn(out_col, F.row_number().over(w))
+
+
 def usable_rows(sheets: DataFrame) -> DataFrame:
     """Sheet rows that can be ranked: month present, NaN counts read as null."""
     return sheets.where(F.col("month").isNotNull()).withColumn("usages", nan_to_null("usages"))

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions.columns import nan_to_null
 from stockpulse.functions.labels import TAB_MAX, file_safe, sheet_base
-from stockpulse.operators.ranking import (count_order, drop_failed_workbooks, number_rows, top_rows,
-                                          usable_rows)
+from stockpulse.operators.ranking import (drop_failed_workbooks, largest_partition,
+                                          number_rows_adaptive, top_rows, usable_rows)
 from stockpulse.operators.reshape import (padded_cells, repeated_cells, series_grid, series_matrix, wide_month_matrix,
                                           with_intensity)
 from stockpulse.params import check_group_n, check_month_n, check_share, check_year
@@ -59,8 +59,10 @@ def group_order(sheets: DataFrame, year: int) -> DataFrame:
 def ranked_in_month(sheets: DataFrame, year: int) -> DataFrame:
     """Every usable row numbered within its month and within its group and month."""
     rows = usable_rows(select_year(sheets, year))
-    ranked = number_rows(rows, [WB, "month"], "rank")
-    ranked = number_rows(ranked, [WB, "item_group", "month"], "group_rank")
+    # a (workbook, group, month) partition lies inside its (workbook, month) one
+    largest = largest_partition(rows, [WB, "month"])
+    ranked = number_rows_adaptive(rows, [WB, "month"], "rank", largest=largest)
+    ranked = number_rows_adaptive(ranked, [WB, "item_group", "month"], "group_rank", largest=largest)
     return ranked.select("row_id", WB, "item_group", "item_code", "month", "usages", "rank",
                          F.when(F.col("item_group").isNotNull(), F.col("group_rank")).alias("group_rank"))
 

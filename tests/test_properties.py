@@ -87,3 +87,15 @@ def test_every_heatmap_article_has_twelve_months(spark, sf_dir):
         F.count_distinct(F.when(F.col("month").between(1, 12), F.col("month"))).alias("months"))
     assert per_article.count() > 0
     assert per_article.where(F.col("months") != 12).count() == 0
+
+
+def test_rank_in_month_same_under_both_strategies(spark, sf_dir, monkeypatch):
+    from stockpulse.operators import ranking
+    def joins(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+
+    plain = sr.rank_in_month(spark, sf_dir)
+    monkeypatch.setattr(ranking, "WINDOW_ROWS_MAX", 10)  # force the histogram method
+    bucketed = sr.rank_in_month(spark, sf_dir)
+    assert joins(plain) == 0 and joins(bucketed) > 0
+    assert sorted(bucketed.collect()) == sorted(plain.collect())
