@@ -81,9 +81,9 @@ def part_trend_series(spark: SparkSession, data_dir: str, year: int = YEAR, top_
     A part holds one row per month in the usage table, so a (month, part)
     pair cannot repeat among the kept rows; should it ever, the query fails.
     """
-    kept = part_monthly_top5(spark, data_dir, year, top_n).withColumn("_owner", F.lit(1))
+    kept = part_monthly_top5(spark, data_dir, year, top_n)
     dup = kept.groupBy("month", "item").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    grid = series_grid(kept, ["_owner"], item_col="item")
+    grid = series_grid(kept, ["year"], item_col="item")
     guard = dup.select(F.raise_error(F.lit("a (month, part) pair is kept twice")).cast("long").alias("usages"),
                        "month", "item")
     return grid.select("month", "item", "usages").unionByName(guard)

@@ -30,3 +30,22 @@ def test_year_filter_reaches_scan(spark, sf_dir):
 def test_scan_reads_only_needed_columns(spark, sf_dir):
     text = plan_text(rr.monthly_usage(spark, sf_dir))
     assert "comment" not in text and "channel" not in text
+
+
+def _entry_points(module):
+    import inspect
+    for name, fn in vars(module).items():
+        if inspect.isfunction(fn) and fn.__module__ == module.__name__:
+            params = list(inspect.signature(fn).parameters)
+            if params[:2] == ["spark", "data_dir"]:
+                yield name, fn
+
+
+def test_no_report_funnels_rows_into_one_partition(spark, sf_dir):
+    checked = 0
+    for module in (sr, rr, pr):
+        for name, fn in _entry_points(module):
+            text = plan_text(fn(spark, sf_dir))
+            assert "SinglePartition" not in text, name
+            checked += 1
+    assert checked >= 40
