@@ -35,7 +35,7 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
 def _entry_points(module):
     import inspect
     for name, fn in vars(module).items():
-        if inspect.isfunction(fn) and fn.__module__ == module.__name__:
+        if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_"):
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "data_dir"]:
                 yield name, fn
