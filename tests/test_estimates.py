@@ -1,7 +1,5 @@
 """The bounded-memory estimates against exact answers computed by brute force in pandas."""
 
-import math
-
 from stockpulse.functions.columns import clean_code
 from stockpulse.plans import record_reports as rr
 from stockpulse.sources.tables import read_table
