@@ -424,12 +424,14 @@ def request_reports(valid: DataFrame, sheets: DataFrame):
     for the largest N allowed; the join keeps the rows within the request's
     own N.  Results carry ``request_id`` and count per request afterwards.
     """
-    targets = (valid.select("request_id", "kind", F.col("top_n").alias("_n"), F.col("workbook_id").alias("_req_wb"),
-                            F.col("year").alias("_req_year"))
-               .join(sheets.select(WB, "year").distinct(),
-                     (F.col("_req_year") == F.col("year"))
-                     & (F.col("_req_wb").isNull() | (F.col("_req_wb") == F.col(WB))), "inner")
-               .select("request_id", "kind", "_n", WB))
+    books = sheets.select(WB, "year").distinct()
+    asked = valid.select("request_id", "kind", F.col("top_n").alias("_n"), WB, "year")
+    # a request names one workbook, or asks for every workbook of its year: two equi-joins,
+    # so no request meets workbooks it does not ask for
+    one_book = asked.where(F.col(WB).isNotNull()).join(books, [WB, "year"], "inner")
+    whole_year = asked.where(F.col(WB).isNull()).drop(WB).join(books, "year", "inner")
+    targets = (one_book.select("request_id", "kind", "_n", WB)
+               .unionByName(whole_year.select("request_id", "kind", "_n", WB)))
     # only workbooks some request names are ranked; the planner picks the join
     # strategy from the size of that list
     rows = usable_rows(_valid_years(sheets)).join(targets.select(WB).distinct(), WB, "left_semi")
