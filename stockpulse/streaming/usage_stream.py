@@ -3,13 +3,13 @@
 Pipeline per micro-batch:
 
 1. records without a use time or article code are dropped and codes trimmed;
-2. ``dropDuplicates(["record_id"])`` removes repeated deliveries, also across
-   batches: the ids seen so far live in the query's state store under the
+2. repeated deliveries of a ``record_id`` are removed, also across batches:
+   the ids seen so far live in the query's state store under the
    checkpoint, so a restart neither forgets nor double-counts them;
 3. a streaming aggregation keeps the count per (site, year, article, month)
    and, in update mode, emits the full new count of every cell it touched;
-4. ``foreachBatch`` upserts those cells into a Parquet table partitioned by
-   year and month, rewriting only the touched partitions.
+4. ``foreachBatch`` writes those cells under the batch's own epoch folder;
+   readers take, per cell, the count of the latest epoch.
 
 By default no watermark is set: a record, however late, still updates the
 month it belongs to, and a repeated delivery is recognised however long
@@ -21,51 +21,44 @@ older than the horizon from its state, while late records still count.
 On a cluster, use the RocksDB state store provider so that state lives on
 local disk and in the checkpoint rather than on the JVM heap.
 
-Step 4 is idempotent: a batch carries complete counts, not increments, so a
-batch that is replayed after a failure writes the same partitions again.
+Step 4 never rewrites stored data: a batch writes only its own epoch folder,
+and a batch replayed after a failure overwrites that same folder with the
+same complete counts.  A crash at any point therefore loses nothing and
+duplicates nothing.  Each epoch holds only the cells its batch touched, so
+writes are proportional to the batch; reads resolve the latest epoch per
+cell with one aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpulse.operators.ranking import top_rows
 from stockpulse.operators.usage import CELL, current_groups, late_flag, usable_records
-from stockpulse.session import checkpoint_root
-from stockpulse.sources import files as file_io
 
-COUNT_SCHEMA = "site_code string, item_code string, usages bigint, year int, month int"
-TOP_SCHEMA = ("site_code string, rank int, item_code string, usages bigint, year int, month int")
-PARTITIONS = ["year", "month"]
+COUNT_SCHEMA = "site_code string, item_code string, usages bigint, epoch long, year int, month int"
+TOP_SCHEMA = "site_code string, rank int, item_code string, usages bigint, epoch long, year int, month int"
+MONTH = ["site_code", "year", "month"]
 
 
-def _materialize(frame: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint(eager=True)
+def write_epoch(frame: DataFrame, path: str, epoch_id: int) -> None:
+    """Write one batch's rows under ``epoch=<id>``, partitioned by year and month.
+
+    Overwriting replaces only an earlier attempt of the same epoch.
+    """
+    frame.write.mode("overwrite").partitionBy("year", "month").parquet(f"{path}/epoch={epoch_id}")
 
 
-def upsert_partitions(batch: DataFrame, table_path: str, keys: list[str], schema: str,
-                      partitions: list[str] = PARTITIONS) -> None:
-    """Replace rows of ``batch``'s keys in the touched partitions of a table.
+def latest_counts(spark: SparkSession, counts_path: str, months: DataFrame | None = None) -> DataFrame:
+    """The current count of every cell: its value in the latest epoch that touched it.
 
-    Only partitions present in the batch are read and rewritten, through a
-    checkpointed copy so that the table is never read and overwritten by the
-    same plan.
+    With ``months`` (site, year, month rows) only those months are read.
     """
-    spark = batch.sparkSession
-    touched = batch.select(*partitions).distinct()
-    if file_io.exists(table_path):
-        stored = spark.read.schema(schema).parquet(table_path)
-        stored = stored.join(F.broadcast(touched), partitions, "left_semi")
-        kept = stored.join(batch.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(batch.select(*stored.columns))
-    else:
-        merged = batch
-    merged = _materialize(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(table_path))
+    stored = spark.read.schema(COUNT_SCHEMA).parquet(counts_path)
+    if months is not None:
+        stored = stored.join(months, MONTH, "left_semi")
+    return stored.groupBy(*CELL).agg(F.max_by("usages", "epoch").alias("usages"))
 
 
 def unique_records(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
@@ -86,20 +79,19 @@ def cell_counts(stream: DataFrame, dedup_horizon: str | None = None) -> DataFram
             .agg(F.count(F.lit(1)).alias("usages")))
 
 
-def refresh_top(counts_path: str, top_path: str, touched: DataFrame, top_n: int) -> None:
-    """Recompute the top-N list of the (site, year, month) cells a batch touched.
+def refresh_top(counts_path: str, top_path: str, touched: DataFrame, top_n: int, epoch_id: int) -> None:
+    """Recompute the top-N lists of the (site, year, month) a batch touched.
 
-    Touched months are few per batch and are broadcast to prune the counts
-    table to them; the ranking is the usual per-partition limited window.
+    Only the touched months' counts are read (the months of one batch); the
+    ranking is the usual per-partition limited window.  The lists are written
+    under the batch's epoch, and readers keep each month's latest list.
     """
     spark = touched.sparkSession
-    months = touched.select("site_code", "year", "month").distinct()
-    counts = spark.read.schema(COUNT_SCHEMA).parquet(counts_path).join(
-        F.broadcast(months), ["site_code", "year", "month"], "left_semi")
+    months = touched.select(*MONTH).distinct()
     order = [F.col("usages").desc(), F.col("item_code").asc()]
-    top = top_rows(counts, ["site_code", "year", "month"], top_n, order=order)
-    top = top.select("site_code", F.col("rank").cast("int").alias("rank"), "item_code", "usages", "year", "month")
-    upsert_partitions(top, top_path, ["site_code", "year", "month"], TOP_SCHEMA)
+    top = top_rows(latest_counts(spark, counts_path, months), MONTH, top_n, order=order)
+    write_epoch(top.select("site_code", F.col("rank").cast("int").alias("rank"), "item_code", "usages",
+                           "year", "month"), top_path, epoch_id)
 
 
 def start_usage_counts(stream: DataFrame, out_dir: str, checkpoint: str, top_n: int | None = None,
@@ -109,9 +101,9 @@ def start_usage_counts(stream: DataFrame, out_dir: str, checkpoint: str, top_n:
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.select("site_code", "item_code", "usages", "year", "month")
-        upsert_partitions(batch, counts_path, CELL, COUNT_SCHEMA)
+        write_epoch(batch, counts_path, epoch_id)
         if top_n is not None:
-            refresh_top(counts_path, top_path, batch, top_n)
+            refresh_top(counts_path, top_path, batch, top_n, epoch_id)
 
     writer = (cell_counts(stream, dedup_horizon).writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
@@ -121,13 +113,21 @@ def start_usage_counts(stream: DataFrame, out_dir: str, checkpoint: str, top_n:
 
 def stored_counts(spark: SparkSession, out_dir: str, articles: DataFrame, groups: DataFrame) -> DataFrame:
     """The monthly table with each article's current group attached."""
-    counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{out_dir}/monthly_counts")
+    counts = latest_counts(spark, f"{out_dir}/monthly_counts")
     return counts.join(current_groups(articles, groups), "item_code", "left").select(
         "site_code", "year", "item_code", "month", "item_group", "usages")
 
 
+def latest_top(spark: SparkSession, top_path: str) -> DataFrame:
+    """Each (site, year, month)'s list from the latest epoch that recomputed it."""
+    lists = spark.read.schema(TOP_SCHEMA).parquet(top_path)
+    latest = lists.withColumn("_last", F.max("epoch").over(Window.partitionBy(*MONTH)))
+    return latest.where(F.col("epoch") == F.col("_last")).drop("_last", "epoch")
+
+
 def stored_top(spark: SparkSession, out_dir: str, articles: DataFrame, groups: DataFrame) -> DataFrame:
-    top = spark.read.schema(TOP_SCHEMA).parquet(f"{out_dir}/top_n")
+    """Each month's latest top-N list with the articles' current groups."""
+    top = latest_top(spark, f"{out_dir}/top_n")
     return top.join(current_groups(articles, groups), "item_code", "left").select(
         "site_code", "year", "month", "rank", "item_group", "item_code", "usages")
 

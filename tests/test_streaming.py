@@ -47,8 +47,20 @@ def test_counts_survive_restart_without_double_counting(spark, horizon):
     run_counts(spark, drops, out, ckpt, horizon)
     frame(spark, SECOND).coalesce(1).write.mode("append").parquet(drops)
     run_counts(spark, drops, out, ckpt, horizon)  # a new query resumes from the checkpoint
-    counts = spark.read.schema(usage_stream.COUNT_SCHEMA).parquet(f"{out}/monthly_counts")
+    counts = usage_stream.latest_counts(spark, f"{out}/monthly_counts")
     got = sorted((r.item_code, r.month, r.usages) for r in counts.collect())
     assert got == [("A", 1, 3), ("B", 1, 1), ("B", 2, 1)]
-    top = spark.read.schema(usage_stream.TOP_SCHEMA).parquet(f"{out}/top_n")
+    top = usage_stream.latest_top(spark, f"{out}/top_n")
     assert sorted((r.month, r.item_code, r.rank) for r in top.collect()) == [(1, "A", 1), (2, "B", 1)]
+
+
+def test_replayed_epoch_replaces_its_own_rows(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    path = f"{root}/counts"
+    row = ("S1", "A", 2, 2024, 1)
+    cols = ["site_code", "item_code", "usages", "year", "month"]
+    usage_stream.write_epoch(spark.createDataFrame([row], cols), path, 0)
+    usage_stream.write_epoch(spark.createDataFrame([("S1", "A", 5, 2024, 1), ("S1", "B", 1, 2024, 1)], cols), path, 1)
+    usage_stream.write_epoch(spark.createDataFrame([("S1", "A", 5, 2024, 1), ("S1", "B", 1, 2024, 1)], cols), path, 1)
+    got = sorted((r.item_code, r.usages) for r in usage_stream.latest_counts(spark, path).collect())
+    assert got == [("A", 5), ("B", 1)]
