@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.columns import nan_to_null
+from stockpulse.session import checkpoint_root
 
 
 def count_order(value_col: str = "usages", tie_col: str = "src_row") -> list[Column]:
@@ -132,6 +133,37 @@ def number_rows_adaptive(df: DataFrame, keys: Sequence[str], out_col: str, value
     return df.withColumn(out_col, F.row_number().over(w))
 
 
+def ordered_positions(df: DataFrame, group_keys: Sequence[str], order_cols: Sequence[str],
+                      out_col: str, partitions: int | None = None) -> DataFrame:
+    """Number the rows of each group from 1 in ascending ``order_cols`` order,
+    which must be unique within a group, without sorting a group in one task.
+
+    The rows are range-partitioned on (group, order) -- Spark samples the keys,
+    so a group holding a third of the rows spans many partitions -- and sorted
+    inside each partition.  A reliable checkpoint then fixes every row's
+    partition and its index inside the partition.  A row's position is the
+    number of its group's rows in earlier partitions (a window over one row
+    per partition and group) plus its place within its own partition's block.
+    """
+    keys, order = list(group_keys), list(order_cols)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    ranged = (df.repartitionByRange(partitions, *keys, *order) if partitions
+              else df.repartitionByRange(*keys, *order))
+    tagged = (ranged.sortWithinPartitions(*keys, *order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_idx", F.monotonically_increasing_id()))
+    tagged = tagged.checkpoint(eager=True)
+    blocks = tagged.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    t, b = tagged.alias("t"), blocks.alias("b")
+    cond = [F.col("t._part") == F.col("b._part")] + [F.col(f"t.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
+    position = F.col("b._before") + (F.col("t._idx") - F.col("b._first")) + 1
+    return (t.join(b, cond, "inner")
+            .select(*[F.col(f"t.{c}") for c in df.columns], position.cast("long").alias(out_col)))
+
+
 def usable_rows(sheets: DataFrame) -> DataFrame:
     """Sheet rows that can be ranked: month present, NaN counts read as null."""
     return sheets.where(F.col("month").isNotNull()).withColumn("usages", nan_to_null("usages"))

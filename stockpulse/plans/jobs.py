@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockpulse.operators.ranking import top_rows, usable_rows
+from stockpulse.operators.ranking import ordered_positions, top_rows, usable_rows
 from stockpulse.operators.reshape import series_grid
 from stockpulse.operators.usage import count_usages, rejected_records, with_current_group
 from stockpulse.params import GROUP_TOP_MAX, MONTH_TOP_MAX, YEAR_MAX, YEAR_MIN, check_group_n, check_month_n
@@ -233,25 +233,15 @@ SHEET_OUT_SCHEMA = ("src_row bigint, item_group string, item_code string, month
 def build_usage_sheets(records: DataFrame, articles: DataFrame, groups: DataFrame) -> DataFrame:
     """Yearly usage sheets from the raw log: one row per site, year, article and month.
 
-    ``src_row`` numbers each (site, year) sheet by article code and month.
-    Cells are first folded into one row per article holding its sorted
-    months, so the only ordered window runs over a sheet's distinct articles
-    (a twelfth of its cells or less) and never over raw records; it gives
-    each article the number of cells before it, and the months are numbered
-    from there.  The group lookup also runs on article rows.
+    ``src_row`` numbers each (site, year) sheet by article code and month.  The
+    numbering runs over counted cells, never raw records, and is positional:
+    a range-partitioned sort spreads even the largest site's sheet over many
+    tasks (``ordered_positions``).
     """
-    cells = count_usages(records)
-    per_item = cells.groupBy("site_code", "year", "item_code").agg(
-        F.array_sort(F.collect_list(F.struct("month", "usages"))).alias("_months"))
-    before = Window.partitionBy("site_code", "year").orderBy("item_code") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    per_item = per_item.withColumn("_offset", F.coalesce(F.sum(F.size("_months")).over(before), F.lit(0)))
-    per_item = with_current_group(per_item, articles, groups)
-    return (per_item.select("site_code", "year", "item_group", "item_code", "_offset",
-                            F.posexplode("_months").alias("_pos", "_cell"))
-            .select("site_code", "year", (F.col("_offset") + F.col("_pos") + 1).cast("long").alias("src_row"),
-                    "item_group", "item_code", F.col("_cell.month").alias("month"),
-                    F.col("_cell.usages").cast("double").alias("usages")))
+    cells = with_current_group(count_usages(records), articles, groups)
+    numbered = ordered_positions(cells, ["site_code", "year"], ["item_code", "month"], "src_row")
+    return numbered.select("site_code", "year", "src_row", "item_group", "item_code", "month",
+                           F.col("usages").cast("double").alias("usages"))
 
 
 def prepare_usage_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None,

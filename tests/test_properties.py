@@ -99,3 +99,16 @@ def test_rank_in_month_same_under_both_strategies(spark, sf_dir, monkeypatch):
     bucketed = sr.rank_in_month(spark, sf_dir)
     assert joins(plain) == 0 and joins(bucketed) > 0
     assert sorted(bucketed.collect()) == sorted(plain.collect())
+
+
+@SETTINGS
+@given(hot=st.integers(min_value=0, max_value=300), others=st.lists(
+    st.tuples(st.sampled_from(["S2", "S3"]), st.sampled_from([2023, 2024]), st.text("ab0", max_size=3)),
+    max_size=30, unique=True))
+def test_ordered_positions_equal_a_window(spark, hot, others):
+    from stockpulse.operators.ranking import ordered_positions
+    rows = [("S1", 2024, f"{i:04d}") for i in range(hot)] + others  # S1 2024 is the hot group
+    df = spark.createDataFrame(rows, "site string, year int, code string")
+    got = ordered_positions(df, ["site", "year"], ["code"], "pos", partitions=8)
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("site", "year").orderBy("code")))
+    assert sorted(got.collect()) == sorted(want.collect())
