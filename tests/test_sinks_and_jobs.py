@@ -208,3 +208,17 @@ def test_unreadable_uploads_are_quarantined(spark, out_dir):
     assert quarantined == {"S2": "unreadable", "S3": "missing_column"}
     rows = jobs.current_ingested_rows(spark, out_dir).collect()
     assert sorted(r.file_path.split("/")[1] for r in rows) == ["S1", "S4"]
+
+
+def test_prepare_sheets_rerun_replaces_only_its_year(spark, sf_dir, out_dir):
+    full = jobs.prepare_usage_sheets(spark, sf_dir, out_dir=out_dir)
+    per_year = {r.year: r["count"] for r in full.groupBy("year").count().collect()}
+    first = min(per_year)
+    again = jobs.prepare_usage_sheets(spark, sf_dir, out_dir=out_dir, years=[first])
+    assert again.count() == per_year[first]
+    stored = spark.read.parquet(f"{out_dir}/sheets")
+    assert {r.year: r["count"] for r in stored.groupBy("year").count().collect()} == per_year
+    numbers = stored.groupBy("site_code", "year").agg({"src_row": "max", "*": "count"}).collect()
+    assert all(r["max(src_row)"] == r["count(1)"] for r in numbers)
+    rejected = {r.reason: r.rows for r in spark.read.parquet(f"{out_dir}/rejected_records").collect()}
+    assert set(rejected) <= {"used_at_null", "code_missing"} and sum(rejected.values()) > 0
