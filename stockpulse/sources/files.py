@@ -39,3 +39,12 @@ def read_file(path: str) -> bytes:
 def exists(path: str) -> bool:
     filesystem, target = _resolve(path)
     return filesystem.get_file_info(target).type != pafs.FileType.NotFound
+
+
+def list_names(folder: str) -> set[str]:
+    """Names of the files directly inside ``folder``; empty when it does not exist."""
+    filesystem, target = _resolve(folder)
+    if filesystem.get_file_info(target).type == pafs.FileType.NotFound:
+        return set()
+    infos = filesystem.get_file_info(pafs.FileSelector(target, recursive=False))
+    return {posixpath.basename(i.path) for i in infos if i.type == pafs.FileType.File}
