@@ -48,3 +48,12 @@ def list_names(folder: str) -> set[str]:
         return set()
     infos = filesystem.get_file_info(pafs.FileSelector(target, recursive=False))
     return {posixpath.basename(i.path) for i in infos if i.type == pafs.FileType.File}
+
+
+def list_folders(folder: str) -> set[str]:
+    """Names of the folders directly inside ``folder``; empty when it does not exist."""
+    filesystem, target = _resolve(folder)
+    if filesystem.get_file_info(target).type == pafs.FileType.NotFound:
+        return set()
+    infos = filesystem.get_file_info(pafs.FileSelector(target, recursive=False))
+    return {posixpath.basename(i.path) for i in infos if i.type == pafs.FileType.Directory}

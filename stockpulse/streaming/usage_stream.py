@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.operators.ranking import top_rows
 from stockpulse.operators.usage import CELL, current_groups, late_flag, usable_records
+from stockpulse.sources import files as file_io
 
 COUNT_SCHEMA = "site_code string, item_code string, usages bigint, epoch long, year int, month int"
 TOP_SCHEMA = "site_code string, rank int, item_code string, usages bigint, epoch long, year int, month int"
@@ -50,17 +51,61 @@ def write_epoch(frame: DataFrame, path: str, epoch_id: int) -> None:
     frame.write.mode("overwrite").partitionBy("year", "month").parquet(f"{path}/epoch={epoch_id}")
 
 
-def latest_counts(spark: SparkSession, counts_path: str, months: DataFrame | None = None) -> DataFrame:
+SNAPSHOT_SCHEMA = "site_code string, item_code string, usages bigint, year int, month int, upto long"
+
+
+def _snapshots(counts_path: str) -> str:
+    return f"{counts_path}_snapshots"
+
+
+def _newest_snapshot(counts_path: str) -> int | None:
+    names = file_io.list_folders(_snapshots(counts_path))
+    done = [int(n.split("=", 1)[1]) for n in names if n.startswith("upto=")
+            and file_io.exists(f"{_snapshots(counts_path)}/{n}/_SUCCESS")]
+    return max(done) if done else None
+
+
+def latest_counts(spark: SparkSession, counts_path: str, months: DataFrame | None = None,
+                  max_epoch: int | None = None) -> DataFrame:
     """The current count of every cell: its value in the latest epoch that touched it.
 
-    With ``months`` (site, year, month rows) only those months are read.
+    Reads the newest complete snapshot (see ``compact_counts``) and only the
+    epochs after it; the epoch filter prunes older epoch folders unread.
+    With ``months`` (site, year, month rows) only those months are read; with
+    ``max_epoch`` the counts as of that epoch are returned.
     """
     stored = spark.read.schema(COUNT_SCHEMA).parquet(counts_path)
+    if max_epoch is not None:
+        stored = stored.where(F.col("epoch") <= max_epoch)
+    upto = _newest_snapshot(counts_path)
+    if upto is not None:
+        base = (spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{_snapshots(counts_path)}/upto={upto}")
+                .withColumn("epoch", F.lit(upto).cast("long")).drop("upto"))
+        stored = stored.where(F.col("epoch") > upto).unionByName(base)
     if months is not None:
         stored = stored.join(months, MONTH, "left_semi")
     return stored.groupBy(*CELL).agg(F.max_by("usages", "epoch").alias("usages"))
 
 
+def compact_counts(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold all epochs stored so far into one snapshot; returns its last epoch.
+
+    The snapshot is written to its own ``upto=<epoch>`` folder and becomes
+    visible only once complete, so compaction may run beside the stream.
+    Epoch folders are left in place; those at or below the newest snapshot
+    are no longer read and may be removed by the operator.
+    """
+    counts_path = f"{out_dir}/monthly_counts"
+    stored = spark.read.schema(COUNT_SCHEMA).parquet(counts_path)
+    upto = stored.agg(F.max("epoch")).first()[0]
+    if upto is None:
+        return None
+    resolved = latest_counts(spark, counts_path, max_epoch=upto)
+    (resolved.write.mode("overwrite").partitionBy("year", "month")
+     .parquet(f"{_snapshots(counts_path)}/upto={upto}"))
+    return int(upto)
+
+
 def unique_records(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
     """Streamed records with repeated deliveries of a ``record_id`` removed.
 

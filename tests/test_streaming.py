@@ -64,3 +64,18 @@ def test_replayed_epoch_replaces_its_own_rows(spark):
     usage_stream.write_epoch(spark.createDataFrame([("S1", "A", 5, 2024, 1), ("S1", "B", 1, 2024, 1)], cols), path, 1)
     got = sorted((r.item_code, r.usages) for r in usage_stream.latest_counts(spark, path).collect())
     assert got == [("A", 5), ("B", 1)]
+
+
+def test_compaction_keeps_counts(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    path = f"{root}/monthly_counts"
+    cols = ["site_code", "item_code", "usages", "year", "month"]
+    usage_stream.write_epoch(spark.createDataFrame([("S1", "A", 2, 2024, 1), ("S1", "B", 1, 2024, 2)], cols), path, 0)
+    usage_stream.write_epoch(spark.createDataFrame([("S1", "A", 4, 2024, 1)], cols), path, 1)
+    assert usage_stream.compact_counts(spark, root) == 1
+    usage_stream.write_epoch(spark.createDataFrame([("S1", "B", 3, 2024, 2)], cols), path, 2)
+    got = sorted((r.item_code, r.usages) for r in usage_stream.latest_counts(spark, path).collect())
+    assert got == [("A", 4), ("B", 3)]
+    assert usage_stream.compact_counts(spark, root) == 2
+    again = sorted((r.item_code, r.usages) for r in usage_stream.latest_counts(spark, path).collect())
+    assert again == got
