@@ -64,20 +64,26 @@ def latest_versions(articles: DataFrame) -> DataFrame:
     return articles.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
 
 
-def current_groups(articles: DataFrame, groups: DataFrame) -> DataFrame:
-    """(item_code, item_group) from each article's latest version.
+def _group_names(groups: DataFrame) -> DataFrame:
+    """(group_code, item_group) of the fixed 40-row group list, marked for broadcast."""
+    return F.broadcast(groups.select("group_code", F.col("group_name").alias("item_group")))
 
-    The group is null when the version has no group or one not in the group list.
-    """
-    names = F.broadcast(groups.select("group_code", F.col("group_name").alias("item_group")))
+
+def current_codes(articles: DataFrame) -> DataFrame:
+    """(item_code, group_code) of each article's latest version."""
     return (latest_versions(articles.select("article_code", "group_code", "updated_at"))
-            .join(names, "group_code", "left")
-            .select(F.col("article_code").alias("item_code"), "item_group"))
+            .select(F.col("article_code").alias("item_code"), "group_code"))
 
 
 def with_current_group(cells: DataFrame, articles: DataFrame, groups: DataFrame) -> DataFrame:
-    """Adds ``item_group`` to cells keyed by ``item_code`` (null when unknown)."""
-    return cells.join(current_groups(articles, groups), "item_code", "left")
+    """Adds ``item_group`` to cells keyed by ``item_code`` (null when unknown).
+
+    The article join comes first and the group names after it: the planner
+    then sizes the article side from the article table alone (a join's size
+    estimate multiplies its inputs) and broadcasts it when it is small.
+    """
+    return (cells.join(current_codes(articles), "item_code", "left")
+            .join(_group_names(groups), "group_code", "left").drop("group_code"))
 
 
 def version_history(articles: DataFrame) -> DataFrame:
@@ -98,14 +104,12 @@ def _micros(c: str) -> Column:
     return F.unix_micros(F.col(c))
 
 
-def group_intervals(articles: DataFrame, groups: DataFrame) -> DataFrame:
-    """(item_code, _from, _to, item_group): each version's validity in epoch
-    microseconds (``_to`` null while current) with its group name."""
-    names = F.broadcast(groups.select("group_code", F.col("group_name").alias("item_group")))
+def group_intervals(articles: DataFrame) -> DataFrame:
+    """(item_code, _from, _to, group_code): each version's validity in epoch
+    microseconds (``_to`` null while current)."""
     return (version_history(articles)
             .select(F.col("article_code").alias("item_code"), _micros("valid_from").alias("_from"),
-                    _micros("valid_to").alias("_to"), "group_code")
-            .join(names, "group_code", "left").drop("group_code"))
+                    _micros("valid_to").alias("_to"), "group_code"))
 
 
 def split_months(articles: DataFrame) -> DataFrame:
@@ -131,27 +135,30 @@ def as_of_counts(usable: DataFrame, articles: DataFrame, groups: DataFrame) -> D
     without a version change takes the group valid at the month's start: a
     join of cells, not records, with the versions of their article.  Only the
     records of the few months in which a version changes are matched one by
-    one against the versions valid at their use time.  So raw records are
-    never shuffled by article, and a hot article costs no more than any other.
+    one against the versions valid at their use time, after a map-side filter
+    against the short list of such months.  Records outside those months are
+    never shuffled by article, so a hot article costs no more than any other.
     """
     cell = ["site_code", "year", "month", "item_code"]
-    intervals = group_intervals(articles, groups)
     split = split_months(articles)
     counts = usable.groupBy(*cell).agg(F.count_distinct("record_id").alias("usages"))
-    steady = counts.join(split, ["item_code", "year", "month"], "left_anti")
     start = micros_at_day(F.make_date(F.col("year"), F.col("month"), F.lit(1)))
-    steady = steady.withColumn("_at", start)
-    at_start = [steady["item_code"] == intervals["item_code"], intervals["_from"] <= steady["_at"],
-                intervals["_to"].isNull() | (intervals["_to"] > steady["_at"])]
-    steady = steady.join(intervals, at_start, "left").select(*[steady[c] for c in cell], "item_group",
-                                                               steady["usages"])
-    moving = usable.join(split, ["item_code", "year", "month"], "left_semi").withColumn("_at", _micros("used_at"))
-    at_use = [moving["item_code"] == intervals["item_code"], intervals["_from"] <= moving["_at"],
-              intervals["_to"].isNull() | (intervals["_to"] > moving["_at"])]
-    moving = (moving.join(intervals, at_use, "left")
-              .groupBy(*[moving[c] for c in cell], intervals["item_group"])
-              .agg(F.count_distinct(moving["record_id"]).alias("usages")))
-    return steady.unionByName(moving)
+    steady = counts.join(split, ["item_code", "year", "month"], "left_anti").withColumn("_at", start).alias("c")
+    moving = (usable.join(split, ["item_code", "year", "month"], "left_semi")
+              .withColumn("_at", _micros("used_at")).alias("c"))
+
+    def valid_group(rows: DataFrame) -> DataFrame:
+        """``rows`` (aliased c) with ``group_code`` of the version valid at ``_at``."""
+        v = group_intervals(articles).alias("v")
+        cond = [F.col("c.item_code") == F.col("v.item_code"), F.col("v._from") <= F.col("c._at"),
+                F.col("v._to").isNull() | (F.col("v._to") > F.col("c._at"))]
+        return rows.join(v, cond, "left").select("c.*", F.col("v.group_code").alias("group_code"))
+
+    steady = valid_group(steady).select(*cell, "group_code", "usages")
+    moving = (valid_group(moving).groupBy(*cell, "group_code")
+              .agg(F.count_distinct("record_id").alias("usages")))
+    # group names last, on counted rows, so the planner sizes the joins above correctly
+    return steady.unionByName(moving).join(_group_names(groups), "group_code", "left").drop("group_code")
 
 
 def late_flag(days: int = 0):

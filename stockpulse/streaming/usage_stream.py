@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpulse.operators.ranking import top_rows
-from stockpulse.operators.usage import CELL, current_groups, late_flag, usable_records
+from stockpulse.operators.usage import CELL, late_flag, usable_records, with_current_group
 from stockpulse.sources import files as file_io
 
 COUNT_SCHEMA = "site_code string, item_code string, usages bigint, epoch long, year int, month int"
@@ -159,7 +159,7 @@ def start_usage_counts(stream: DataFrame, out_dir: str, checkpoint: str, top_n:
 def stored_counts(spark: SparkSession, out_dir: str, articles: DataFrame, groups: DataFrame) -> DataFrame:
     """The monthly table with each article's current group attached."""
     counts = latest_counts(spark, f"{out_dir}/monthly_counts")
-    return counts.join(current_groups(articles, groups), "item_code", "left").select(
+    return with_current_group(counts, articles, groups).select(
         "site_code", "year", "item_code", "month", "item_group", "usages")
 
 
@@ -173,7 +173,7 @@ def latest_top(spark: SparkSession, top_path: str) -> DataFrame:
 def stored_top(spark: SparkSession, out_dir: str, articles: DataFrame, groups: DataFrame) -> DataFrame:
     """Each month's latest top-N list with the articles' current groups."""
     top = latest_top(spark, f"{out_dir}/top_n")
-    return top.join(current_groups(articles, groups), "item_code", "left").select(
+    return with_current_group(top, articles, groups).select(
         "site_code", "year", "month", "rank", "item_group", "item_code", "usages")
 
 
