@@ -718,3 +718,18 @@ SHEET_ROW_QUARANTINE_SQL = """SELECT row_id, workbook_id,
   CASE WHEN month IS NULL THEN 'month_null' WHEN usages IS NULL OR isnan(usages) THEN 'usages_null'
        WHEN item_code IS NULL THEN 'code_null' END AS reason
 FROM usage_sheets"""
+
+REPORT_NAMES_SQL = r"""WITH yr AS (SELECT min(year) AS y FROM usage_sheets),
+wb AS (SELECT DISTINCT s.workbook_id, CAST(yr.y AS VARCHAR) AS y FROM usage_sheets s, yr WHERE s.year = yr.y),
+grp AS (SELECT DISTINCT s.workbook_id, s.item_group FROM usage_sheets s, yr
+        WHERE s.year = yr.y AND s.item_group IS NOT NULL)
+SELECT workbook_id, 'monthly_folder' AS kind, CAST(NULL AS VARCHAR) AS item_group,
+       'Top_5_articles_of_month_' || y AS name, CAST(NULL AS VARCHAR) AS title FROM wb
+UNION ALL SELECT workbook_id, 'monthly_list', NULL, 'Top_5_Artikel_pro_Monat_' || y || '.xlsx', NULL FROM wb
+UNION ALL SELECT workbook_id, 'trend_chart', NULL, 'Top 5 Artikel pro Monat im Jahr ' || y || '.png',
+       'Verwendungsverlauf der Top 5 Artikel pro Monat im Jahr ' || y FROM wb
+UNION ALL SELECT workbook_id, 'group_check', NULL, 'Check_Top5_AllGroups_' || y || '.xlsx', NULL FROM wb
+UNION ALL SELECT workbook_id, 'heatmap_folder', NULL, 'Plots_top_5_je_Gruppe_' || y, NULL FROM wb
+UNION ALL SELECT workbook_id, 'heatmap', item_group,
+       'heatmap_top5_' || regexp_replace(item_group, '[/\\:*?"<>|]', '_', 'g') || '.png',
+       'Heatmap – Top 5 Artikel pro Monat – Gruppe: ' || item_group FROM grp"""
