@@ -733,3 +733,13 @@ UNION ALL SELECT workbook_id, 'heatmap_folder', NULL, 'Plots_top_5_je_Gruppe_' |
 UNION ALL SELECT workbook_id, 'heatmap', item_group,
        'heatmap_top5_' || regexp_replace(item_group, '[/\\:*?"<>|]', '_', 'g') || '.png',
        'Heatmap – Top 5 Artikel pro Monat – Gruppe: ' || item_group FROM grp"""
+
+SHEET_LABEL_SQL = r"""WITH yr AS (SELECT min(year) AS y FROM usage_sheets),
+g AS (SELECT DISTINCT s.workbook_id, s.item_group FROM usage_sheets s, yr
+      WHERE s.year = yr.y AND s.item_group IS NOT NULL AND s.month IS NOT NULL),
+b AS (SELECT workbook_id, item_group, substring(regexp_replace(item_group, '[:\\/?*\[\]]', '_', 'g'), 1, 31) AS base,
+             row_number() OVER (PARTITION BY workbook_id ORDER BY item_group) AS pos FROM g),
+c AS (SELECT *, count(*) OVER (PARTITION BY workbook_id, lower(base)) AS n FROM b)
+SELECT workbook_id, item_group, base,
+       CASE WHEN n > 1 THEN substring(base, 1, 31 - length('~' || pos)) || '~' || pos ELSE base END AS label
+FROM c"""
