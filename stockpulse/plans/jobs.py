@@ -425,8 +425,14 @@ def request_reports(valid: DataFrame, sheets: DataFrame):
     # only workbooks some request names are ranked; the planner picks the join
     # strategy from the size of that list
     rows = usable_rows(_valid_years(sheets)).join(targets.select(WB).distinct(), WB, "left_semi")
-    month_ranked = top_rows(rows, [WB, "month"], MONTH_TOP_MAX)
-    group_ranked = top_rows(rows.where(F.col("item_group").isNotNull()), [WB, "item_group", "month"], GROUP_TOP_MAX)
+    # each kind is ranked once, as deep as its largest request asks (a one-row aggregate)
+    deepest = valid.agg(
+        F.max(F.when(F.col("kind").isin("monthly_top", "trend"), F.col("top_n"))).alias("month_n"),
+        F.max(F.when(F.col("kind").isin("group_top", "group_heatmap"), F.col("top_n"))).alias("group_n")).first()
+    month_n = min(deepest["month_n"] or 1, MONTH_TOP_MAX)
+    group_n = min(deepest["group_n"] or 1, GROUP_TOP_MAX)
+    month_ranked = top_rows(rows, [WB, "month"], month_n)
+    group_ranked = top_rows(rows.where(F.col("item_group").isNotNull()), [WB, "item_group", "month"], group_n)
 
     def kept_for(kinds, ranked):
         t = targets.where(F.col("kind").isin(*kinds))
