@@ -21,13 +21,13 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import groupby
-from math import log2
+from math import log, log2
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm.common import saved, text_of
@@ -68,15 +68,38 @@ def parity_sketch(shingles: np.ndarray) -> bytes:
     return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
 
 
-def may_be_similar(one: tuple, other: tuple, percent: int) -> bool:
-    """Whether sizes and sketches, as ``(size, sketch bits, sketch)``, leave room for similarity."""
-    (size_a, bits_a, a), (size_b, bits_b, b) = sorted((one, other))
-    if 100 * size_a < percent * size_b:
-        return False
-    while bits_b > bits_a:
-        bits_b //= 2
-        b = (b >> bits_b) ^ (b & ((1 << bits_b) - 1))
-    return (a ^ b).bit_count() <= size_a + size_b - 2 * required(size_a, size_b, percent)
+def possible_links(documents: list[tuple[int, bytes]], blocks: list[int], own_band: list[bool], percent: int) -> Groups:
+    """Groups of documents, given by size and sketch, whose sketches leave room for similarity.
+
+    If they come from two blocks, only pairs across them are compared.  The
+    larger document of a pair must be in its own band of sizes.
+    """
+    groups, across = Groups(len(documents)), len(set(blocks)) > 1
+    bits = [8 * len(sketch) for _, sketch in documents]
+    sketches = [int.from_bytes(sketch, "little") for _, sketch in documents]
+    by_size = sorted(range(len(documents)), key=lambda i: documents[i][0])
+    for place, i in enumerate(by_size):
+        size, own, width = documents[i][0], sketches[i], bits[i]
+        if not own_band[i]:
+            continue
+        for j in reversed(by_size[:place]):
+            other = documents[j][0]
+            if 100 * other < percent * size:
+                break
+            if across and blocks[i] == blocks[j] or groups.parent[i] == groups.parent[j]:
+                continue
+            while width > bits[j]:  # the sketch of half the width
+                width //= 2
+                own = (own >> width) ^ (own & ((1 << width) - 1))
+            both = size + other
+            if (own ^ sketches[j]).bit_count() <= both + 2 * (-percent * both // (100 + percent)):
+                groups.merge(i, j)
+    return groups
+
+
+def size_band(size: str, percent: int) -> Column:
+    """Similar sets lie in one band of sizes or in neighbouring ones, which are a little wider than they must be."""
+    return F.floor(F.log(F.col(size)) / (1.001 * log(100 / percent))).cast("int")
 
 
 class Groups:
@@ -186,8 +209,8 @@ def _block_pairs(frame: DataFrame, size_col: str) -> DataFrame:
         .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
 
 
-def _together(frame: DataFrame, key: str) -> DataFrame:
-    return frame.repartition(key, "low", "high").sortWithinPartitions(key, "low", "high", "block", "id")
+def _together(frame: DataFrame, *keys: str) -> DataFrame:
+    return frame.repartition(*keys, "low", "high").sortWithinPartitions(*keys, "low", "high", "block", "id")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -212,17 +235,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pd.DataFrame(rows, columns=["id", "n", "set_key", "prefix", "sketch"])
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in _in_groups(batches, 3):
-            found = Groups(len(group))
-            sketches = [(n, 8 * len(sketch), int.from_bytes(sketch, "little")) for *_, n, sketch in group]
-            blocks = [row[3] for row in group]
-            across = blocks[0] != blocks[-1]
-            for i, one in enumerate(sketches):
-                for j in range(i):
-                    if not (across and blocks[i] == blocks[j]) \
-                            and found.root(i) != found.root(j) and may_be_similar(one, sketches[j], percent):
-                        found.merge(i, j)
-            yield pd.DataFrame(found.links([row[4] for row in group]), columns=["a", "b"])
+        for group in _in_groups(batches, 4):
+            found = possible_links([row[7:] for row in group], [row[5] for row in group],
+                                   [row[4] == 0 for row in group], percent)
+            yield pd.DataFrame(found.links([row[6] for row in group]), columns=["a", "b"])
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -248,9 +264,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                          F.min("id").alias("first")).where("size > 1")
     # Tokens that the same documents share need one comparison.
     lists = lists.groupBy("size", "ids", "first").agg(F.min("token").alias("token"))
-    shared = _block_pairs(entries.join(lists.select("token", "size"), "token"), "size") \
-        .join(unique.select("id", "n", "sketch"), "id").select("token", "low", "high", "block", "id", "n", "sketch")
-    links = _together(shared, "token").mapInPandas(candidates, "a long, b long")
+    shared = entries.join(lists.select("token", "size"), "token").join(unique.select("id", "n", "sketch"), "id")
+    # Long lists, as of a passage that many documents quote, are first divided by size of document.
+    long = shared.where(F.col("size") > BLOCK_DOCS).drop("size") \
+        .withColumn("above", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("band", size_band("n", percent) + F.col("above"))
+    long = long.join(long.groupBy("token", "band").agg(F.count(F.lit(1)).alias("size")), ["token", "band"])
+    shared = shared.where(F.col("size") <= BLOCK_DOCS).withColumns(
+        {"band": F.lit(0), "above": F.lit(0)}).unionByName(long)
+    shared = _block_pairs(shared, "size").select("token", "low", "high", "band", "above", "block", "id", "n", "sketch")
+    links = _together(shared, "token", "band").mapInPandas(candidates, "a long, b long")
 
     families = saved(connected_components(links), "families")
     sizes = families.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
