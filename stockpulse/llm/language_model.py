@@ -38,7 +38,8 @@ CACHED_WORDS = 400_000
 HASH_BITS = 56
 WORD = 1 << 62  # set in the code of every word, so that no code is a small number
 END = WORD - 1
-TOKENS_AT_ONCE = 16_384
+BATCH = 2048  # tokens of a training step
+TOKENS_AT_ONCE = 1024
 
 
 def word_code(word: bytes) -> int:
@@ -102,13 +103,13 @@ class Network:
 
     def log_probabilities(self, before: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log-probability of each target, normalised over all outputs."""
-        found = np.empty(len(targets))
+        found, ones = np.empty(len(targets)), np.ones(OUTPUTS, np.float32)
         for at in range(0, len(targets), TOKENS_AT_ONCE):
             part = slice(at, at + TOKENS_AT_ONCE)
             scores = self.predicted(before[part]) @ self.output.T + self.bias
             chosen = scores[np.arange(len(scores)), targets[part]]
-            scores -= (top := scores.max(1))[:, None]
-            found[part] = chosen - top - np.log(np.exp(scores, out=scores).sum(1))
+            scores -= (top := scores.max())  # training keeps the scores of all rows near log-probabilities
+            found[part] = chosen - top - np.log(np.exp(scores, out=scores) @ ones)
         return found
 
 
@@ -135,7 +136,7 @@ class Trainer:
         np.add.at(output, drawn, fake.T @ hidden)
         np.add.at(bias, drawn, fake.sum(0))
         slope /= CONTEXT
-        context = sum(_summed(before[:, k], slope * net.position[k]) for k in range(CONTEXT))
+        context = _summed(before.T.ravel(), (slope * net.position[:, None]).reshape(-1, DIMS))
         position = np.stack([(slope * net.context[before[:, k]]).sum(0) for k in range(CONTEXT)])
         for param, square, change in zip(net.parts(), self.squares, (context, output, position, bias), strict=True):
             square += change * change
@@ -144,8 +145,7 @@ class Trainer:
 
 def _summed(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The values' sums by row number."""
-    places = rows[:, None] * DIMS + np.arange(DIMS)
-    return np.bincount(places.ravel(), values.ravel(), OUTPUTS * DIMS).reshape(OUTPUTS, DIMS)
+    return np.stack([np.bincount(rows, column, OUTPUTS) for column in np.ascontiguousarray(values.T, np.float64)], 1)
 
 
 def with_context(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -234,9 +234,9 @@ def train_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
         for batch in batches:
             for documents in _portions(batch["text"], codes):
                 before, targets = with_context([model.output_of(doc) for _, doc in documents])
-                order = trainer.rng.permutation(len(targets))
-                for at in range(0, len(order), 2048):
-                    chosen = order[at:at + 2048]
+                n_batches = -(-len(targets) // BATCH)
+                for batch_number in range(n_batches):  # each batch takes its tokens from all of the documents
+                    chosen = slice(batch_number, None, n_batches)
                     trainer.step(before[chosen], targets[chosen])
                 seen += len(targets)
         if seen:
