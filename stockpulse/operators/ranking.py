@@ -13,12 +13,8 @@ Two strategies are used:
   key before the shuffle, so a workbook holding a third of all rows costs no
   more than a small one.
 * ``number_rows`` numbers *every* row.  A single window over a hot key would
-  sort that key in one task, so the position is assembled from a histogram of
-  (value, tie bucket) counts instead: offsets come from small aggregates and
-  the only per-row window runs inside a bucket of at most ``bucket_size``
-  rows.  ``number_rows_adaptive`` first measures the largest partition and
-  uses a plain window when that fits one task's sort, so the histogram's
-  extra stages are paid only where a key is too large for one task.
+  sort that key in one task, so the rows are sorted over all partitions and
+  numbered by their position.
 """
 
 from __future__ import annotations
@@ -64,73 +60,15 @@ def drop_failed_workbooks(kept: DataFrame, workbook_col: str = "workbook_id",
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], out_col: str, value_col: str = "usages",
-                tie_col: str = "src_row", bucket_size: int = 1024) -> DataFrame:
+                tie_col: str = "src_row", partitions: int | None = None) -> DataFrame:
     """Number every row of each ``keys`` partition from 1, by value descending
     (nulls last) and then ``tie_col`` ascending; ``tie_col`` must be unique
-    within a partition.
-
-    position = rows with a greater value
-             + rows with the same value in earlier tie buckets
-             + position inside the tie bucket.
-
-    The first two terms come from a histogram over (keys, value, bucket),
-    pre-aggregated before its shuffle; its windows span the distinct values of
-    one key and the buckets of one value.  Rows are shuffled once, on
-    (keys, value, bucket), for both the offset join and the final window, so
-    no task ever sorts more than ``bucket_size`` rows of one key.
-    """
-    keys = list(keys)
-    bucket = "_tie_bucket"
-    rows = df.withColumn(bucket, F.floor(F.col(tie_col) / F.lit(bucket_size)).cast("long"))
-    hist = rows.groupBy(*keys, value_col, bucket).agg(F.count(F.lit(1)).alias("_n"))
-    per_value = hist.groupBy(*keys, value_col).agg(F.sum("_n").alias("_nv"))
-    before_value = Window.partitionBy(*keys).orderBy(F.col(value_col).desc_nulls_last()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    per_value = per_value.withColumn("_off_v", F.coalesce(F.sum("_nv").over(before_value), F.lit(0)))
-    before_bucket = Window.partitionBy(*keys, value_col).orderBy(bucket) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("_off_b", F.coalesce(F.sum("_n").over(before_bucket), F.lit(0)))
-    join_keys = [*keys, value_col]
-    offsets = hist.alias("h").join(
-        per_value.alias("v"),
-        on=[F.col(f"h.{k}").eqNullSafe(F.col(f"v.{k}")) for k in join_keys], how="inner",
-    ).select(*[F.col(f"h.{k}").alias(k) for k in join_keys], F.col(f"h.{bucket}").alias(bucket),
-             (F.col("v._off_v") + F.col("h._off_b")).alias("_offset"))
-    all_keys = [*join_keys, bucket]
-    joined = rows.alias("r").join(
-        offsets.alias("o"),
-        on=[F.col(f"r.{k}").eqNullSafe(F.col(f"o.{k}")) for k in all_keys], how="inner",
-    ).select("r.*", F.col("o._offset").alias("_offset"))
-    in_bucket = Window.partitionBy(*all_keys).orderBy(F.col(tie_col).asc())
-    return (joined.withColumn(out_col, (F.col("_offset") + F.row_number().over(in_bucket)).cast("int"))
-            .drop("_offset", bucket))
-
-
-# Largest partition that one task sorts for a plain ranking window; beyond it the
-# histogram method of ``number_rows`` spreads the partition over many tasks.
-WINDOW_ROWS_MAX = 2_000_000
-
-
-def largest_partition(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows in the largest ``keys`` partition (0 when empty): one small aggregate."""
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return int(largest or 0)
-
-
-def number_rows_adaptive(df: DataFrame, keys: Sequence[str], out_col: str, value_col: str = "usages",
-                         tie_col: str = "src_row", largest: int | None = None) -> DataFrame:
-    """``number_rows``, or a plain ``row_number`` window when the largest
-    partition is known to fit one task's sort (``WINDOW_ROWS_MAX`` rows).
-
-    ``largest`` may be passed when already measured, e.g. for a coarser key
-    whose partitions contain these.
-    """
-    if largest is None:
-        largest = largest_partition(df, keys)
-    if largest > WINDOW_ROWS_MAX:
-        return number_rows(df, keys, out_col, value_col, tie_col)
-    w = Window.partitionBy(*keys).orderBy(*count_order(value_col, tie_col))
-    return df.withColumn(out_col, F.row_number().over(w))
+    within a partition.  See ``ordered_positions``: no partition is sorted in
+    one task, whatever its size and however many distinct values it has."""
+    value = F.col(value_col)
+    ordered = df.withColumn("_missing", value.isNull()).withColumn("_falling", -value)
+    numbered = ordered_positions(ordered, keys, ["_missing", "_falling", tie_col], out_col, partitions)
+    return numbered.withColumn(out_col, F.col(out_col).cast("int")).drop("_missing", "_falling")
 
 
 def ordered_positions(df: DataFrame, group_keys: Sequence[str], order_cols: Sequence[str],

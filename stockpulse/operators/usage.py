@@ -158,7 +158,9 @@ def as_of_counts(usable: DataFrame, articles: DataFrame, groups: DataFrame) -> D
     moving = (valid_group(moving).groupBy(*cell, "group_code")
               .agg(F.count_distinct("record_id").alias("usages")))
     # group names last, on counted rows, so the planner sizes the joins above correctly
-    return steady.unionByName(moving).join(_group_names(groups), "group_code", "left").drop("group_code")
+    named = steady.unionByName(moving).join(_group_names(groups), "group_code", "left")
+    # group codes without a name, or with the same one, are one group
+    return named.groupBy(*cell, "item_group").agg(F.sum("usages").alias("usages"))
 
 
 def late_flag(days: int = 0):

@@ -26,8 +26,8 @@ from stockpulse.params import check_year
 from stockpulse.plans import record_reports as rr
 from stockpulse.plans import sheet_reports as sr
 from stockpulse.plans.record_reports import current_article_table
-from stockpulse.plans.sinks import (read_partitioned, save_group_lists, save_monthly_lists, write_group_workbooks,
-                                    write_partitioned)
+from stockpulse.plans.sinks import (GROUP_FOLDER, read_partitioned, save_group_lists, save_monthly_lists,
+                                    with_group_folder, write_group_workbooks, write_slice)
 from stockpulse.session import run_folder
 from stockpulse.sources.tables import SHEET_COLUMNS, read_table, select_year, usage_sheets
 from stockpulse.sources.workbooks import (classified_uploads, latest_uploads, scan_rows, workbook_files,
@@ -37,21 +37,16 @@ WB = "workbook_id"
 MONTHLY_SCHEMA = ("row_id bigint, workbook_id bigint, site_code string, src_row bigint, item_group string, "
                   "item_code string, month int, usages double, remark string, rank int, year int, top_n int")
 TREND_SCHEMA = "workbook_id bigint, month int, item_code string, usages double, year int, top_n int"
-GROUP_SCHEMA = ("workbook_id bigint, month int, rank int, item_code string, usages double, "
-                "year int, top_n int, item_group string")
-CELL_SCHEMA = ("workbook_id bigint, item_code string, month int, value double, label string, intensity double, "
-               "year int, top_n int, item_group string")
-FAILED_SCHEMA = "workbook_id bigint, reason string, year int, top_n int"
+GROUP_SCHEMA = ("workbook_id bigint, item_group string, month int, rank int, item_code string, usages double, "
+                "year int, top_n int")
+CELL_SCHEMA = ("workbook_id bigint, item_group string, item_code string, month int, value double, label string, "
+               "intensity double, year int, top_n int")
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return (out_dir or run_folder(spark, name)).rstrip("/")
 
 
-def _valid_years(sheets: DataFrame) -> DataFrame:
-    return sheets.where((F.col("year") >= YEAR_MIN) & (F.col("year") <= YEAR_MAX))
-
-
 def monthly_marked(rows: DataFrame, top_n: int, fail_on_repeats: bool) -> DataFrame:
     """Monthly top-N rows, each with ``_fail``: why its workbook fails, or null.
 
@@ -102,11 +97,6 @@ def _persisted(frame: DataFrame):
         frame.unpersist()
 
 
-def _tag(frame: DataFrame, top_n: int, year: int | None = None) -> DataFrame:
-    frame = frame.withColumn("top_n", F.lit(top_n))
-    return frame.withColumn("year", F.lit(year)) if year is not None else frame
-
-
 # ---------------------------------------------------------------- one year, one N
 
 def monthly_top_job(spark: SparkSession, data_dir: str, year: int | None = None, top_n: int = sr.DEFAULT_N,
@@ -125,18 +115,19 @@ def monthly_top_job(spark: SparkSession, data_dir: str, year: int | None = None,
     rows = usable_rows(select_year(sheets, year))
     with _persisted(monthly_marked(rows, top_n, fail_on_repeats=True)) as marked:
         ok, failed = split_marked(marked)
-        write_partitioned(_tag(ok.drop("year"), top_n, year), f"{out}/ranked", ["year", "top_n"],
-                          order=(WB, "month", "rank"))
+        run = {"year": year, "top_n": top_n}
+        write_slice(ok, f"{out}/ranked", run, order=(WB, "month", "rank"))
         trend = series_grid(ok, [WB]).select(WB, "month", "item_code", "usages")
-        write_partitioned(_tag(trend, top_n, year), f"{out}/trend_series", ["year", "top_n"], order=(WB, "month"))
-        write_partitioned(_tag(failed, top_n, year), f"{out}/failed_workbooks", ["year", "top_n"])
+        write_slice(trend, f"{out}/trend_series", run, order=(WB, "month"))
+        write_slice(failed, f"{out}/failed_workbooks", run)
     back = read_partitioned(spark, f"{out}/ranked", MONTHLY_SCHEMA)
     return back.where((F.col("year") == year) & (F.col("top_n") == top_n)).select(*SHEET_COLUMNS, "rank")
 
 
 def group_top_job(spark: SparkSession, data_dir: str, year: int | None = None, top_n: int = sr.DEFAULT_N,
-                  out_dir: str | None = None) -> DataFrame:
-    """Group top-N lists of every workbook of a year with one check spreadsheet each."""
+                  out_dir: str | None = None, save_workbooks: bool = True) -> DataFrame:
+    """Group top-N lists of every workbook of a year, with one check spreadsheet each
+    unless ``save_workbooks`` is false."""
     if year is not None:
         check_year(year)
     check_group_n(top_n)
@@ -146,19 +137,20 @@ def group_top_job(spark: SparkSession, data_dir: str, year: int | None = None, t
     rows = usable_rows(select_year(sheets, year))
     with _persisted(group_marked(rows, top_n)) as marked:
         ok, failed = split_marked(marked)
-        write_partitioned(_tag(sr.group_report_columns(ok), top_n, year), f"{out}/ranked",
-                          ["year", "top_n", "item_group"], order=(WB, "month", "rank"))
-        write_partitioned(_tag(failed, top_n, year), f"{out}/failed_workbooks", ["year", "top_n"])
+        run = {"year": year, "top_n": top_n}
+        write_slice(with_group_folder(sr.group_report_columns(ok)), f"{out}/ranked", run, [GROUP_FOLDER],
+                    order=(WB, "month", "rank"))
+        write_slice(failed, f"{out}/failed_workbooks", run)
     ranked = read_partitioned(spark, f"{out}/ranked", GROUP_SCHEMA).where(
         (F.col("year") == year) & (F.col("top_n") == top_n))
-    labels = sr.tab_labels(sheets, year)
-    write_group_workbooks(spark, ranked, labels, year, top_n, f"{out}/check_workbooks")
+    if save_workbooks:
+        write_group_workbooks(spark, ranked, sr.tab_labels(sheets, year), year, top_n, f"{out}/check_workbooks")
     return ranked.select(WB, "item_group", "month", "rank", "item_code", "usages")
 
 
 def group_heatmap_job(spark: SparkSession, data_dir: str, year: int | None = None, top_n: int = sr.DEFAULT_N,
                       out_dir: str | None = None) -> DataFrame:
-    """Heatmap cells of every group of every workbook of a year, stored by year, N and group."""
+    """Heatmap cells of a year, one output per group of every workbook."""
     if year is not None:
         check_year(year)
     check_group_n(top_n)
@@ -168,9 +160,10 @@ def group_heatmap_job(spark: SparkSession, data_dir: str, year: int | None = Non
     rows = usable_rows(select_year(sheets, year))
     with _persisted(group_marked(rows, top_n)) as marked:
         ok, failed = split_marked(marked)
-        write_partitioned(_tag(sr.heatmap_from_kept(ok), top_n, year), f"{out}/cells",
-                          ["year", "top_n", "item_group"], order=(WB, "item_code", "month"))
-        write_partitioned(_tag(failed, top_n, year), f"{out}/failed_workbooks", ["year", "top_n"])
+        run = {"year": year, "top_n": top_n}
+        write_slice(with_group_folder(sr.heatmap_from_kept(ok)), f"{out}/cells", run, [WB, GROUP_FOLDER],
+                    order=("item_code", "month"))
+        write_slice(failed, f"{out}/failed_workbooks", run)
     back = read_partitioned(spark, f"{out}/cells", CELL_SCHEMA).where(
         (F.col("year") == year) & (F.col("top_n") == top_n))
     return back.select(WB, "item_group", "item_code", "month", "value", "label", "intensity")
@@ -183,11 +176,11 @@ def all_years_monthly_top(spark: SparkSession, data_dir: str, top_n: int = sr.DE
     """The monthly top-N report of every workbook of every year, in one job."""
     check_month_n(top_n)
     out = _out(spark, out_dir, "all_years_monthly_top")
-    rows = usable_rows(_valid_years(usage_sheets(spark, data_dir)))
+    rows = usable_rows(usage_sheets(spark, data_dir))
     with _persisted(monthly_marked(rows, top_n, fail_on_repeats=False)) as marked:
         ok, failed = split_marked(marked)
-        write_partitioned(_tag(ok, top_n), f"{out}/ranked", ["year", "top_n"], order=(WB, "month", "rank"))
-        write_partitioned(_tag(failed, top_n), f"{out}/failed_workbooks", ["year", "top_n"])
+        write_slice(ok, f"{out}/ranked", {"top_n": top_n}, ["year"], order=(WB, "month", "rank"))
+        write_slice(failed, f"{out}/failed_workbooks", {"top_n": top_n}, ["year"])
     back = read_partitioned(spark, f"{out}/ranked", MONTHLY_SCHEMA).where(F.col("top_n") == top_n)
     return back.select(*SHEET_COLUMNS, "rank")
 
@@ -197,13 +190,12 @@ def all_years_reports(spark: SparkSession, data_dir: str, top_n: int = sr.DEFAUL
     """The group top-N report of every workbook of every year, in one job."""
     check_group_n(top_n)
     out = _out(spark, out_dir, "all_years_reports")
-    rows = usable_rows(_valid_years(usage_sheets(spark, data_dir)))
+    rows = usable_rows(usage_sheets(spark, data_dir))
     with _persisted(group_marked(rows, top_n)) as marked:
         ok, failed = split_marked(marked)
         report = ok.select("year", WB, "item_group", "month", "rank", "item_code", "usages")
-        write_partitioned(_tag(report, top_n), f"{out}/ranked", ["year", "top_n"],
-                          order=(WB, "item_group", "month"))
-        write_partitioned(_tag(failed, top_n), f"{out}/failed_workbooks", ["year", "top_n"])
+        write_slice(report, f"{out}/ranked", {"top_n": top_n}, ["year"], order=(WB, "item_group", "month"))
+        write_slice(failed, f"{out}/failed_workbooks", {"top_n": top_n}, ["year"])
     schema = ("workbook_id bigint, item_group string, month int, rank int, item_code string, usages double, "
               "year int, top_n int")
     back = read_partitioned(spark, f"{out}/ranked", schema).where(F.col("top_n") == top_n)
@@ -215,11 +207,11 @@ def all_years_heatmap_cells(spark: SparkSession, data_dir: str, top_n: int = sr.
     """Heatmap cells of every group of every workbook of every year, in one job."""
     check_group_n(top_n)
     out = _out(spark, out_dir, "all_years_heatmap_cells")
-    rows = usable_rows(_valid_years(usage_sheets(spark, data_dir)))
+    rows = usable_rows(usage_sheets(spark, data_dir))
     ok, _ = group_kept_with_failures(rows, top_n)
     cells = sr.heatmap_from_kept(ok, group_keys=("year", WB, "item_group"))
-    write_partitioned(_tag(cells, top_n), f"{out}/cells", ["year", "top_n", "item_group"],
-                      order=(WB, "item_code", "month"))
+    write_slice(with_group_folder(cells), f"{out}/cells", {"top_n": top_n}, ["year", GROUP_FOLDER],
+                order=(WB, "item_code", "month"))
     back = read_partitioned(spark, f"{out}/cells", CELL_SCHEMA).where(F.col("top_n") == top_n)
     return back.select("year", WB, "item_group", "item_code", "month", "value", "label", "intensity")
 
@@ -248,18 +240,24 @@ def prepare_usage_sheets(spark: SparkSession, data_dir: str, out_dir: str | None
                          years: list[int] | None = None) -> DataFrame:
     """Write usage sheets partitioned by year and site, plus a report of dropped records.
 
-    With ``years`` only those years are produced, and a rerun replaces only
-    their partitions.
+    With ``years`` only records of those years are counted, and a rerun
+    replaces those years whole, so the sheet of a site that no longer has
+    records goes.  Without, all sheets are replaced.
     """
     for y in years or []:
         check_year(y)
     out = _out(spark, out_dir, "usage_sheets")
     records = read_table(spark, data_dir, "usage_records")
-    sheets = build_usage_sheets(records, read_table(spark, data_dir, "articles"),
-                                read_table(spark, data_dir, "article_groups"))
+    used = records
     if years:
-        sheets = sheets.where(F.col("year").isin(years))
-    write_partitioned(sheets, f"{out}/sheets", ["year", "site_code"], order=("src_row",))
+        first, last = (F.lit(f"{y}-01-01 00:00:00+00:00").cast("timestamp") for y in (min(years), max(years) + 1))
+        used = records.where((F.col("used_at") >= first) & (F.col("used_at") < last))
+    sheets = build_usage_sheets(used, read_table(spark, data_dir, "articles"),
+                                read_table(spark, data_dir, "article_groups"))
+    for y in years or []:
+        write_slice(sheets.where(F.col("year") == y), f"{out}/sheets", {"year": y}, ["site_code"], order=("src_row",))
+    if not years:
+        write_slice(sheets, f"{out}/sheets", {}, ["year", "site_code"], order=("src_row",))
     rejected_records(records).write.mode("overwrite").parquet(f"{out}/rejected_records")
     back = read_partitioned(spark, f"{out}/sheets", SHEET_OUT_SCHEMA)
     if years:
@@ -286,8 +284,13 @@ INGEST_ROW_SCHEMA = ("file_path string, modified_at timestamp, src_row bigint, i
 LEDGER_SCHEMA = "file_path string, modified_at timestamp, status string, reason string, run_id string"
 
 
-def xlsx_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed first-sheet rows of every uploaded workbook, re-deliveries included."""
+def xlsx_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed first-sheet rows of every uploaded workbook, re-deliveries included.
+
+    Files that yield no rows because they cannot be read are listed below
+    ``out_dir`` in ``unreadable``, with the reason.
+    """
+    unreadable_workbooks(spark, data_dir).write.mode("overwrite").parquet(f"{_out(spark, out_dir, 'scan')}/unreadable")
     return scan_rows(workbook_files(spark, data_dir))
 
 
@@ -361,21 +364,48 @@ def workbook_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None
 ARTICLE_COLUMNS = ["article_code", "group_code", "article_name", "unit", "description", "is_active", "updated_at"]
 
 
-def merge_article_log(spark: SparkSession, log: DataFrame, groups: DataFrame, out_dir: str,
-                      batch_id: str | None = None) -> DataFrame:
-    """Upsert a batch of article versions and rebuild the current article table.
+def _stored_articles(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame | None]:
+    """The number of merges done so far and the table that the last one left."""
+    try:
+        done = spark.read.parquet(f"{out_dir}/merges").agg(F.max("merge")).first()[0]
+    except AnalysisException:  # nothing merged yet
+        return 0, None
+    return done, spark.read.parquet(f"{out_dir}/current/merge={done}")
+
+
+def merge_article_log(spark: SparkSession, log: DataFrame, groups: DataFrame, out_dir: str) -> DataFrame:
+    """Upsert a batch of article versions into the current article table and return it.
 
-    Versions are appended to a history table under their batch id; the
-    current table is rebuilt from the distinct (code, version time) pairs of
-    the whole history, so applying a log twice or out of order gives the same
-    table, and a version older than the stored one never becomes current.
+    An article takes the latest of its stored version and those in ``log``, so
+    an older version never replaces a newer one, and applying a log twice or
+    out of order gives the same articles.  ``versions`` counts the distinct
+    versions of an article in the batches that changed it: a version no newer
+    than the stored one is taken as seen.
+
+    The new table gets its own folder, which counts once the merge is listed;
+    a merge that stops halfway leaves the old table in place.
     """
-    history = f"{out_dir}/history"
-    (log.select(*ARTICLE_COLUMNS).withColumn("batch_id", F.lit(batch_id or uuid.uuid4().hex))
-     .write.mode("append").partitionBy("batch_id").parquet(history))
-    versions = spark.read.parquet(history).select(*ARTICLE_COLUMNS)
-    current_article_table(versions, groups).write.mode("overwrite").parquet(f"{out_dir}/current")
-    return spark.read.parquet(f"{out_dir}/current")
+    done, stored = _stored_articles(spark, out_dir)
+    if stored is not None:
+        known = stored.select("article_code", F.col("updated_at").alias("_known"), F.col("versions").alias("_seen"))
+        log = log.join(known, "article_code", "left").where(F.col("_known").isNull() | (F.col("updated_at") > F.col("_known")))
+        fresh = current_article_table(log.select(*ARTICLE_COLUMNS), groups)
+        fresh = fresh.join(known, "article_code", "left") \
+            .withColumn("versions", F.col("versions") + F.coalesce("_seen", F.lit(0))).drop("_known", "_seen")
+        kept = stored.join(fresh.select("article_code"), "article_code", "left_anti").drop("group_name") \
+            .join(F.broadcast(groups.select("group_code", "group_name")), "group_code", "left")
+        table = fresh.unionByName(kept)
+    else:
+        table = current_article_table(log.select(*ARTICLE_COLUMNS), groups)
+    table.write.mode("overwrite").parquet(f"{out_dir}/current/merge={done + 1}")
+    spark.range(1).select(F.lit(done + 1).alias("merge")).write.mode("append").parquet(f"{out_dir}/merges")
+    return _stored_articles(spark, out_dir)[1]
+
+
+def article_master_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the article change log into the stored article table and return the table."""
+    return merge_article_log(spark, read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "article_groups"),
+                             _out(spark, out_dir, "article_master"))
 
 
 # ---------------------------------------------------------------- report requests
@@ -424,7 +454,7 @@ def request_reports(valid: DataFrame, sheets: DataFrame):
                .unionByName(whole_year.select("request_id", "kind", "_n", WB)))
     # only workbooks some request names are ranked; the planner picks the join
     # strategy from the size of that list
-    rows = usable_rows(_valid_years(sheets)).join(targets.select(WB).distinct(), WB, "left_semi")
+    rows = usable_rows(sheets).join(targets.select(WB).distinct(), WB, "left_semi")
     # each kind is ranked once, as deep as its largest request asks (a one-row aggregate)
     deepest = valid.agg(
         F.max(F.when(F.col("kind").isin("monthly_top", "trend"), F.col("top_n"))).alias("month_n"),
@@ -455,7 +485,8 @@ def request_reports(valid: DataFrame, sheets: DataFrame):
                                      group_keys=("request_id", WB, "item_group"))
     reports = {"monthly_top": monthly_rows, "trend": trend_rows, "group_top": group_rows,
                "group_heatmap": heat_rows}
-    return reports, (monthly_ok, group)
+    # a workbook whose list fails for repeated cells gets no spreadsheet of it either
+    return reports, (monthly_ok.where((F.col("kind") == "trend") | (F.col("_rep") == 0)), group)
 
 
 def report_request_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -471,7 +502,7 @@ def report_request_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         for kind, frame in reports.items():
             path = f"{out}/reports/{kind}"
             frame = frame.drop("_n", "_null", "_rep", "kind")
-            write_partitioned(frame, path, ["request_id"])
+            write_slice(frame, path, {}, ["request_id"])
             # read with the frame's schema: a kind without valid requests writes no file
             written = (spark.read.schema(frame.schema).parquet(path)
                        .groupBy("request_id").agg(F.count(F.lit(1)).alias("_rows")))
@@ -525,7 +556,7 @@ SELECT * FROM kept WHERE workbook_id NOT IN (
 _ALL_ROWS = """rows AS (
   SELECT row_id, workbook_id, site_code, year, src_row, item_group, item_code, month,
          CASE WHEN isnan(usages) THEN NULL ELSE usages END AS usages, remark
-  FROM usage_sheets WHERE year BETWEEN 2000 AND 2100 AND month IS NOT NULL)"""
+  FROM usage_sheets WHERE month IS NOT NULL)"""
 
 ALL_YEARS_MONTHLY_TOP_SQL = sr.MONTHLY_TOP_REPORT_SQL.replace(sr.ROWS_CTE, _ALL_ROWS)
 

@@ -267,12 +267,6 @@ def record_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_records(read_table(spark, data_dir, "usage_records"))
 
 
-def article_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current article table merged from the article change log."""
-    return current_article_table(read_table(spark, data_dir, "articles"),
-                                 read_table(spark, data_dir, "article_groups"))
-
-
 def approx_top_articles(spark: SparkSession, data_dir: str, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
     """Heavy-hitter articles per site and month."""
     return heavy_hitters(read_table(spark, data_dir, "usage_records"), phi, eps)

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions.columns import nan_to_null
 from stockpulse.functions.labels import TAB_MAX, file_safe, sheet_base
-from stockpulse.operators.ranking import (drop_failed_workbooks, largest_partition,
-                                          number_rows_adaptive, top_rows, usable_rows)
+from stockpulse.operators.ranking import drop_failed_workbooks, number_rows, top_rows, usable_rows
 from stockpulse.operators.reshape import (padded_cells, repeated_cells, series_grid, series_matrix, wide_month_matrix,
                                           with_intensity)
 from stockpulse.params import check_group_n, check_month_n, check_share, check_year
@@ -59,10 +58,8 @@ def group_order(sheets: DataFrame, year: int) -> DataFrame:
 def ranked_in_month(sheets: DataFrame, year: int) -> DataFrame:
     """Every usable row numbered within its month and within its group and month."""
     rows = usable_rows(select_year(sheets, year))
-    # a (workbook, group, month) partition lies inside its (workbook, month) one
-    largest = largest_partition(rows, [WB, "month"])
-    ranked = number_rows_adaptive(rows, [WB, "month"], "rank", largest=largest)
-    ranked = number_rows_adaptive(ranked, [WB, "item_group", "month"], "group_rank", largest=largest)
+    ranked = number_rows(rows, [WB, "month"], "rank")
+    ranked = number_rows(ranked, [WB, "item_group", "month"], "group_rank")
     return ranked.select("row_id", WB, "item_group", "item_code", "month", "usages", "rank",
                          F.when(F.col("item_group").isNotNull(), F.col("group_rank")).alias("group_rank"))
 
@@ -159,12 +156,13 @@ def movement(kept: DataFrame) -> DataFrame:
             .select(WB, "month", "item_code", "rank", "prev_rank", "change"))
 
 
-def turnover(kept: DataFrame) -> DataFrame:
+def turnover(kept: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Entries and exits of the monthly top-N set against the month before,
-    for months 2-12 of every workbook in the list."""
+    for months 2-12 of all ``workbooks``, also of those without a kept row."""
     sets = (kept.groupBy(WB, "month")
             .agg(F.collect_set("item_code").alias("codes")))  # collect_set skips null codes
     per_wb = sets.groupBy(WB).agg(F.map_from_entries(F.collect_list(F.struct("month", "codes"))).alias("_sets"))
+    per_wb = workbooks.select(WB).distinct().join(per_wb, WB, "left")
     empty = F.array().cast("array<string>")
     cur = F.coalesce(F.col("_sets")[F.col("month")], empty)
     prev = F.coalesce(F.col("_sets")[F.col("month") - 1], empty)
@@ -225,7 +223,7 @@ def overlap_with_previous_year(sheets: DataFrame, top_n: int) -> DataFrame:
     shifted one year forward and the two are compared with one aggregation.
     """
     check_month_n(top_n)
-    rows = usable_rows(sheets.where((F.col("year") >= 2000) & (F.col("year") <= 2100)))
+    rows = usable_rows(sheets)
     kept = drop_failed_workbooks(top_rows(rows, [WB, "month"], top_n)).where(F.col("item_code").isNotNull())
     sets = kept.select("site_code", "year", "month", "item_code").distinct()
     tagged = sets.select("site_code", "year", "month", "item_code", F.lit(1).alias("cur"), F.lit(0).alias("prev")) \
@@ -283,8 +281,8 @@ def tab_labels(sheets: DataFrame, year: int) -> DataFrame:
     A group whose cleaned name clashes with no other keeps it.  Clashing groups
     are told apart by a suffix ``~k``, k being the group's position in the
     workbook's ascending group order; the name is shortened to leave room.
-    Suffixed names differ from each other in their final number; a group
-    literally named like a suffixed name (``abc~2``) is not told apart.
+    Where some groups' own names end with ``~`` and a number, counting starts
+    above the largest of these, so no suffixed name meets one of them.
     """
     rows = select_year(sheets, year).where(F.col("item_group").isNotNull() & F.col("month").isNotNull())
     return group_labels(rows)
@@ -293,7 +291,9 @@ def tab_labels(sheets: DataFrame, year: int) -> DataFrame:
 def group_labels(rows: DataFrame) -> DataFrame:
     """Tab names for the (workbook, group) pairs of ``rows``; see ``tab_labels``."""
     groups = rows.select(WB, "item_group").distinct().withColumn("base", sheet_base("item_group"))
-    groups = groups.withColumn("_pos", F.row_number().over(Window.partitionBy(WB).orderBy("item_group")))
+    own_number = F.max(F.coalesce(F.regexp_extract("base", r"~(\d{1,9})$", 1).try_cast("long"), F.lit(0)))
+    groups = groups.withColumn("_pos", F.row_number().over(Window.partitionBy(WB).orderBy("item_group"))
+                               + own_number.over(Window.partitionBy(WB)))
     clash = F.count(F.lit(1)).over(Window.partitionBy(WB, F.lower("base"))) > 1
     suffix = F.concat(F.lit("~"), F.col("_pos").cast("string"))
     short = F.expr(f"substring(base, 1, {TAB_MAX} - length(concat('~', cast(_pos as string))))")
@@ -346,6 +346,8 @@ def _sheets_and_year(spark: SparkSession, data_dir: str, year):
 
 def year_select(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Usage sheet rows of one year; fails on a bad year or a year without workbooks."""
+    if year is not None:
+        check_year(year)
     sheets, year = _sheets_and_year(spark, data_dir, year)
     return year_rows(sheets, year)
 
@@ -490,7 +492,7 @@ def top_n_turnover(spark: SparkSession, data_dir: str, year: int | None = None,
     """Articles entering and leaving the monthly top N, per workbook and month."""
     check_month_n(top_n)
     sheets, year = _sheets_and_year(spark, data_dir, year)
-    return turnover(monthly_top_rows(sheets, year, top_n))
+    return turnover(monthly_top_rows(sheets, year, top_n), select_year(sheets, year))
 
 
 def top_n_share(spark: SparkSession, data_dir: str, year: int | None = None,
@@ -520,11 +522,6 @@ def sheet_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_counts(usage_sheets(spark, data_dir))
 
 
-def sheet_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sheet row with the first rule it breaks (null when it can be ranked)."""
-    return quarantine_reasons(usage_sheets(spark, data_dir)).select("row_id", WB, "ok", "reason")
-
-
 def sheet_label(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Legal, case-insensitively unique tab names for each workbook's groups."""
     sheets, year = _sheets_and_year(spark, data_dir, year)
@@ -650,7 +647,8 @@ FROM best b LEFT JOIN best p ON p.workbook_id = b.workbook_id AND p.item_code =
 TOP_N_TURNOVER_SQL = f"""WITH {MONTHLY_KEPT_CTE},
 s AS (SELECT DISTINCT workbook_id, month, item_code FROM kept WHERE item_code IS NOT NULL),
 wm AS (SELECT w.workbook_id, CAST(m AS INTEGER) AS month
-       FROM (SELECT DISTINCT workbook_id FROM kept) w, range(2, 13) t(m))
+       FROM (SELECT DISTINCT workbook_id FROM usage_sheets WHERE year = (SELECT min(year) FROM usage_sheets)) w,
+            range(2, 13) t(m))
 SELECT wm.workbook_id, wm.month,
   (SELECT count(*) FROM s WHERE s.workbook_id = wm.workbook_id AND s.month = wm.month) AS kept,
   (SELECT count(*) FROM s WHERE s.workbook_id = wm.workbook_id AND s.month = wm.month
@@ -682,7 +680,7 @@ FROM r GROUP BY workbook_id, month"""
 
 YEAR_OVER_YEAR_OVERLAP_SQL = """WITH rows AS (
   SELECT *, CASE WHEN isnan(usages) THEN NULL ELSE usages END AS u FROM usage_sheets
-  WHERE month IS NOT NULL AND year BETWEEN 2000 AND 2100),
+  WHERE month IS NOT NULL),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY workbook_id, month ORDER BY u DESC NULLS LAST, src_row) AS rank
            FROM rows),
 kept_all AS (SELECT * FROM ranked WHERE rank <= 5),

@@ -27,19 +27,6 @@ MONTHLY_MANIFEST = "workbook_id long, file_name string, sheets int, data_rows lo
 GROUP_MANIFEST = "workbook_id long, file_name string, position int, item_group string, data_rows long"
 
 
-def _plain(values) -> list:
-    """Python values for a sheet: NaN and missing become blanks."""
-    out = []
-    for v in values:
-        if v is None or (isinstance(v, float) and v != v) or v is pd.NA:
-            out.append(None)
-        elif hasattr(v, "item"):
-            out.append(v.item())
-        else:
-            out.append(v)
-    return out
-
-
 def _materialize(spark: SparkSession, frame: DataFrame, out_dir: str, schema: str) -> DataFrame:
     manifest = f"{out_dir.rstrip('/')}/_manifest"
     frame.write.mode("overwrite").parquet(manifest)
@@ -63,7 +50,7 @@ def save_monthly_lists(rows: DataFrame, owner: list[str]) -> DataFrame:
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["month", "rank"], kind="stable")
-        values = [tuple(_plain(r)) for r in pdf[header].astype(object).itertuples(index=False, name=None)]
+        values = [tuple(xlsx.plain_values(r)) for r in pdf[header].astype(object).itertuples(index=False, name=None)]
         first = pdf.iloc[0]
         file_io.write_file_atomic(f"{first['_folder']}/{first['_file']}",
                                   xlsx.workbook_bytes([("Sheet1", header, values)]))
@@ -87,7 +74,7 @@ def save_group_lists(rows: DataFrame, owner: list[str]) -> DataFrame:
         sheets, report = [], []
         for position, group in enumerate(sorted(pdf["item_group"].unique()), start=1):
             part = pdf[pdf["item_group"] == group].sort_values(["month", "rank"], kind="stable")
-            values = [tuple(_plain(r)) for r in part[GROUP_HEADER].astype(object).itertuples(index=False, name=None)]
+            values = [tuple(xlsx.plain_values(r)) for r in part[GROUP_HEADER].astype(object).itertuples(index=False, name=None)]
             sheets.append((part["label"].iloc[0], GROUP_HEADER, values))
             report.append((wb, first["_file"], position, group, len(values), first["_folder"]))
         file_io.write_file_atomic(f"{first['_folder']}/{first['_file']}", xlsx.workbook_bytes(sheets))
@@ -115,16 +102,32 @@ def write_group_workbooks(spark: SparkSession, kept: DataFrame, labels: DataFram
     return _materialize(spark, written, out_dir, GROUP_MANIFEST)
 
 
-def write_partitioned(frame: DataFrame, path: str, partition_cols: list[str], order: tuple = ()) -> None:
-    """Write ``frame`` so that only the partitions it holds are replaced.
+GROUP_FOLDER = "group_folder"
+
 
-    No shuffle is added: every task writes its own rows, sorted by partition
-    and then by ``order``, so a large partition is written by many tasks in
-    parallel instead of funnelling into one.
+def write_slice(frame: DataFrame, path: str, run: dict[str, int], partition_cols: list[str] | None = None,
+                order: tuple = ()) -> None:
+    """Replace everything that an earlier run with the same ``run`` values left below ``path``.
+
+    The slice has a folder of its own, ``year=.../top_n=...``, which is
+    overwritten whole: a run without rows empties it, and other runs' slices
+    stay.  With ``partition_cols`` the rows are spread by these columns first,
+    large partitions over several tasks, so no task adds a small file to each.
     """
-    (frame.sortWithinPartitions(*partition_cols, *order)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    folder = "/".join([path, *(f"{name}={value}" for name, value in run.items())])
+    if partition_cols:
+        frame = frame.hint("rebalance", *[F.col(c) for c in partition_cols])
+    frame = frame.drop(*run)
+    if sort_cols := [*(partition_cols or []), *order]:
+        frame = frame.sortWithinPartitions(*sort_cols)
+    writer = frame.write.mode("overwrite")
+    (writer.partitionBy(*partition_cols) if partition_cols else writer).parquet(folder)
+
+
+def with_group_folder(frame: DataFrame) -> DataFrame:
+    """Adds the name of each group's folder.  The group itself stays a data
+    column, since an empty name cannot be told from a missing one in a path."""
+    return frame.withColumn(GROUP_FOLDER, F.concat(F.lit("g-"), F.col("item_group")))
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -156,14 +159,14 @@ def group_workbook_sink(spark: SparkSession, data_dir: str, year: int | None = N
     return write_group_workbooks(spark, kept, labels, year, top_n, out_dir or run_folder(spark, "group_workbooks"))
 
 
-PARTITIONED_SCHEMA = ("workbook_id bigint, month int, rank int, item_code string, usages double, "
-                      "year int, top_n int, item_group string")
+PARTITIONED_SCHEMA = ("workbook_id bigint, item_group string, month int, rank int, item_code string, "
+                      "usages double, year int, top_n int")
 
 
 def partitioned_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group top-N results for N = 5, 10 and 5 again, stored by year, N and group.
 
-    The third run rewrites exactly the partitions of the first, so reading the
+    The third run replaces exactly what the first wrote, so reading the
     location back gives every row of both reports once.
     """
     sheets = usage_sheets(spark, data_dir)
@@ -171,8 +174,7 @@ def partitioned_sink(spark: SparkSession, data_dir: str, out_dir: str | None = N
     path = out_dir or run_folder(spark, "group_top")
     for top_n in (5, 10, 5):
         report = sr.group_report_columns(sr.group_top_rows(sheets, year, top_n))
-        write_partitioned(report.withColumn("year", F.lit(year)).withColumn("top_n", F.lit(top_n)),
-                          path, ["year", "top_n", "item_group"])
+        write_slice(with_group_folder(report), path, {"year": year, "top_n": top_n}, [GROUP_FOLDER])
     back = read_partitioned(spark, path, PARTITIONED_SCHEMA)
     return back.select("year", "top_n", "workbook_id", "item_group", "month", "rank", "item_code", "usages")
 

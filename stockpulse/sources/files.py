@@ -9,12 +9,15 @@ Paths may be local or any URI pyarrow's file systems understand.
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 
 from pyarrow import fs as pafs
 
 
 def _resolve(path: str):
+    path = re.sub("^s3[an]://", "s3://", path)  # Spark's names for the same store
+    path = re.sub("^file:/(?!/)", "file:///", path)
     if "://" in path:
         return pafs.FileSystem.from_uri(path)
     return pafs.LocalFileSystem(), path

@@ -81,7 +81,7 @@ def _text_of(node) -> str:
         elif child.tag == _q("r"):
             for t in child.iter(_q("t")):
                 parts.append(t.text or "")
-    return "".join(parts)
+    return unescaped_controls("".join(parts))
 
 
 def _first_sheet_path(zf: zipfile.ZipFile) -> str:
@@ -136,7 +136,7 @@ def iter_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, object]]]:
         path = _first_sheet_path(zf)
         strings = _shared_strings(zf)
         sheet = zf.open(path)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, IndexError, OSError) as exc:
+    except Exception as exc:  # a damaged or encrypted file can fail in any layer of decoding
         raise UnreadableWorkbook(f"{type(exc).__name__}: {exc}") from exc
     next_row = 1
     try:
@@ -156,7 +156,7 @@ def iter_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, object]]]:
                 pos += 1
             elem.clear()
             yield number, cells
-    except (ET.ParseError, zipfile.BadZipFile, ValueError, IndexError, OSError, EOFError) as exc:
+    except Exception as exc:
         raise UnreadableWorkbook(f"{type(exc).__name__}: {exc}") from exc
 
 
@@ -193,7 +193,7 @@ def as_float(value) -> float | None:
 
 
 def parse_workbook(content: bytes):
-    """``(status, reason, rows)`` for one workbook.
+    """``(status, reason, data_rows, rows)`` for one workbook.
 
     status is 'ok', 'empty', 'missing_column' or 'unreadable'; rows is a list
     of (src_row, item_group, item_code, month, usages).
@@ -202,12 +202,12 @@ def parse_workbook(content: bytes):
         rows = iter_sheet_rows(content)
         header = next(rows, None)
         if header is None:
-            return "missing_column", "no header row", []
+            return "missing_column", "no header row", 0, []
         _, head = header
         names = {v if isinstance(v, str) else as_text(v): k for k, v in head.items()}
         missing = [h for h in REQUIRED_HEADERS if h not in names]
         if missing:
-            return "missing_column", "missing " + ", ".join(missing), []
+            return "missing_column", "missing " + ", ".join(missing), sum(bool(cells) for _, cells in rows), []
         gi, ci, mi, ui = (names[h] for h in REQUIRED_HEADERS)
         out = []
         for number, cells in rows:
@@ -216,8 +216,8 @@ def parse_workbook(content: bytes):
             out.append((number - 1, as_text(cells.get(gi)), as_text(cells.get(ci)), as_int(cells.get(mi)),
                         as_float(cells.get(ui))))
     except UnreadableWorkbook as exc:
-        return "unreadable", str(exc)[:200], []
-    return ("ok" if out else "empty"), None, out
+        return "unreadable", str(exc), 0, []
+    return ("ok" if out else "empty"), None, len(out), out
 
 
 def _with_time_type(schema: pa.Schema, batch: pa.RecordBatch) -> pa.Schema:
@@ -244,7 +244,7 @@ def rows_from_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         paths, times = batch.column("file_path").to_pylist(), batch.column("modified_at").to_pylist()
         contents = batch.column("content")
         for i, (path, modified) in enumerate(zip(paths, times)):
-            _, _, rows = parse_workbook(contents[i].as_py() or b"")
+            *_, rows = parse_workbook(contents[i].as_py() or b"")
             for src_row, group, code, month, usages in rows:
                 for name, value in zip(names, (path, modified, src_row, group, code, month, usages)):
                     out[name].append(value)
@@ -263,8 +263,8 @@ def status_from_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         paths, times = batch.column("file_path").to_pylist(), batch.column("modified_at").to_pylist()
         contents = batch.column("content")
         for i, (path, modified) in enumerate(zip(paths, times)):
-            status, reason, rows = parse_workbook(contents[i].as_py() or b"")
-            values = (path, modified, status, reason, None if status == "unreadable" else len(rows))
+            status, reason, data_rows, _ = parse_workbook(contents[i].as_py() or b"")
+            values = (path, modified, status, reason, None if status == "unreadable" else data_rows)
             for name, value in zip(STATUS_SCHEMA.names, values):
                 out[name].append(value)
         yield pa.RecordBatch.from_pydict(out, schema=schema)
@@ -281,6 +281,31 @@ def _col_letters(i: int) -> str:
     return s
 
 
+# Characters that XML cannot hold or would change are written as _xHHHH_, as
+# spreadsheet programs do; so is the underscore of a text that looks like one.
+_CONTROL = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
+
+
+def escaped_controls(text: str) -> str:
+    return _CONTROL.sub(lambda m: f"_x{ord(m[0]):04X}_", text)
+
+
+def unescaped_controls(text: str) -> str:
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), text)
+
+
+def plain_values(values) -> list:
+    """Python values for a sheet: NaN and missing become blanks."""
+    out = []
+    for v in values:
+        if v is None or type(v).__name__ == "NAType" or v != v:
+            out.append(None)
+        else:
+            out.append(v.item() if hasattr(v, "item") else v)
+    return out
+
+
 def _cell_xml(ref: str, value) -> str:
     if value is None:
         return ""
@@ -290,7 +315,7 @@ def _cell_xml(ref: str, value) -> str:
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
     if isinstance(value, (int, float)):
         return f'<c r="{ref}"><v>{repr(float(value)) if isinstance(value, float) else value}</v></c>'
-    text = escape(str(value))
+    text = escape(escaped_controls(str(value)))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 

@@ -11,13 +11,9 @@ Pipeline per micro-batch:
 4. ``foreachBatch`` writes those cells under the batch's own epoch folder;
    readers take, per cell, the count of the latest epoch.
 
-By default no watermark is set: a record, however late, still updates the
-month it belongs to, and a repeated delivery is recognised however long
-after the first it arrives, so the de-duplication state keeps every record
-id.  When repeats are known to arrive within a bounded time of each other,
-pass that bound as ``dedup_horizon`` (e.g. ``"7 days"``): de-duplication
-then runs within a watermark on ``ingested_at`` and Spark drops record ids
-older than the horizon from its state, while late records still count.
+No watermark is set: a record, however late, still updates the month it
+belongs to, and a repeated delivery is recognised however long after the
+first it arrives, so the de-duplication state keeps every record id.
 On a cluster, use the RocksDB state store provider so that state lives on
 local disk and in the checkpoint rather than on the JVM heap.
 
@@ -106,21 +102,15 @@ def compact_counts(spark: SparkSession, out_dir: str) -> int | None:
     return int(upto)
 
 
-def unique_records(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """Streamed records with repeated deliveries of a ``record_id`` removed.
-
-    Without a horizon every id ever seen stays in state; with one, ids are
-    kept only until the ``ingested_at`` watermark passes them by the horizon.
-    """
-    if dedup_horizon is None:
-        return stream.dropDuplicates(["record_id"])
-    return stream.withWatermark("ingested_at", dedup_horizon).dropDuplicatesWithinWatermark(["record_id"])
+def unique_records(stream: DataFrame) -> DataFrame:
+    """Streamed records with repeated deliveries of a ``record_id`` removed, whenever they come."""
+    return stream.dropDuplicates(["record_id"])
 
 
-def cell_counts(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def cell_counts(stream: DataFrame) -> DataFrame:
     """Streaming counts of distinct record ids per cell (update mode)."""
     usable = usable_records(stream).select("record_id", "ingested_at", *CELL)
-    return (unique_records(usable, dedup_horizon).groupBy(*CELL)
+    return (unique_records(usable).groupBy(*CELL)
             .agg(F.count(F.lit(1)).alias("usages")))
 
 
@@ -140,17 +130,21 @@ def refresh_top(counts_path: str, top_path: str, touched: DataFrame, top_n: int,
 
 
 def start_usage_counts(stream: DataFrame, out_dir: str, checkpoint: str, top_n: int | None = None,
-                       available_now: bool = True, dedup_horizon: str | None = None):
+                       available_now: bool = True):
     """Start the counting query; with ``top_n`` also maintain the top-N lists."""
     counts_path, top_path = f"{out_dir}/monthly_counts", f"{out_dir}/top_n"
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.select("site_code", "item_code", "usages", "year", "month")
-        write_epoch(batch, counts_path, epoch_id)
-        if top_n is not None:
-            refresh_top(counts_path, top_path, batch, top_n, epoch_id)
+        # kept for both uses, so that the stateful counting runs once
+        batch = batch.select("site_code", "item_code", "usages", "year", "month").persist()
+        try:
+            write_epoch(batch, counts_path, epoch_id)
+            if top_n is not None:
+                refresh_top(counts_path, top_path, batch, top_n, epoch_id)
+        finally:
+            batch.unpersist()
 
-    writer = (cell_counts(stream, dedup_horizon).writeStream.outputMode("update").foreachBatch(upsert)
+    writer = (cell_counts(stream).writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -183,7 +177,7 @@ LATE_SCHEMA = ("site_code string, item_code string, on_time bigint, quarantined
 
 
 def start_late_quarantine(stream: DataFrame, out_dir: str, checkpoint: str, days: int = 7,
-                          available_now: bool = True, dedup_horizon: str | None = None):
+                          available_now: bool = True):
     """Count streamed records per cell, setting aside those more than ``days``
     after their month closed.
 
@@ -195,7 +189,7 @@ def start_late_quarantine(stream: DataFrame, out_dir: str, checkpoint: str, days
     """
     counts_path, quarantine_path = f"{out_dir}/counts", f"{out_dir}/quarantine"
     usable = usable_records(stream).withColumn("_late", late_flag(days))
-    unique = unique_records(usable, dedup_horizon)
+    unique = unique_records(usable)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()

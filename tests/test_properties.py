@@ -41,10 +41,10 @@ def test_ranks_run_one_to_min_n_rows(spark, rows, n):
 
 
 @SETTINGS
-@given(rows=ROWS, bucket=st.integers(min_value=1, max_value=5))
-def test_bucketed_numbering_equals_window(spark, rows, bucket):
+@given(rows=ROWS, parts=st.integers(min_value=1, max_value=5))
+def test_distributed_numbering_equals_window(spark, rows, parts):
     df = usable_rows(_sheet(spark, rows))
-    got = number_rows(df, ["workbook_id", "month"], "pos", bucket_size=bucket)
+    got = number_rows(df, ["workbook_id", "month"], "pos", partitions=parts)
     w = Window.partitionBy("workbook_id", "month").orderBy(F.col("usages").desc_nulls_last(), "src_row")
     want = df.withColumn("pos", F.row_number().over(w))
     assert sorted(got.select("row_id", "pos").collect()) == sorted(want.select("row_id", "pos").collect())
@@ -89,18 +89,6 @@ def test_every_heatmap_article_has_twelve_months(spark, sf_dir):
     assert per_article.where(F.col("months") != 12).count() == 0
 
 
-def test_rank_in_month_same_under_both_strategies(spark, sf_dir, monkeypatch):
-    from stockpulse.operators import ranking
-    def joins(df):
-        return df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
-
-    plain = sr.rank_in_month(spark, sf_dir)
-    monkeypatch.setattr(ranking, "WINDOW_ROWS_MAX", 10)  # force the histogram method
-    bucketed = sr.rank_in_month(spark, sf_dir)
-    assert joins(plain) == 0 and joins(bucketed) > 0
-    assert sorted(bucketed.collect()) == sorted(plain.collect())
-
-
 @SETTINGS
 @given(hot=st.integers(min_value=0, max_value=300), others=st.lists(
     st.tuples(st.sampled_from(["S2", "S3"]), st.sampled_from([2023, 2024]), st.text("ab0", max_size=3)),

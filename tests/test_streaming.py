@@ -3,7 +3,6 @@
 import datetime as dt
 import tempfile
 
-import pytest
 from pyspark.sql import types as T
 
 from stockpulse.streaming import usage_stream
@@ -32,21 +31,20 @@ def frame(spark, rows):
     return spark.createDataFrame([(r, u, i, c, "S1", "u", "scan", None) for r, u, i, c in rows], RECORD_SCHEMA)
 
 
-def run_counts(spark, drops, out, ckpt, horizon):
+def run_counts(spark, drops, out, ckpt):
     stream = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(drops)
-    query = usage_stream.start_usage_counts(stream, out, ckpt, top_n=1, dedup_horizon=horizon)
+    query = usage_stream.start_usage_counts(stream, out, ckpt, top_n=1)
     query.awaitTermination()
     assert query.exception() is None
 
 
-@pytest.mark.parametrize("horizon", [None, "30 days"])
-def test_counts_survive_restart_without_double_counting(spark, horizon):
+def test_counts_survive_restart_without_double_counting(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     drops, out, ckpt = f"{root}/drops", f"{root}/out", f"{root}/ckpt"
     frame(spark, FIRST).coalesce(1).write.mode("append").parquet(drops)
-    run_counts(spark, drops, out, ckpt, horizon)
+    run_counts(spark, drops, out, ckpt)
     frame(spark, SECOND).coalesce(1).write.mode("append").parquet(drops)
-    run_counts(spark, drops, out, ckpt, horizon)  # a new query resumes from the checkpoint
+    run_counts(spark, drops, out, ckpt)  # a new query resumes from the checkpoint
     counts = usage_stream.latest_counts(spark, f"{out}/monthly_counts")
     got = sorted((r.item_code, r.month, r.usages) for r in counts.collect())
     assert got == [("A", 1, 3), ("B", 1, 1), ("B", 2, 1)]

@@ -52,7 +52,7 @@ def literal_workbook():
 
 
 def test_literal_workbook():
-    status, _, rows = xlsx.parse_workbook(literal_workbook())
+    status, *_, rows = xlsx.parse_workbook(literal_workbook())
     assert status == "ok"
     # columns found by name in another order; row 3 is absent, so src_row jumps
     assert rows == [(1, "Dübel", "MT-1", 3, 7.0), (3, "Dübel", "4711", 13, None)]
@@ -61,7 +61,7 @@ def test_literal_workbook():
 def test_round_trip_of_writer():
     rows = [("Werkzeuge", "A.1", 1, 2.5), ("007", "0815", 2, None), (None, "a", None, -1.0)]
     content = xlsx.workbook_bytes([("Tabelle1", HEADER, rows), ("Extra", ["x"], [(1,)])])
-    status, _, parsed = xlsx.parse_workbook(content)
+    status, *_, parsed = xlsx.parse_workbook(content)
     assert status == "ok"
     assert parsed == [(1, "Werkzeuge", "A.1", 1, 2.5), (2, "007", "0815", 2, None), (3, None, "a", None, -1.0)]
     assert xlsx.sheet_names(content) == ["Tabelle1", "Extra"]
