@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm.common import text_of
+from stockpulse.llm.common import saved, text_of
 from stockpulse.sources.tables import read_table
 
 NGRAMS = (3, 4, 5)
@@ -104,9 +104,12 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, min_docs:
     if not toxic.any() or toxic.all():
         share = np.clip(toxic.mean() if len(labels) else 0.0, 1e-6, 1 - 1e-6)
         return ToxicityModel(weights, float(np.log(share / (1 - share))))
-    used = np.flatnonzero(np.bincount(np.concatenate([ids for ids, _ in bags]), minlength=len(weights)) >= min_docs)
-    known = np.isin(np.arange(len(weights)), used)
-    bags = [(np.searchsorted(used, ids[known[ids]]), shares[known[ids]]) for ids, shares in bags]
+    documents = np.zeros(len(weights), np.int32)
+    for ids, _ in bags:  # an n-gram occurs once in a bag
+        documents[ids] += 1
+    known = documents >= min_docs
+    used, place = np.flatnonzero(known), np.cumsum(known, dtype=np.int32) - 1
+    bags = [(place[ids[known[ids]]], shares[known[ids]]) for ids, shares in bags]
     rng = np.random.default_rng(seed)
     params = [rng.uniform(-0.5, 0.5, (len(used), dims)).astype(np.float32),
               rng.uniform(-0.5, 0.5, (dims, 2)).astype(np.float32), np.zeros(2, np.float32)]
@@ -157,16 +160,18 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         for batch in batches:
             found = [ngram_shares(text) for text in batch["text"]]
             yield pd.DataFrame({"key": batch["key"], "label": batch["label"],
-                                "ids": [ids.astype(np.int32) for ids, _ in found],
-                                "shares": [shares.astype(np.float32) for _, shares in found]})
+                                "ids": [ids.astype("<i4").tobytes() for ids, _ in found],
+                                "shares": [shares.astype("<f4").tobytes() for _, shares in found]})
 
     texts = docs.select(docs[id_col].alias("key"), text_of(docs[text_col]).alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
     # The chosen ids are few by construction, so sending them to every executor saves moving any text.
-    rows = texts.join(F.broadcast(chosen), "key").mapInPandas(
-        bags, f"key {kind}, label int, ids array<int>, shares array<float>").toPandas().sort_values("key")
-    return fit([(np.asarray(i, np.int64), np.asarray(s)) for i, s in zip(rows["ids"], rows["shares"], strict=True)],
-               rows["label"].to_numpy(int))
+    found = saved(texts.join(F.broadcast(chosen), "key").mapInPandas(
+        bags, f"key {kind}, label int, ids binary, shares binary"), "labelled-ngrams")
+    # One partition at a time, as packed numbers, so that the driver holds little besides the bags themselves.
+    rows = sorted(((r["key"], r["label"], r["ids"], r["shares"]) for r in found.toLocalIterator()), key=lambda r: r[:2])
+    return fit([(np.frombuffer(ids, "<i4"), np.frombuffer(shares, "<f4")) for _, _, ids, shares in rows],
+               np.array([label for _, label, _, _ in rows], int))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", out_col: str = "score") -> DataFrame:
