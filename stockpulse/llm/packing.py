@@ -9,10 +9,12 @@ sequences are open, the fullest is closed.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from array import array
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark import TaskContext
@@ -27,11 +29,19 @@ END_ID = 2
 #: The vocabulary's pattern for splitting a text before merging bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+SPECIAL_TOKENS_FILE = "byte_bpe_50k.json"  # the same vocabulary, with its special tokens
 CACHED_CHUNKS = 300_000
 #: A single blank between two visible characters always starts a new token.
 CHUNK_START = re.compile(r"(?<=\S)(?= \S)")
 
 
+class Vocabulary(NamedTuple):
+    """``ranks`` are the ids of byte strings, ``special`` those of tokens that a text may spell out whole."""
+
+    ranks: dict[bytes, int]
+    special: dict[str, int]
+
+
 class TokenCache(dict):
     """Token ids of text chunks, packed as little-endian 32-bit numbers.
 
@@ -39,14 +49,15 @@ class TokenCache(dict):
     only new ones are encoded.  The cache starts afresh when it is full.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, vocab: Vocabulary):
         import tiktoken
 
         super().__init__()
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=vocab.ranks,
+                                          special_tokens=vocab.special)
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = array("I", self.encoding.encode_ordinary(chunk)).tobytes()
+        ids = array("I", self.encoding.encode(chunk, allowed_special="all")).tobytes()
         if len(self) >= CACHED_CHUNKS:
             self.clear()
         if len(chunk) < 100:
@@ -63,6 +74,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def read_special_tokens(path: str) -> dict[str, int]:
+    """Special tokens from a tokenizer's JSON file."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 class OpenSequences:
     """Sequences that still have room, found by free space."""
 
@@ -103,7 +120,7 @@ def piece_lengths(n_tokens: int, size: int) -> list[int]:
     return [first] * (first > 0) + [size] * (n_tokens // size)
 
 
-def pack_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text",
+def pack_documents(docs: DataFrame, vocab: Vocabulary, id_col: str = "doc_id", text_col: str = "text",
                    size: int = SEQUENCE_TOKENS, open_sequences: int = OPEN_SEQUENCES,
                    end_id: int = END_ID) -> DataFrame:
     """One row per piece of a document: ``doc_id, piece, start, length, ids, sequence_id, offset``.
@@ -112,8 +129,8 @@ def pack_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_
     numbers; those of a document end with ``end_id``.  Only a document longer
     than ``size`` tokens is cut.  The pieces of a sequence fill it from offset
     0 without a gap.  Null and empty texts are packed as the end token alone,
-    and repeated rows are packed again.  Text that spells a special token is
-    ordinary text.
+    and repeated rows are packed again.  Where a text spells out a special
+    token, it gets that token's id.
 
     Nothing is shuffled: each task packs what it reads and leaves at most
     ``open_sequences`` sequences unfilled.  Sequence ids hold the number of the
@@ -122,7 +139,7 @@ def pack_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_
     end = array("I", [end_id]).tobytes()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache, bins = TokenCache(ranks), OpenSequences(size, open_sequences)
+        cache, bins = TokenCache(vocab),OpenSequences(size, open_sequences)
         first_id = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows = []
@@ -141,9 +158,11 @@ def pack_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_
                                     "sequence_id long, offset long")
 
 
-def vocabulary(folder: str | None = None) -> dict[bytes, int]:
+def vocabulary(folder: str | None = None) -> Vocabulary:
     """The byte-pair vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return Vocabulary(read_ranks(os.path.join(folder, VOCABULARY_FILE)),
+                      read_special_tokens(os.path.join(folder, SPECIAL_TOKENS_FILE)))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,7 +204,8 @@ def test_packing_restores_every_document_without_gaps(spark, odd):
     tokenizers = pytest.importorskip("tokenizers")
     import os
     reader = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    docs = odd.unionByName(documents(spark, ["two  blanks\n\n and 'll \u00a0 x", prose(2, 900)], 20))
+    docs = odd.unionByName(documents(spark, ["two  blanks\n\n and 'll \u00a0 x", prose(2, 900),
+                                               "a <|endoftext|>  b<|endoftext|> c <|endoftext"], 20))
     pieces = packing.pack_documents(docs, packing.vocabulary(), size=64, open_sequences=4).toPandas()
     for i, text in {r["doc_id"]: r["text"] for r in docs.where("doc_id <> 3").collect()}.items():
         own = pieces[pieces["doc_id"] == i].sort_values("piece")
@@ -228,7 +229,7 @@ def test_language_model_counts_and_normalisation(spark):
     network = language_model.Network.start(np.arange(language_model.OUTPUTS))
     network.output += 0.3
     every = np.arange(language_model.OUTPUTS)
-    assert np.exp(network.log_probabilities(np.full((len(every), 4), 7), every)).sum() == pytest.approx(1, abs=1e-4)
+    assert np.exp(network.log_probabilities(np.full((4, len(every)), 7), every)).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_fingerprints_tell_equal_edited_and_other_texts(spark):
