@@ -98,15 +98,16 @@ class Network:
                          for v, p in zip(np.split(values, ends), self.parts(), strict=True)])
 
     def predicted(self, before: np.ndarray) -> np.ndarray:
-        """The vector that each row of ``before``, the outputs of the preceding tokens, predicts."""
-        return sum(self.context[before[:, k]] * self.position[k] for k in range(CONTEXT)) / CONTEXT
+        """The vector that each column of ``before``, the outputs of the preceding tokens, predicts."""
+        weighted = self.context * self.position[:, None] / CONTEXT
+        return sum(vectors.take(outputs, axis=0) for vectors, outputs in zip(weighted, before, strict=True))
 
     def log_probabilities(self, before: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log-probability of each target, normalised over all outputs."""
         found, ones = np.empty(len(targets)), np.ones(OUTPUTS, np.float32)
         for at in range(0, len(targets), TOKENS_AT_ONCE):
             part = slice(at, at + TOKENS_AT_ONCE)
-            scores = self.predicted(before[part]) @ self.output.T + self.bias
+            scores = self.predicted(before[:, part]) @ self.output.T + self.bias
             chosen = scores[np.arange(len(scores)), targets[part]]
             scores -= (top := scores.max())  # training keeps the scores of all rows near log-probabilities
             found[part] = chosen - top - np.log(np.exp(scores, out=scores) @ ones)
@@ -132,20 +133,21 @@ class Trainer:
         real = (1 / (1 + np.exp(-real)) - 1) / n
         fake = 1 / (1 + np.exp(-fake)) / n
         slope = real[:, None] * net.output[targets] + fake @ net.output[drawn]
-        output, bias = _summed(targets, real[:, None] * hidden), np.bincount(targets, real, OUTPUTS)
+        output, bias = _summed([targets], real[:, None] * hidden)[0], np.bincount(targets, real, OUTPUTS)
         np.add.at(output, drawn, fake.T @ hidden)
         np.add.at(bias, drawn, fake.sum(0))
-        slope /= CONTEXT
-        context = _summed(before.T.ravel(), (slope * net.position[:, None]).reshape(-1, DIMS))
-        position = np.stack([(slope * net.context[before[:, k]]).sum(0) for k in range(CONTEXT)])
+        slopes = _summed(before, slope / CONTEXT)
+        context = (slopes * net.position[:, None]).sum(0)
+        position = (slopes * net.context).sum(1)
         for param, square, change in zip(net.parts(), self.squares, (context, output, position, bias), strict=True):
             square += change * change
             param -= self.rate * change / np.sqrt(square)
 
 
-def _summed(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The values' sums by row number."""
-    return np.stack([np.bincount(rows, column, OUTPUTS) for column in np.ascontiguousarray(values.T, np.float64)], 1)
+def _summed(outputs: np.ndarray | list[np.ndarray], values: np.ndarray) -> np.ndarray:
+    """For each list of outputs, one per row of ``values``: the sum of the rows of every output."""
+    columns = np.ascontiguousarray(values.T, np.float64)
+    return np.stack([np.stack([np.bincount(own, column, OUTPUTS) for column in columns], 1) for own in outputs])
 
 
 def with_context(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +161,7 @@ def with_context(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     own = np.ones(len(line), bool)
     own[(starts[:, None] + np.arange(CONTEXT)).ravel()] = False
     at = np.flatnonzero(own)
-    return np.stack([line[at - k] for k in range(1, CONTEXT + 1)], 1), line[at]
+    return np.stack([line[at - k] for k in range(1, CONTEXT + 1)]), line[at]
 
 
 @dataclass
@@ -237,7 +239,7 @@ def train_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
                 n_batches = -(-len(targets) // BATCH)
                 for batch_number in range(n_batches):  # each batch takes its tokens from all of the documents
                     chosen = slice(batch_number, None, n_batches)
-                    trainer.step(before[chosen], targets[chosen])
+                    trainer.step(before[:, chosen].copy(), targets[chosen].copy())
                 seen += len(targets)
         if seen:
             yield pd.DataFrame({"weight": [float(seen)], "values": [trainer.net.flat()]})
