@@ -9,16 +9,17 @@ lists by binary search (DivideSkip).
 Around it, Spark brings together the documents that can be similar at all:
 
 1. Documents with equal sets are one from here on.
-2. Similar sets share one of their rarest-ranked shingles, here those with the
-   smallest hashes.  Documents that share one are compared by a parity sketch,
-   whose difference never exceeds that of the sets, so no partner is lost.
+2. Similar sets share one of their rarest shingles, so a passage that many
+   documents quote brings few of them together.  Documents that share one are
+   compared by a parity sketch, whose difference never exceeds that of the
+   sets, so no partner is lost.
 3. Families of such documents are searched in blocks of bounded size.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import groupby
 from math import log, log2
@@ -35,12 +36,14 @@ from stockpulse.llm.components import connected_components
 from stockpulse.sources.tables import read_table
 
 BLOCK_DOCS = 512
+RESIDUES = 1 << 20  # counters of shingles, by the last bits of their hashes
+SLICE = 1 << 12  # counters that are added up together
 LIST_COST = 0.0085  # of a binary search in a long list, against a step of the merge
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_set(text: str, words: int) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct shingles of ``words`` words, A-Z in lower case.
+def shingles_of(text: str, words: int) -> np.ndarray:
+    """64-bit hashes of the shingles of ``words`` words, in the order of the text, A-Z in lower case.
 
     A text with fewer words is one shingle; one without words has none.
     """
@@ -53,7 +56,48 @@ def shingle_set(text: str, words: int) -> np.ndarray:
     for i in range(width):
         code = (code ^ (code >> np.uint64(29))) * MULTIPLIER + hashes[i:len(found) - width + 1 + i]
     code = (code ^ (code >> np.uint64(32))) * MULTIPLIER
-    return np.unique(code ^ (code >> np.uint64(29)))
+    return code ^ (code >> np.uint64(29))
+
+
+def shingle_set(text: str, words: int) -> np.ndarray:
+    """The distinct shingles of a text, ascending."""
+    return np.unique(shingles_of(text, words))
+
+
+def frequency_classes(texts: DataFrame, words: int) -> np.ndarray:
+    """How common the shingles of each hash residue are in all ``texts``: eight times the binary logarithm.
+
+    The table has a fixed size, so every task can hold it, and it only guides
+    the search: which shingles share a residue never changes a result.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(RESIDUES, np.int64)
+        for batch in batches:
+            found = np.concatenate([shingles_of(text, words) for text in batch["text"]])
+            counts += np.bincount((found & np.uint64(RESIDUES - 1)).astype(np.int64), minlength=RESIDUES)
+        yield from packed(enumerate(counts.reshape(-1, SLICE)))
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch["slice"], batch["counts"], strict=True):
+                totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.int64)
+        yield from packed(totals.items())
+
+    def packed(slices: Iterable[tuple[int, np.ndarray]]) -> Iterator[pd.DataFrame]:
+        rows = [(part, counts.tobytes()) for part, counts in slices if counts.any()]
+        yield pd.DataFrame(rows, columns=["slice", "counts"])
+
+    schema, totals = "slice int, counts binary", np.zeros((RESIDUES // SLICE, SLICE))
+    counted = texts.select("text").mapInPandas(count, schema)
+    for part, counts in counted.repartition("slice").mapInPandas(add, schema).collect():
+        totals[part] = np.frombuffer(counts, np.int64)
+    return (8 * np.log2(totals.ravel() + 1)).astype(np.uint8)
+
+
+def rarest(shingles: np.ndarray, classes: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` rarest of ascending shingles; among equally common ones, the smallest."""
+    return shingles[np.argsort(classes[shingles & np.uint64(RESIDUES - 1)], kind="stable")[:n]]
 
 
 def required(size: int, other: int, percent: int) -> int:
@@ -77,23 +121,33 @@ def possible_links(documents: list[tuple[int, bytes]], blocks: list[int], own_ba
     groups, across = Groups(len(documents)), len(set(blocks)) > 1
     bits = [8 * len(sketch) for _, sketch in documents]
     sketches = [int.from_bytes(sketch, "little") for _, sketch in documents]
-    by_size = sorted(range(len(documents)), key=lambda i: documents[i][0])
-    for place, i in enumerate(by_size):
-        size, own, width = documents[i][0], sketches[i], bits[i]
-        if not own_band[i]:
-            continue
-        for j in reversed(by_size[:place]):
-            other = documents[j][0]
-            if 100 * other < percent * size:
-                break
-            if across and blocks[i] == blocks[j] or groups.parent[i] == groups.parent[j]:
-                continue
-            while width > bits[j]:  # the sketch of half the width
-                width //= 2
-                own = (own >> width) ^ (own & ((1 << width) - 1))
-            both = size + other
-            if (own ^ sketches[j]).bit_count() <= both + 2 * (-percent * both // (100 + percent)):
-                groups.merge(i, j)
+
+    def alike(i: int, j: int) -> bool:
+        """Whether the sketches of a document and a smaller one leave room."""
+        if across and blocks[i] == blocks[j] or 100 * documents[j][0] < percent * documents[i][0]:
+            return False
+        own, width = sketches[i], bits[i]
+        while width > bits[j]:  # the sketch of half the width
+            width //= 2
+            own = (own >> width) ^ (own & ((1 << width) - 1))
+        both = documents[i][0] + documents[j][0]
+        return (own ^ sketches[j]).bit_count() <= both + 2 * (-percent * both // (100 + percent))
+
+    # By rising size, each document joins the groups in which it finds a partner, and looks no further there.
+    open_groups: list[list[int]] = []
+    for i in sorted(range(len(documents)), key=lambda i: documents[i][0]):
+        apart, joined = [], []
+        for members in open_groups:
+            if 100 * documents[members[-1]][0] < percent * documents[i][0]:
+                continue  # too small for this document and all that follow
+            partner = next((j for j in reversed(members) if alike(i, j)), None) if own_band[i] else None
+            if partner is None:
+                apart.append(members)
+            else:
+                groups.merge(i, partner)
+                joined = sorted(joined + members, key=lambda j: documents[j][0]) if joined else members
+        joined.append(i)
+        open_groups = [*apart, joined]
     return groups
 
 
@@ -230,7 +284,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 found = shingle_set(text, words)
                 n = len(found)
                 rows.append((key, n, xxhash.xxh3_128_digest(found.tobytes()) if n else None,
-                             found[:n + 1 - -(-percent * n // 100)].astype(np.int64) if n else None,
+                             rarest(found, classes, n + 1 - -(-percent * n // 100)).astype(np.int64) if n else None,
                              parity_sketch(found) if n else None))
             yield pd.DataFrame(rows, columns=["id", "n", "set_key", "prefix", "sketch"])
 
@@ -253,6 +307,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pd.DataFrame(found.links([row[4] for row in group]), columns=["a", "b"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
+    classes = frequency_classes(texts, words)
     every = saved(texts.mapInPandas(
         summarise, "id long, n long, set_key binary, prefix array<long>, sketch binary"), "shingle-summaries")
     # Equal sets are combined before the shuffle, so a third of all rows may be copies of one text.
