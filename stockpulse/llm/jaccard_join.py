@@ -252,6 +252,17 @@ def _in_groups(batches: Iterator[pd.DataFrame], keys: int) -> Iterator[list[tupl
         yield list(group)
 
 
+def _link_frames(groups: Iterator[list[tuple]], rows: int = 10_000) -> Iterator[pd.DataFrame]:
+    """The links of all groups, in frames of about ``rows`` links."""
+    links: list[tuple] = []
+    for found in groups:
+        links += found
+        if len(links) >= rows:
+            yield pd.DataFrame(links, columns=["a", "b"])
+            links = []
+    yield pd.DataFrame(links, columns=["a", "b"])
+
+
 def _block_pairs(frame: DataFrame, size_col: str) -> DataFrame:
     """Deal each group into blocks of about ``BLOCK_DOCS`` rows and repeat every row for each pair of blocks.
 
@@ -289,10 +300,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pd.DataFrame(rows, columns=["id", "n", "set_key", "prefix", "sketch"])
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in _in_groups(batches, 4):
+        def links(group: list[tuple]) -> list[tuple]:
             found = possible_links([row[7:] for row in group], [row[5] for row in group],
                                    [row[4] == 0 for row in group], percent)
-            yield pd.DataFrame(found.links([row[6] for row in group]), columns=["a", "b"])
+            return found.links([row[6] for row in group])
+
+        return _link_frames(map(links, _in_groups(batches, 4)))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -301,10 +314,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield batch.assign(shingles=found)[same]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in _in_groups(batches, 3):
+        def links(group: list[tuple]) -> list[tuple]:
             found = similar_documents([np.frombuffer(row[5], np.uint64) for row in group],
                                       [row[3] for row in group], percent)
-            yield pd.DataFrame(found.links([row[4] for row in group]), columns=["a", "b"])
+            return found.links([row[4] for row in group])
+
+        return _link_frames(map(links, _in_groups(batches, 3)))
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
     classes = frequency_classes(texts, words)
