@@ -105,11 +105,18 @@ class Network:
     def log_probabilities(self, before: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log-probability of each target, normalised over all outputs."""
         found, ones = np.empty(len(targets)), np.ones(OUTPUTS, np.float32)
+        weights = np.vstack([self.output.T, self.bias])
+        hidden = np.ones((TOKENS_AT_ONCE, DIMS + 1), np.float32)  # the last column adds the bias
+        space = np.empty((TOKENS_AT_ONCE, OUTPUTS), np.float32)
         for at in range(0, len(targets), TOKENS_AT_ONCE):
             part = slice(at, at + TOKENS_AT_ONCE)
-            scores = self.predicted(before[:, part]) @ self.output.T + self.bias
+            n = len(targets[part])
+            hidden[:n, :DIMS] = self.predicted(before[:, part])
+            scores = np.matmul(hidden[:n], weights, out=space[:n])
             chosen = scores[np.arange(len(scores)), targets[part]]
-            scores -= (top := scores.max())  # training keeps the scores of all rows near log-probabilities
+            # Training keeps the scores of all rows near log-probabilities; only far larger ones must be lowered.
+            if top := max(scores.max() - 80, 0):
+                scores -= top
             found[part] = chosen - top - np.log(np.exp(scores, out=scores) @ ones)
         return found
 
@@ -127,15 +134,15 @@ class Trainer:
         """One step on a batch; its ``NOISE`` noise words are shared by all its tokens."""
         net, n = self.net, len(targets)
         drawn = self.rng.choice(OUTPUTS, NOISE, p=self.noise)
-        hidden = net.predicted(before)
-        real = (hidden * net.output[targets]).sum(1) + net.bias[targets] - self.log_noise[targets]
-        fake = hidden @ net.output[drawn].T + net.bias[drawn] - self.log_noise[drawn]
+        hidden, own, others = net.predicted(before), net.output.take(targets, axis=0), net.output[drawn]
+        real = np.einsum("ij,ij->i", hidden, own) + net.bias[targets] - self.log_noise[targets]
+        fake = hidden @ others.T + (net.bias[drawn] - self.log_noise[drawn])
         real = (1 / (1 + np.exp(-real)) - 1) / n
-        fake = 1 / (1 + np.exp(-fake)) / n
-        slope = real[:, None] * net.output[targets] + fake @ net.output[drawn]
+        fake = np.float32(1 / n) / (1 + np.exp(-fake))
+        slope = real[:, None] * own + fake @ others
         output, bias = _summed([targets], real[:, None] * hidden)[0], np.bincount(targets, real, OUTPUTS)
-        np.add.at(output, drawn, fake.T @ hidden)
-        np.add.at(bias, drawn, fake.sum(0))
+        np.add.at(output, drawn, (fake.T @ hidden).astype(np.float64))
+        np.add.at(bias, drawn, (np.ones(n, np.float32) @ fake).astype(np.float64))
         slopes = _summed(before, slope / CONTEXT)
         context = (slopes * net.position[:, None]).sum(0)
         position = (slopes * net.context).sum(1)
