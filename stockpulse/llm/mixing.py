@@ -5,84 +5,69 @@ i-th block may start at slot floor((i-1)/w) and must be placed before slot
 ceil(i/w).  Filling each slot with the released block of earliest deadline
 keeps every source within one block of its target at all times.
 
-With weights in whole slots per cycle, the schedule repeats.  One cycle is
-therefore worked out, and the blocks of all sources find their slot by a join.
+When a source runs out, the others share its part by their weights.  Releases
+and deadlines follow from the exact weights and the lengths of all sources, so
+no rounding adds up, however long the mix is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from array import array
+from bisect import bisect_right
+from fractions import Fraction
+from heapq import heapify, heappop, heappush
+from math import lcm
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.sources.tables import read_table
 
-CYCLE_SLOTS = 1000
 BLOCK_CHARS = 1_000_000
+SLOTS_PER_ROW = 1000
 
 
-def slot_shares(weights: dict[str, float], cycle: int = CYCLE_SLOTS) -> dict[str, int]:
-    """Whole slots per cycle in proportion to the weights, one at least, summing up to ``cycle``."""
-    if len(weights) > cycle:
-        raise ValueError(f"{len(weights)} sources need a cycle of as many slots at least, not {cycle}")
-    if any(not w > 0 for w in weights.values()):
-        raise ValueError("weights must be positive")
-    total = sum(weights.values())
-    free = cycle - len(weights)
-    exact = {s: free * w / total for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    largest_rest = sorted(weights, key=lambda s: (int(exact[s]) - exact[s], s))
-    for s in largest_rest[:cycle - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def phases(blocks: dict[str, int], weights: dict[str, float], cycle: int = CYCLE_SLOTS) -> list[tuple]:
-    """Stretches of the mix with a fixed set of sources: ``(phase, first_slot, slots, sources)``.
-
-    A phase runs in whole cycles until a source has no blocks left; the others
-    go on with their weights.  ``sources`` has ``(source, share, first_block,
-    last_block)``, blocks counted from 0 and the last one exclusive.
-    """
-    left, done, at, found = dict(blocks), dict.fromkeys(blocks, 0), 0, []
-    while left:
-        shares = slot_shares({s: weights[s] for s in left}, cycle)
-        cycles = min(-(-n // shares[s]) for s, n in left.items())
-        taken = {s: min(n, cycles * shares[s]) for s, n in left.items()}
-        found.append((len(found), at, cycle, [(s, shares[s], done[s], done[s] + n) for s, n in sorted(taken.items())]))
-        at += cycles * cycle
-        for s, n in taken.items():
-            done[s] += n
-            left[s] -= n
-        left = {s: n for s, n in left.items() if n}
-    return found
-
-
-def cycle_slots(shares: Column, slots: Column) -> Column:
-    """The sources' numbers in the order of one cycle, by earliest deadline first.
-
-    ``shares`` holds each source's slots per cycle.  Of the sources whose next
-    block is released, the one with the earliest deadline takes the slot, then
-    the one listed first.
-    """
-    def place(state: Column, slot: Column) -> Column:
-        def window(share: Column, i: Column) -> Column:
-            block = F.get(state["placed"], i)
-            release = F.floor(block * slots / share)
-            deadline = F.ceil((block + 1) * slots / share)
-            return F.when((block < share) & (release <= slot), F.struct(deadline.alias("deadline"), i.alias("source")))
-
-        best = F.array_min(F.transform(shares, window))["source"]
-        return F.transform(F.array(best), lambda b: F.struct(
-            F.transform(state["placed"], lambda n, i: n + (i == b).cast("int")).alias("placed"),
-            F.array_append(state["order"], b).alias("order")))[0]
+def block_slots(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, array]:
+    """The slots of each source's blocks, in order; ``blocks`` has their numbers.
 
-    start = F.struct(F.transform(shares, lambda _: F.lit(0)).alias("placed"), F.array().cast("array<int>").alias("order"))
-    return F.aggregate(F.sequence(F.lit(0), slots - 1), start, place, lambda state: state["order"])
+    Ideally, all sources advance at the same time, each by its weight, until
+    they run out.  A block may take the slots that overlap its ideal stretch.
+    """
+    if any(not weights[s] > 0 for s in blocks):
+        raise ValueError("weights must be positive")
+    exact = {s: Fraction(str(weights[s])) for s in blocks}
+    whole = lcm(*(w.denominator for w in exact.values()))
+    names = sorted(blocks)
+    rates = [int(exact[s] * whole) for s in names]
+    # After the k-th source has run out, at time t, the mix has reached slot used[k] + speed[k] * t.
+    ends = sorted((blocks[s] / rate, blocks[s], rate) for s, rate in zip(names, rates, strict=True))
+    times, used, speed = [t for t, _, _ in ends], [0], [sum(rates)]
+    for _, n, rate in ends:
+        used.append(used[-1] + n)
+        speed.append(speed[-1] - rate)
+
+    def window(source: int, block: int) -> tuple[int, int, int]:
+        rate = rates[source]
+        k, after = bisect_right(times, block / rate), bisect_right(times, (block + 1) / rate)
+        return (used[k] + speed[k] * block // rate, used[after] - (-speed[after] * (block + 1) // rate), source)
+
+    found = [array("q") for _ in names]
+    waiting = [window(source, 0) for source in range(len(names))]
+    heapify(waiting)
+    released: list[tuple[int, int]] = []
+    for slot in range(used[-1]):
+        while waiting and (waiting[0][0] <= slot or not released):
+            _, deadline, source = heappop(waiting)
+            heappush(released, (deadline, source))
+        source = heappop(released)[1]
+        found[source].append(slot)
+        if len(found[source]) < blocks[names[source]]:
+            heappush(waiting, window(source, len(found[source])))
+    return dict(zip(names, found, strict=True))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source_col: str = "source",
-                id_col: str = "doc_id", text_col: str = "text", block_chars: int = BLOCK_CHARS,
-                cycle: int = CYCLE_SLOTS) -> DataFrame:
+                id_col: str = "doc_id", text_col: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Every row of ``docs`` with its place in the mix: ``block`` and ``slot``.
 
     Reading the rows by ``slot`` meets the target weights: at any slot, each
@@ -94,39 +79,30 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source
     replaced.
 
     A source's rows are dealt into blocks of about ``block_chars`` characters
-    by a hash of the id, so a source with a third of all rows is never sorted
-    or numbered in one task.  Repeated rows share a block.
+    by a hash of id and text, so a source with a third of all rows is never
+    sorted or numbered in one task.  Repeated rows share a block.
+
+    The driver plans the order of the blocks, and holds one number per source
+    and per block.  For very large inputs, choose larger blocks.
     """
     spark = docs.sparkSession
     kept = [c for c in docs.columns if c not in ("block", "slot")]
     source = F.coalesce(F.col(source_col), F.lit("")).alias("mixed_source")
     size = F.sum(F.coalesce(F.length(text_col), F.lit(0)) + 1)
-    # One number per source reaches the driver; more sources than slots in a cycle are refused.
-    sizes = {r[0]: r[1] for r in docs.groupBy(source).agg(size).limit(cycle + 1).collect()}
+    sizes = {r[0]: r[1] for r in docs.groupBy(source).agg(size).collect()}
     blocks = {s: max(1, round(n / block_chars)) for s, n in sizes.items()}
-    rest = min(weights.values()) if weights else 1.0
-    plan = phases(blocks, {s: (weights or {}).get(s, rest) for s in blocks}, cycle)
-
-    stretches = spark.createDataFrame(
-        plan, "phase int, first_slot long, slots int, "
-              "sources array<struct<source:string,share:int,first_block:long,last_block:long>>")
-    order = cycle_slots(F.col("sources.share"), F.col("slots"))
-    pattern = stretches.select("phase", "first_slot", "slots", "sources", F.posexplode(order).alias("at", "number")) \
-        .select("phase", "first_slot", "slots", "at", F.expr("sources[number]").alias("s")) \
-        .groupBy("phase", "first_slot", "slots", "s").agg(F.sort_array(F.collect_list("at")).alias("places"))
-    # A row per phase and source, with the slots of its blocks in a cycle: bounded by the number of sources squared.
-    pattern = pattern.select("first_slot", "slots", "places", F.col("s.source").alias("mixed_source"),
-                             "s.share", "s.first_block", "s.last_block")
+    rest = min(weights.values()) if weights else 1
+    plan = block_slots(blocks, {s: (weights or {}).get(s, rest) for s in blocks})
+
+    rows = [(s, at, found[at:at + SLOTS_PER_ROW].tolist())
+            for s, found in plan.items() for at in range(0, len(found), SLOTS_PER_ROW)]
+    slots = spark.createDataFrame(rows, "mixed_source string, first_block long, slots array<long>") \
+        .select("mixed_source", "first_block", F.posexplode("slots").alias("at", "slot")) \
+        .select("mixed_source", (F.col("first_block") + F.col("at")).alias("block"), "slot")
     dealt = spark.createDataFrame(list(blocks.items()), "mixed_source string, blocks long")
-    numbered = dealt.select("mixed_source", "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")) \
-        .join(pattern, "mixed_source").where((F.col("block") >= F.col("first_block")) & (F.col("block") < F.col("last_block")))
-    within = F.col("block") - F.col("first_block")
-    slot = F.col("first_slot") + F.floor(within / F.col("share")) * F.col("slots") \
-        + F.get("places", (within % F.col("share")).cast("int"))
-    slots = numbered.select("mixed_source", "block", slot.alias("slot"))
     counts = F.broadcast(dealt)  # one row per source
     return docs.select(*kept, source).join(counts, "mixed_source") \
-        .withColumn("block", F.pmod(F.xxhash64(id_col), F.col("blocks"))) \
+        .withColumn("block", F.pmod(F.xxhash64(id_col, text_col), F.col("blocks"))) \
         .join(slots, ["mixed_source", "block"]).select(*kept, "block", "slot")
 
 

@@ -174,23 +174,39 @@ def test_secrets_are_found_judged_and_masked(spark):
     assert [s[:3] for s in spans[6]] == [("assign", 0, 26)] and spans[10] == [("opaque", 7, 31, True)]
 
 
-def test_mix_stays_within_a_block_of_the_targets(spark):
-    weights, blocks = {"a": 5.0, "b": 3.0, "c": 1.5, "d": 0.5}, {"a": 900, "b": 500, "c": 600, "d": 100}
-    plan = mixing.phases(blocks, weights, 20)
-    assert {s: n for s, _, _, n in (x for p in plan for x in p[3])} == blocks
-    shares = mixing.slot_shares(weights, 20)
-    order = spark.range(1).select(mixing.cycle_slots(F.array(*[F.lit(n) for n in shares.values()]), F.lit(20))).first()[0]
-    for i, share in enumerate(shares.values()):
-        placed = np.cumsum([x == i for x in order])
-        assert placed[-1] == share and np.abs(placed - share * np.arange(1, 21) / 20).max() < 1
+@pytest.mark.parametrize(("weights", "blocks"), [
+    ({"a": 5.0, "b": 3.0, "c": 1.5, "d": 0.5}, {"a": 900, "b": 500, "c": 600, "d": 100}),
+    ({"a": 19.0} | {f"s{i}": 1.0 for i in range(19)}, {"a": 9500} | {f"s{i}": 500 for i in range(19)}),
+    ({f"s{i}": 1.0 for i in range(19)}, {f"s{i}": 300 + 7 * i for i in range(19)}),
+    ({f"s{i}": 0.1 + i % 7 for i in range(1500)}, {f"s{i}": 1 + i % 5 for i in range(1500)}),
+])
+def test_mix_stays_within_a_block_of_the_targets(weights, blocks):
+    plan = mixing.block_slots(blocks, weights)
+    total = sum(blocks.values())
+    assert {s: len(found) for s, found in plan.items()} == blocks
+    assert sorted(slot for found in plan.values() for slot in found) == list(range(total))
+    # Ideally all sources advance together by their weights, until they run out.
+    ends = sorted({0.0, *(n / weights[s] for s, n in blocks.items())})
+    reached = [sum(min(n, weights[s] * t) for s, n in blocks.items()) for t in ends]
+    times = np.interp(np.arange(total + 1), reached, ends)
+    for s, found in plan.items():
+        placed = np.searchsorted(np.array(found), np.arange(total + 1))
+        assert np.abs(placed - np.minimum(blocks[s], weights[s] * times)).max() < 1 + 1e-6
 
 
 def test_mix_keeps_every_row(spark, odd):
-    mixed = mixing.mix_sources(odd, {"s0": 2.0, "s1": 1.0}, block_chars=50, cycle=10)
+    mixed = mixing.mix_sources(odd, {"s0": 2.0, "s1": 1.0}, block_chars=50)
     assert mixed.count() == odd.count() and mixed.where("slot is null").count() == 0
     assert mixed.groupBy("slot").agg(F.count_distinct(F.coalesce("source", F.lit(""))).alias("n")).where("n > 1").count() == 0
 
 
+def test_mix_takes_many_sources_and_spreads_rows_without_ids(spark):
+    many = spark.range(1200).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), F.col("id").cast("string").alias("source"))
+    assert mixing.mix_sources(many).select("slot").distinct().count() == 1200
+    nameless = many.select(F.lit(None).cast("long").alias("doc_id"), F.col("source").alias("text"), F.lit("s").alias("source"))
+    assert mixing.mix_sources(nameless, block_chars=400).select("block").distinct().count() > 5
+
+
 def test_toxicity_learns_insults_and_unseen_spellings(spark):
     insults = ["grumblefrotz", "snarkelwump", "blatherskite"]  # made-up insults
     texts = [prose(i) + (f" {insults[i % 3]}" * 3 if i % 2 else "") for i in range(240)]
