@@ -26,9 +26,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    first = near_duplicates(docs).where("id = component_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*COLUMNS)
+    """Keep one row of each group of near duplicates, the one with the smallest id.
+
+    Ids may be missing or repeated, so every row gets a number of its own.
+    Texts without words resemble no other; one of them stays for each id.
+    """
+    rows = saved(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    found = near_duplicates(rows, id_col="row").withColumnRenamed("id", "row").join(rows.select("row", "doc_id"), "row")
+    group = [F.when(F.col("n_shingles") > 0, F.col("component_id")), F.when(F.col("n_shingles") == 0, F.col("doc_id"))]
+    first = found.groupBy(*group).agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select(*COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
