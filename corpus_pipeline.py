@@ -45,14 +45,17 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Order the documents so that all sources have equal shares of every stretch."""
-    return mix_sources(docs).repartitionByRange("slot", F.xxhash64("doc_id")) \
-        .sortWithinPartitions("slot", F.xxhash64("doc_id")).select(*COLUMNS)
+    """Give every document its slot in an order in which all sources have equal shares of every stretch."""
+    return mix_sources(docs).select(*COLUMNS, "slot")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 1,024."""
-    return pack_documents(docs, vocabulary())
+    """Pack the documents' tokens into sequences of 1,024, whose ids follow the slots of the mix.
+
+    The order is made here, since files are not read in the order in which they were written.
+    """
+    order = ["slot", F.xxhash64("doc_id", "text")]
+    return pack_documents(docs.repartitionByRange(*order).sortWithinPartitions(*order), vocabulary())
 
 
 STAGES = [

@@ -26,3 +26,13 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     assert sorted(x for x in kept if x[0] is not None) == sorted(
         [(3, a + " end"), (5, c), (5, d), (8, e), (9, ""), (10, "")])
     assert len(nameless) == 2 and "" in nameless and any(text.startswith(b) for text in nameless)
+
+
+def test_sequences_follow_the_mix_whatever_the_files(spark, out_dir):
+    # Each text fills more than half a sequence, so each has one of its own. Late documents lie in the largest files.
+    rows = [(i, f"{i} " + "word " * (600 + i), "ab"[i % 4 == 0]) for i in range(200)]
+    docs = corpus_pipeline.mix(spark, documents(spark, rows), "").drop("slot").selectExpr("*", "doc_id as slot")
+    for n, (low, high) in enumerate([(0, 5), (5, 30), (30, 200)]):
+        docs.where(f"slot >= {low} and slot < {high}").coalesce(1).write.parquet(f"{out_dir}/docs/n={n}")
+    packed = corpus_pipeline.pack(spark, spark.read.parquet(f"{out_dir}/docs"), "")
+    assert [r["doc_id"] for r in packed.orderBy("sequence_id").collect()] == list(range(200))
