@@ -64,6 +64,23 @@ def test_quality_ratio_matches_its_definition(spark):
     assert score == pytest.approx(np.mean([ratio[b] for b in bags[1]]))
 
 
+def test_quality_rejects_what_good_documents_do_not_resemble(spark, out_dir):
+    # Made-up damage: in every tenth text, symbols stick to one word in twenty.
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(30)}" + "#$" * (i % 10 == 0 and k % 20 == 0) for k in range(60)) for i in range(600)]
+    docs = documents(spark, texts)
+    docs.write.parquet(out_dir + "/documents.parquet")
+    docs.select("doc_id", (F.col("doc_id") % 10 != 0).cast("int").alias("quality")).write.parquet(out_dir + "/labels.parquet")
+    rows = quality_rules.quality_report(spark, out_dir).select("doc_id", "kept", "ratio").collect()
+    damaged = [r for r in rows if r["doc_id"] % 10 == 0]
+    assert sum(r["kept"] for r in damaged) < len(damaged) / 10, sorted(r["ratio"] for r in damaged)
+    good = docs.where("doc_id % 10 <> 0")
+    held_out = good.where("doc_id % 3 = 0")
+    model = quality_rules.fit_quality(docs, good.where("doc_id % 3 <> 0"))
+    least = quality_rules.least_ratio(docs, held_out, model, max_loss=0.05)
+    assert quality_rules.with_quality(held_out, model, min_ratio=least).where("not kept").count() == held_out.count() // 20
+
+
 def test_archive_restores_records_and_shares_payloads(spark, out_dir):
     shared, short = "p" * 100, "q" * 99
     pages = spark.createDataFrame([(5, "u5", shared), (2, None, shared), (9, "u9", shared), (1, "u1", short),
