@@ -14,6 +14,8 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
 import pandas as pd
@@ -33,6 +35,8 @@ SPECIAL_TOKENS_FILE = "byte_bpe_50k.json"  # the same vocabulary, with its speci
 CACHED_CHUNKS = 300_000
 #: A single blank between two visible characters always starts a new token.
 CHUNK_START = re.compile(r"(?<=\S)(?= \S)")
+#: White space, as the vocabulary's pattern has it, in runs that are too long for that pattern's look-ahead.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 class Vocabulary(NamedTuple):
@@ -53,11 +57,27 @@ class TokenCache(dict):
         import tiktoken
 
         super().__init__()
+        self.ranks = vocab.ranks
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=vocab.ranks,
                                           special_tokens=vocab.special)
 
+    @cached_property
+    def space_encoding(self):
+        """Takes a run of white space as one piece."""
+        import tiktoken
+
+        return tiktoken.Encoding("space", pat_str=r"\s+", mergeable_ranks=self.ranks, special_tokens={})
+
+    def encode(self, chunk: str) -> Iterator[list[int]]:
+        start = 0
+        for run in LONG_SPACE.finditer(chunk):
+            yield self.encoding.encode(chunk[start:run.start()], allowed_special="all")
+            start = run.end() - (run.end() < len(chunk))  # the last blank of a run goes with what follows
+            yield self.space_encoding.encode_ordinary(chunk[run.start():start])
+        yield self.encoding.encode(chunk[start:], allowed_special="all")
+
     def __missing__(self, chunk: str) -> bytes:
-        ids = array("I", self.encoding.encode(chunk, allowed_special="all")).tobytes()
+        ids = array("I", chain.from_iterable(self.encode(chunk))).tobytes()
         if len(self) >= CACHED_CHUNKS:
             self.clear()
         if len(chunk) < 100:
@@ -139,7 +159,7 @@ def pack_documents(docs: DataFrame, vocab: Vocabulary, id_col: str = "doc_id", t
     end = array("I", [end_id]).tobytes()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache, bins = TokenCache(vocab),OpenSequences(size, open_sequences)
+        cache, bins = TokenCache(vocab), OpenSequences(size, open_sequences)
         first_id = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows = []

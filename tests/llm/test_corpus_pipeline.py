@@ -36,3 +36,12 @@ def test_sequences_follow_the_mix_whatever_the_files(spark, out_dir):
         docs.where(f"slot >= {low} and slot < {high}").coalesce(1).write.parquet(f"{out_dir}/docs/n={n}")
     packed = corpus_pipeline.pack(spark, spark.read.parquet(f"{out_dir}/docs"), "")
     assert [r["doc_id"] for r in packed.orderBy("sequence_id").collect()] == list(range(200))
+
+
+def test_long_runs_pass_every_stage(spark, out_dir):
+    runs = {100 + i: f"a{i}" + run * 1_000_000 + " b" for i, run in enumerate([" ", "\n", "x", "!"])}
+    docs = documents(spark, [(i, runs.get(i, prose(i)), "s") for i in [*range(20), *runs]])
+    docs.write.parquet(f"{out_dir}/documents.parquet")
+    docs.selectExpr("doc_id", "1 as quality", "0 as toxic").write.parquet(f"{out_dir}/labels.parquet")
+    packed = corpus_pipeline.run(spark, out_dir)
+    assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == {*range(20), *runs}

@@ -1,6 +1,7 @@
 """The text operators against plain Python, on small rows made up for the tests."""
 
 import hashlib
+import os
 import random
 import re
 import zlib
@@ -235,7 +236,6 @@ def test_toxicity_learns_insults_and_unseen_spellings(spark):
 
 def test_packing_restores_every_document_without_gaps(spark, odd):
     tokenizers = pytest.importorskip("tokenizers")
-    import os
     reader = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs = odd.unionByName(documents(spark, ["two  blanks\n\n and 'll \u00a0 x", prose(2, 900),
                                                "a <|endoftext|>  b<|endoftext|> c <|endoftext"], 20))
@@ -249,6 +249,17 @@ def test_packing_restores_every_document_without_gaps(spark, odd):
         assert (sequence["offset"] == sequence["length"].cumsum() - sequence["length"]).all() and sequence["length"].sum() <= 64
 
 
+def test_packing_takes_very_long_runs_of_one_kind(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    reader = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    n = 1_000_000
+    texts = ["a" + " " * n, "a" + " " * n + "b c", "\n" * n + "b", "\r\n" * n + " b", "x" * n, "!" * n + "\u00a0" * n + "\x1cb"]
+    pieces = packing.pack_documents(documents(spark, texts), packing.vocabulary()).toPandas()
+    for i, text in enumerate(texts):
+        own = pieces[pieces["doc_id"] == i].sort_values("piece")
+        assert np.frombuffer(b"".join(own["ids"]), "<u4").tolist() == [*reader.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_language_model_counts_and_normalisation(spark):
     texts = [*ODD_TEXTS, *(prose(i) for i in range(30)), "never seen words"]
     docs = documents(spark, texts)
