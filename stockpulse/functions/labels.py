@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters a spreadsheet tab name may not hold.
-TAB_ILLEGAL = r"[:\\/?*\[\]]"
+# What a spreadsheet tab name may not hold: these characters, those that XML cannot hold, an apostrophe at an end.
+TAB_ILLEGAL = r"[:\\/?*\[\]\x00-\x1f\ufffe\uffff]|\A'|'\z"
 # Characters a file name may not hold on common file systems.
 FILE_ILLEGAL = r'[/\\:*?"<>|]'
 # Longest tab name a spreadsheet accepts.
@@ -20,7 +20,8 @@ def _col(c) -> Column:
 def sheet_base(c) -> Column:
     """A group name made legal as a tab name: illegal characters become '_',
     then the first 31 characters (not bytes) are kept."""
-    return F.substring(F.regexp_replace(_col(c).cast("string"), TAB_ILLEGAL, "_"), 1, TAB_MAX)
+    cut = F.substring(_col(c).cast("string"), 1, TAB_MAX)
+    return F.when(cut == "", F.lit("_")).otherwise(F.regexp_replace(cut, TAB_ILLEGAL, "_"))
 
 
 def file_safe(c) -> Column:

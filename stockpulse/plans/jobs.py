@@ -30,8 +30,8 @@ from stockpulse.plans.sinks import (GROUP_FOLDER, read_partitioned, save_group_l
                                     with_group_folder, write_group_workbooks, write_slice)
 from stockpulse.session import run_folder
 from stockpulse.sources.tables import SHEET_COLUMNS, read_table, select_year, usage_sheets
-from stockpulse.sources.workbooks import (classified_uploads, latest_uploads, scan_rows, workbook_files,
-                                          year_from_path)
+from stockpulse.sources.workbooks import (classified_uploads, decoded_uploads, latest_uploads, sheet_rows, unreadable,
+                                          upload_status, workbook_files)
 
 WB = "workbook_id"
 MONTHLY_SCHEMA = ("row_id bigint, workbook_id bigint, site_code string, src_row bigint, item_group string, "
@@ -47,7 +47,7 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return (out_dir or run_folder(spark, name)).rstrip("/")
 
 
-def monthly_marked(rows: DataFrame, top_n: int, fail_on_repeats: bool) -> DataFrame:
+def monthly_marked(rows: DataFrame, top_n: int, fail_on_repeats: bool, book: str = WB) -> DataFrame:
     """Monthly top-N rows, each with ``_fail``: why its workbook fails, or null.
 
     A workbook fails when a kept row has no count, and, with
@@ -55,11 +55,11 @@ def monthly_marked(rows: DataFrame, top_n: int, fail_on_repeats: bool) -> DataFr
     rows (null codes equal).  Both tests are windows over kept rows only,
     on a partitioning by workbook that the second window reuses.
     """
-    kept = top_rows(rows, [WB, "month"], top_n)
-    by_wb = Window.partitionBy(WB)
+    kept = top_rows(rows, [book, "month"], top_n)
+    by_wb = Window.partitionBy(book)
     null = F.max(F.col("usages").isNull().cast("int")).over(by_wb) == 1
     if fail_on_repeats:
-        pair = Window.partitionBy(WB, "month", "item_code")
+        pair = Window.partitionBy(book, "month", "item_code")
         repeated = F.max((F.count(F.lit(1)).over(pair) > 1).cast("int")).over(by_wb) == 1
     else:
         repeated = F.lit(False)
@@ -67,18 +67,18 @@ def monthly_marked(rows: DataFrame, top_n: int, fail_on_repeats: bool) -> DataFr
                            .when(repeated, F.lit("repeated_cell")))
 
 
-def group_marked(rows: DataFrame, top_n: int) -> DataFrame:
+def group_marked(rows: DataFrame, top_n: int, book: str = WB) -> DataFrame:
     """Group top-N rows, each with ``_fail``: 'null_count_kept' when its workbook fails."""
-    kept = top_rows(rows.where(F.col("item_group").isNotNull()), [WB, "item_group", "month"], top_n)
-    null = F.max(F.col("usages").isNull().cast("int")).over(Window.partitionBy(WB)) == 1
+    kept = top_rows(rows.where(F.col("item_group").isNotNull()), [book, "item_group", "month"], top_n)
+    null = F.max(F.col("usages").isNull().cast("int")).over(Window.partitionBy(book)) == 1
     return kept.withColumn("_fail", F.when(null, F.lit("null_count_kept")))
 
 
-def split_marked(marked: DataFrame):
+def split_marked(marked: DataFrame, book: str = WB):
     """``(ok_rows, failures)``; failures has one row per failed workbook (with its year) and reason."""
     ok = marked.where(F.col("_fail").isNull()).drop("_fail")
     failed = (marked.where(F.col("_fail").isNotNull())
-              .groupBy(WB).agg(F.first("year").alias("year"), F.first("_fail").alias("reason")))
+              .groupBy(book).agg(F.first("year").alias("year"), F.first("_fail").alias("reason")))
     return ok, failed
 
 
@@ -144,7 +144,7 @@ def group_top_job(spark: SparkSession, data_dir: str, year: int | None = None, t
     ranked = read_partitioned(spark, f"{out}/ranked", GROUP_SCHEMA).where(
         (F.col("year") == year) & (F.col("top_n") == top_n))
     if save_workbooks:
-        write_group_workbooks(spark, ranked, sr.tab_labels(sheets, year), year, top_n, f"{out}/check_workbooks")
+        write_group_workbooks(ranked, sr.tab_labels(sheets, year), year, top_n, f"{out}/check_workbooks")
     return ranked.select(WB, "item_group", "month", "rank", "item_code", "usages")
 
 
@@ -287,17 +287,21 @@ LEDGER_SCHEMA = "file_path string, modified_at timestamp, status string, reason
 def xlsx_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed first-sheet rows of every uploaded workbook, re-deliveries included.
 
-    Files that yield no rows because they cannot be read are listed below
-    ``out_dir`` in ``unreadable``, with the reason.
+    Every file is decoded once, into ``decoded`` below ``out_dir``. Files that
+    cannot be read are listed in ``unreadable`` with the reason, also those
+    that a later upload replaced.
     """
-    unreadable_workbooks(spark, data_dir).write.mode("overwrite").parquet(f"{_out(spark, out_dir, 'scan')}/unreadable")
-    return scan_rows(workbook_files(spark, data_dir))
+    decoded = stored_decoding(workbook_files(spark, data_dir), _out(spark, out_dir, "scan"))
+    return sheet_rows(decoded)
 
 
-def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploads that yield no rows because they cannot be read, with the reason."""
-    status = classified_uploads(workbook_files(spark, data_dir))
-    return status.where(F.col("status").isin("unreadable", "missing_column"))
+def stored_decoding(files: DataFrame, out: str) -> DataFrame:
+    """``files`` decoded into ``{out}/decoded``, with the unreadable ones listed in ``{out}/unreadable``."""
+    decoded = decoded_uploads(files)
+    decoded.write.mode("overwrite").parquet(f"{out}/decoded")
+    stored = files.sparkSession.read.schema(decoded.schema).parquet(f"{out}/decoded")
+    unreadable(upload_status(stored)).write.mode("overwrite").parquet(f"{out}/unreadable")
+    return stored
 
 
 def workbook_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,14 +329,10 @@ def ingest_uploads(spark: SparkSession, files: DataFrame, out_dir: str, run_id:
                 .where(F.col("_done_at").isNull() | (F.col("modified_at") > F.col("_done_at"))).drop("_done_at"))
     except AnalysisException:
         todo = latest
-    todo = todo.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = scan_rows(todo).drop("year").withColumn("year", year_from_path())
-        rows.write.mode("overwrite").partitionBy("year").parquet(f"{rows_path}/run_id={run_id}")
-        status = classified_uploads(todo).select("file_path", "modified_at", "status", "reason")
+    with _persisted(decoded_uploads(todo)) as decoded:
+        sheet_rows(decoded).write.mode("overwrite").partitionBy("year").parquet(f"{rows_path}/run_id={run_id}")
+        status = upload_status(decoded).select("file_path", "modified_at", "status", "reason")
         status.write.mode("overwrite").parquet(f"{ledger_path}/run_id={run_id}")
-    finally:
-        todo.unpersist()
 
 
 def current_ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -348,8 +348,7 @@ def current_ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def quarantined_uploads(spark: SparkSession, out_dir: str) -> DataFrame:
-    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{out_dir}/ledger")
-    return ledger.where(F.col("status").isin("unreadable", "missing_column"))
+    return unreadable(spark.read.schema(LEDGER_SCHEMA).parquet(f"{out_dir}/ledger"))
 
 
 def workbook_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -376,27 +375,25 @@ def _stored_articles(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame
 def merge_article_log(spark: SparkSession, log: DataFrame, groups: DataFrame, out_dir: str) -> DataFrame:
     """Upsert a batch of article versions into the current article table and return it.
 
-    An article takes the latest of its stored version and those in ``log``, so
-    an older version never replaces a newer one, and applying a log twice or
-    out of order gives the same articles.  ``versions`` counts the distinct
-    versions of an article in the batches that changed it: a version no newer
-    than the stored one is taken as seen.
+    An article takes the latest of its stored version and those in ``log``.
+    The codes and times of all versions seen are stored too, so ``versions``
+    counts each once, and any order of batches gives the same table.
 
-    The new table gets its own folder, which counts once the merge is listed;
-    a merge that stops halfway leaves the old table in place.
+    The new table and the new versions get folders of their own, which count
+    once the merge is listed; a merge that stops halfway leaves the old table
+    in place, and repeating it replaces what it left.
     """
     done, stored = _stored_articles(spark, out_dir)
+    key = ["article_code", "updated_at"]
+    seen = [f"{out_dir}/versions/merge={n}" for n in range(1, done + 1)]
+    new = log.select(*key).distinct()
     if stored is not None:
-        known = stored.select("article_code", F.col("updated_at").alias("_known"), F.col("versions").alias("_seen"))
-        log = log.join(known, "article_code", "left").where(F.col("_known").isNull() | (F.col("updated_at") > F.col("_known")))
-        fresh = current_article_table(log.select(*ARTICLE_COLUMNS), groups)
-        fresh = fresh.join(known, "article_code", "left") \
-            .withColumn("versions", F.col("versions") + F.coalesce("_seen", F.lit(0))).drop("_known", "_seen")
-        kept = stored.join(fresh.select("article_code"), "article_code", "left_anti").drop("group_name") \
-            .join(F.broadcast(groups.select("group_code", "group_name")), "group_code", "left")
-        table = fresh.unionByName(kept)
-    else:
-        table = current_article_table(log.select(*ARTICLE_COLUMNS), groups)
+        new = new.join(spark.read.schema(new.schema).parquet(*seen), key, "left_anti")
+        log = log.select(*ARTICLE_COLUMNS).unionByName(stored.select(*ARTICLE_COLUMNS))
+    seen.append(f"{out_dir}/versions/merge={done + 1}")
+    new.write.mode("overwrite").parquet(seen[-1])
+    versions = spark.read.schema(new.schema).parquet(*seen).groupBy("article_code").agg(F.count("*").alias("versions"))
+    table = current_article_table(log.select(*ARTICLE_COLUMNS), groups).drop("versions").join(versions, "article_code")
     table.write.mode("overwrite").parquet(f"{out_dir}/current/merge={done + 1}")
     spark.range(1).select(F.lit(done + 1).alias("merge")).write.mode("append").parquet(f"{out_dir}/merges")
     return _stored_articles(spark, out_dir)[1]
@@ -530,11 +527,12 @@ def _save_requested_workbooks(checked: DataFrame, kept, out: str) -> None:
     The rows are the ones already ranked for the requests (``kept``): the
     monthly list for monthly and trend requests, the group lists for group
     and heatmap requests.  Each (request, workbook) gets its own file below
-    ``workbooks/request_id=.../workbook_id=...``, written on the executors.
+    ``workbooks/run=.../request_id=.../workbook_id=...``, written on the
+    executors; the manifests list the files of the latest run.
     """
     monthly, group = kept
     save = checked.where((F.col("status") == "done") & F.col("save_workbook")).select("request_id")
-    folder = F.concat(F.lit(f"{out}/workbooks/request_id="), F.col("request_id").cast("string"),
+    folder = F.concat(F.lit(f"{out}/workbooks/run={uuid.uuid4().hex[:12]}/request_id="), F.col("request_id").cast("string"),
                       F.lit("/workbook_id="), F.col(WB).cast("string"))
     owner = ["request_id", WB]
     monthly = (monthly.join(save, "request_id", "left_semi")

@@ -288,17 +288,17 @@ def tab_labels(sheets: DataFrame, year: int) -> DataFrame:
     return group_labels(rows)
 
 
-def group_labels(rows: DataFrame) -> DataFrame:
+def group_labels(rows: DataFrame, book: str = WB) -> DataFrame:
     """Tab names for the (workbook, group) pairs of ``rows``; see ``tab_labels``."""
-    groups = rows.select(WB, "item_group").distinct().withColumn("base", sheet_base("item_group"))
+    groups = rows.select(book, "item_group").distinct().withColumn("base", sheet_base("item_group"))
     own_number = F.max(F.coalesce(F.regexp_extract("base", r"~(\d{1,9})$", 1).try_cast("long"), F.lit(0)))
-    groups = groups.withColumn("_pos", F.row_number().over(Window.partitionBy(WB).orderBy("item_group"))
-                               + own_number.over(Window.partitionBy(WB)))
-    clash = F.count(F.lit(1)).over(Window.partitionBy(WB, F.lower("base"))) > 1
+    groups = groups.withColumn("_pos", F.row_number().over(Window.partitionBy(book).orderBy("item_group"))
+                               + own_number.over(Window.partitionBy(book)))
+    clash = F.count(F.lit(1)).over(Window.partitionBy(book, F.lower("base"))) > 1
     suffix = F.concat(F.lit("~"), F.col("_pos").cast("string"))
     short = F.expr(f"substring(base, 1, {TAB_MAX} - length(concat('~', cast(_pos as string))))")
     label = F.when(clash, F.concat(short, suffix)).otherwise(F.col("base"))
-    return groups.select(WB, "item_group", "base", label.alias("label"))
+    return groups.select(book, "item_group", "base", label.alias("label"))
 
 
 # File and folder names of one report run; they must equal the names users

@@ -3,15 +3,17 @@
 Spreadsheets are assembled per workbook inside ``applyInPandas``: the rows of
 one workbook's report are at most N per month and group, so a group never
 carries more than the report itself.  Each file is written from the executor
-with a temporary name and a rename, and every sink records what it wrote in a
-small manifest table that it returns, so the returned frame does not re-run
-the writes when it is read again.
+with a temporary name and a rename, into a folder of its run, and every sink
+records what it wrote in a small manifest table that it returns, so the returned
+frame does not re-run the writes when it is read again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.params import check_group_n, check_month_n
@@ -23,42 +25,52 @@ from stockpulse.sources.tables import SHEET_COLUMNS, resolve_year, usage_sheets
 
 MONTHLY_HEADER = SHEET_COLUMNS + ["rank"]
 GROUP_HEADER = ["month", "rank", "item_code", "usages"]
-MONTHLY_MANIFEST = "workbook_id long, file_name string, sheets int, data_rows long"
-GROUP_MANIFEST = "workbook_id long, file_name string, position int, item_group string, data_rows long"
 
 
-def _materialize(spark: SparkSession, frame: DataFrame, out_dir: str, schema: str) -> DataFrame:
+def _listed(frame: DataFrame, out_dir: str) -> DataFrame:
+    """Compute ``frame``, which writes the files, and return its manifest of them.
+
+    The manifest in ``{out_dir}/_manifest`` lists the files of the latest run
+    only, each with its ``folder``. Files of earlier runs stay in theirs.
+    """
     manifest = f"{out_dir.rstrip('/')}/_manifest"
     frame.write.mode("overwrite").parquet(manifest)
-    return spark.read.schema(schema).parquet(manifest)
+    return frame.sparkSession.read.schema(frame.schema).parquet(manifest)
+
+
+def with_target(rows: DataFrame, out_dir: str, file_name: str | Column, owner: str = "workbook_id") -> DataFrame:
+    """Adds the ``_folder`` and ``_file`` that each owner's spreadsheet is written to, in a folder of this run."""
+    name = F.col(owner).cast("string")
+    safe = name if rows.schema[owner].dataType.simpleString() != "string" else F.md5(name)
+    folder = F.concat(F.lit(f"{out_dir.rstrip('/')}/run={uuid.uuid4().hex[:12]}/{owner}="), safe)
+    return rows.withColumn("_folder", folder).withColumn(
+        "_file", file_name if isinstance(file_name, Column) else F.lit(file_name))
 
 
-def _targets(rows: DataFrame, out_dir: str, file_name: str) -> DataFrame:
-    """Adds the ``_folder`` and ``_file`` each workbook's spreadsheet is written to."""
-    folder = F.concat(F.lit(f"{out_dir.rstrip('/')}/workbook_id="), F.col("workbook_id").cast("string"))
-    return rows.withColumn("_folder", folder).withColumn("_file", F.lit(file_name))
+def _owner_types(rows: DataFrame, owner: list[str]) -> str:
+    return ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in owner)
 
 
-def save_monthly_lists(rows: DataFrame, owner: list[str]) -> DataFrame:
-    """One single-sheet spreadsheet per ``owner`` group, rows by month then rank.
+def save_monthly_lists(rows: DataFrame, owner: list[str], header: list[str] = MONTHLY_HEADER) -> DataFrame:
+    """One single-sheet spreadsheet of the ``header`` columns per ``owner`` group, rows by month then rank.
 
-    ``rows`` carry the report columns plus ``_folder`` and ``_file``, the
-    target of their group's file.  Returns one manifest row per file, lazily:
-    the files are written when the result is computed.
+    ``rows`` also carry ``_folder`` and ``_file``, the target of their group's
+    file.  Returns one manifest row per file, lazily: the files are written
+    when the result is computed.
     """
-    header = list(MONTHLY_HEADER)
 
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+    def write(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["month", "rank"], kind="stable")
         values = [tuple(xlsx.plain_values(r)) for r in pdf[header].astype(object).itertuples(index=False, name=None)]
         first = pdf.iloc[0]
         file_io.write_file_atomic(f"{first['_folder']}/{first['_file']}",
                                   xlsx.workbook_bytes([("Sheet1", header, values)]))
-        return pd.DataFrame({"workbook_id": [int(first["workbook_id"])], "file_name": [first["_file"]],
-                             "sheets": [1], "data_rows": [len(values)], "folder": [first["_folder"]]})
+        return pd.DataFrame([(*key, first["_file"], 1, len(values), first["_folder"])],
+                            columns=[*owner, "file_name", "sheets", "data_rows", "folder"])
 
     cols = list(dict.fromkeys([*owner, *header, "_folder", "_file"]))
-    return rows.select(*cols).groupBy(*owner).applyInPandas(write, MONTHLY_MANIFEST + ", folder string")
+    return rows.select(*cols).groupBy(*owner).applyInPandas(
+        write, f"{_owner_types(rows, owner)}, file_name string, sheets int, data_rows long, folder string")
 
 
 def save_group_lists(rows: DataFrame, owner: list[str]) -> DataFrame:
@@ -68,38 +80,34 @@ def save_group_lists(rows: DataFrame, owner: list[str]) -> DataFrame:
     ``_folder`` and ``_file``.  Returns one manifest row per tab.
     """
 
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+    def write(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         first = pdf.iloc[0]
-        wb = int(first["workbook_id"])
         sheets, report = [], []
         for position, group in enumerate(sorted(pdf["item_group"].unique()), start=1):
             part = pdf[pdf["item_group"] == group].sort_values(["month", "rank"], kind="stable")
             values = [tuple(xlsx.plain_values(r)) for r in part[GROUP_HEADER].astype(object).itertuples(index=False, name=None)]
             sheets.append((part["label"].iloc[0], GROUP_HEADER, values))
-            report.append((wb, first["_file"], position, group, len(values), first["_folder"]))
+            report.append((*key, first["_file"], position, group, len(values), first["_folder"]))
         file_io.write_file_atomic(f"{first['_folder']}/{first['_file']}", xlsx.workbook_bytes(sheets))
-        return pd.DataFrame(report, columns=["workbook_id", "file_name", "position", "item_group", "data_rows",
-                                             "folder"])
+        return pd.DataFrame(report, columns=[*owner, "file_name", "position", "item_group", "data_rows", "folder"])
 
-    cols = list(dict.fromkeys([*owner, "workbook_id", "item_group", *GROUP_HEADER, "label", "_folder", "_file"]))
-    return rows.select(*cols).groupBy(*owner).applyInPandas(write, GROUP_MANIFEST + ", folder string")
+    cols = list(dict.fromkeys([*owner, "item_group", *GROUP_HEADER, "label", "_folder", "_file"]))
+    return rows.select(*cols).groupBy(*owner).applyInPandas(
+        write, f"{_owner_types(rows, owner)}, file_name string, position int, item_group string, data_rows long, folder string")
 
 
-def write_monthly_workbooks(spark: SparkSession, kept: DataFrame, year: int, top_n: int, out_dir: str) -> DataFrame:
+def write_monthly_workbooks(kept: DataFrame, year: int, top_n: int, out_dir: str) -> DataFrame:
     """One single-sheet spreadsheet per workbook, rows by month then rank."""
-    rows = _targets(kept, out_dir, sr.MONTHLY_LIST.format(n=top_n, y=year))
-    written = save_monthly_lists(rows, ["workbook_id"]).drop("folder")
-    return _materialize(spark, written, out_dir, MONTHLY_MANIFEST)
+    rows = with_target(kept, out_dir, sr.MONTHLY_LIST.format(n=top_n, y=year))
+    return _listed(save_monthly_lists(rows, ["workbook_id"]), out_dir).drop("folder")
 
 
-def write_group_workbooks(spark: SparkSession, kept: DataFrame, labels: DataFrame, year: int, top_n: int,
-                          out_dir: str) -> DataFrame:
+def write_group_workbooks(kept: DataFrame, labels: DataFrame, year: int, top_n: int, out_dir: str) -> DataFrame:
     """One spreadsheet per workbook with a tab per group, groups in ascending order."""
     rows = kept.select("workbook_id", "item_group", *GROUP_HEADER).join(
         labels.select("workbook_id", "item_group", "label"), ["workbook_id", "item_group"], "left")
-    rows = _targets(rows, out_dir, sr.GROUP_CHECK.format(n=top_n, y=year))
-    written = save_group_lists(rows, ["workbook_id"]).drop("folder")
-    return _materialize(spark, written, out_dir, GROUP_MANIFEST)
+    rows = with_target(rows, out_dir, sr.GROUP_CHECK.format(n=top_n, y=year))
+    return _listed(save_group_lists(rows, ["workbook_id"]), out_dir).drop("folder")
 
 
 GROUP_FOLDER = "group_folder"
@@ -125,9 +133,9 @@ def write_slice(frame: DataFrame, path: str, run: dict[str, int], partition_cols
 
 
 def with_group_folder(frame: DataFrame) -> DataFrame:
-    """Adds the name of each group's folder.  The group itself stays a data
-    column, since an empty name cannot be told from a missing one in a path."""
-    return frame.withColumn(GROUP_FOLDER, F.concat(F.lit("g-"), F.col("item_group")))
+    """Adds the name of each group's folder, a digest, since a group's own name may be
+    empty or longer than a folder's may be.  The group itself stays a data column."""
+    return frame.withColumn(GROUP_FOLDER, F.md5("item_group"))
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -145,7 +153,7 @@ def monthly_workbook_sink(spark: SparkSession, data_dir: str, year: int | None =
     sheets = usage_sheets(spark, data_dir)
     year = resolve_year(sheets, year)
     kept = sr.monthly_top_rows(sheets, year, top_n)
-    return write_monthly_workbooks(spark, kept, year, top_n, out_dir or run_folder(spark, "monthly_workbooks"))
+    return write_monthly_workbooks(kept, year, top_n, out_dir or run_folder(spark, "monthly_workbooks"))
 
 
 def group_workbook_sink(spark: SparkSession, data_dir: str, year: int | None = None, top_n: int = sr.DEFAULT_N,
@@ -156,7 +164,7 @@ def group_workbook_sink(spark: SparkSession, data_dir: str, year: int | None = N
     year = resolve_year(sheets, year)
     kept = sr.group_top_rows(sheets, year, top_n)
     labels = sr.tab_labels(sheets, year)
-    return write_group_workbooks(spark, kept, labels, year, top_n, out_dir or run_folder(spark, "group_workbooks"))
+    return write_group_workbooks(kept, labels, year, top_n, out_dir or run_folder(spark, "group_workbooks"))
 
 
 PARTITIONED_SCHEMA = ("workbook_id bigint, item_group string, month int, rank int, item_code string, "

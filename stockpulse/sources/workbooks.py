@@ -52,18 +52,34 @@ def superseded_flag():
     return F.col("modified_at") < F.max("modified_at").over(Window.partitionBy("file_path"))
 
 
-def scan_rows(files: DataFrame) -> DataFrame:
-    """Typed first-sheet rows of every workbook, with its year."""
-    rows = files.select(*FILE_COLUMNS).mapInArrow(xlsx.rows_from_batches, xlsx.ROW_DDL)
-    return rows.select("file_path", "modified_at", year_from_path().alias("year"), "src_row", "item_group",
-                       "item_code", "month", "usages")
+def decoded_uploads(files: DataFrame) -> DataFrame:
+    """Every workbook decoded once: its typed first-sheet rows, and one row with its ``status``.
+
+    ``sheet_rows`` and ``upload_status`` tell them apart.
+    """
+    return files.select(*FILE_COLUMNS).mapInArrow(xlsx.decoded_from_batches, xlsx.DECODED_DDL).withColumn(
+        "year", year_from_path())
+
+
+def sheet_rows(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("status").isNull()).select(
+        "file_path", "modified_at", "year", "src_row", "item_group", "item_code", "month", "usages")
 
 
-def scan_status(files: DataFrame) -> DataFrame:
+def upload_status(decoded: DataFrame) -> DataFrame:
     """One row per upload: decode status, reason and number of data rows."""
-    status = files.select(*FILE_COLUMNS).mapInArrow(xlsx.status_from_batches, xlsx.STATUS_DDL)
-    return status.select("file_path", "modified_at", year_from_path().alias("year"), "status", "reason",
-                         "data_rows")
+    return decoded.where(F.col("status").isNotNull()).select(
+        "file_path", "modified_at", "year", "status", "reason", "data_rows")
+
+
+def unreadable(status: DataFrame) -> DataFrame:
+    """The uploads that yield no rows because they cannot be read, with the reason."""
+    return status.where(F.col("status").isin("unreadable", "missing_column"))
+
+
+def scan_rows(files: DataFrame) -> DataFrame:
+    """Typed first-sheet rows of every workbook, with its year."""
+    return sheet_rows(decoded_uploads(files))
 
 
 def classified_uploads(files: DataFrame) -> DataFrame:
@@ -72,5 +88,5 @@ def classified_uploads(files: DataFrame) -> DataFrame:
     All uploads are decoded, so a superseded one still reports its data rows;
     its status then names the later upload rather than its content.
     """
-    decoded = scan_status(files)
+    decoded = upload_status(decoded_uploads(files))
     return decoded.withColumn("status", F.when(superseded_flag(), F.lit("superseded")).otherwise(F.col("status")))

@@ -27,6 +27,7 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from itertools import islice
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -42,17 +43,14 @@ HEADER_MONTH = "month"
 HEADER_USAGES = "Number of Usages"
 REQUIRED_HEADERS = (HEADER_GROUP, HEADER_CODE, HEADER_MONTH, HEADER_USAGES)
 
-ROW_SCHEMA = pa.schema([
+#: A decoded workbook: its data rows, then one row with its status.
+DECODED_SCHEMA = pa.schema([
     ("file_path", pa.string()), ("modified_at", pa.timestamp("us", tz="UTC")), ("src_row", pa.int64()),
     ("item_group", pa.string()), ("item_code", pa.string()), ("month", pa.int32()), ("usages", pa.float64()),
+    ("status", pa.string()), ("reason", pa.string()), ("data_rows", pa.int64()),
 ])
-STATUS_SCHEMA = pa.schema([
-    ("file_path", pa.string()), ("modified_at", pa.timestamp("us", tz="UTC")), ("status", pa.string()),
-    ("reason", pa.string()), ("data_rows", pa.int64()),
-])
-ROW_DDL = ("file_path string, modified_at timestamp, src_row bigint, item_group string, "
-           "item_code string, month int, usages double")
-STATUS_DDL = "file_path string, modified_at timestamp, status string, reason string, data_rows bigint"
+DECODED_DDL = ("file_path string, modified_at timestamp, src_row bigint, item_group string, item_code string, "
+               "month int, usages double, status string, reason string, data_rows bigint")
 
 _CELL_REF = re.compile(r"([A-Za-z]+)(\d+)")
 
@@ -230,44 +228,31 @@ def _with_time_type(schema: pa.Schema, batch: pa.RecordBatch) -> pa.Schema:
 ROWS_PER_BATCH = 65_536
 
 
-def rows_from_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: typed sheet rows of every workbook in the batches.
+def decoded_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The typed rows of each workbook in the batch, then one row with its status."""
+    for path, modified, content in zip(batch.column("file_path").to_pylist(), batch.column("modified_at").to_pylist(),
+                                       batch.column("content")):
+        status, reason, data_rows, rows = parse_workbook(content.as_py() or b"")
+        for row in rows:
+            yield path, modified, *row, None, None, None
+        yield path, modified, *[None] * 5, status, reason, None if status == "unreadable" else data_rows
+
+
+def decoded_from_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """mapInArrow body for ``decoded_rows``.
 
     Output batches hold at most ``ROWS_PER_BATCH`` rows, so memory stays
-    bounded by one workbook (a sheet has at most 1,048,576 rows) however many
-    files an input batch carries.
+    bounded by one workbook however many files an input batch carries.
     """
     for batch in batches:
-        schema = _with_time_type(ROW_SCHEMA, batch)
-        names = ROW_SCHEMA.names
-        out = {n: [] for n in names}
-        paths, times = batch.column("file_path").to_pylist(), batch.column("modified_at").to_pylist()
-        contents = batch.column("content")
-        for i, (path, modified) in enumerate(zip(paths, times)):
-            *_, rows = parse_workbook(contents[i].as_py() or b"")
-            for src_row, group, code, month, usages in rows:
-                for name, value in zip(names, (path, modified, src_row, group, code, month, usages)):
-                    out[name].append(value)
-                if len(out["src_row"]) >= ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pydict(out, schema=schema)
-                    out = {n: [] for n in names}
-        if out["src_row"]:
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
-
-
-def status_from_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: one status row per workbook in the batches."""
-    for batch in batches:
-        schema = _with_time_type(STATUS_SCHEMA, batch)
-        out = {f.name: [] for f in STATUS_SCHEMA}
-        paths, times = batch.column("file_path").to_pylist(), batch.column("modified_at").to_pylist()
-        contents = batch.column("content")
-        for i, (path, modified) in enumerate(zip(paths, times)):
-            status, reason, data_rows, _ = parse_workbook(contents[i].as_py() or b"")
-            values = (path, modified, status, reason, None if status == "unreadable" else data_rows)
-            for name, value in zip(STATUS_SCHEMA.names, values):
-                out[name].append(value)
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+        schema, rows = _with_time_type(DECODED_SCHEMA, batch), decoded_rows(batch)
+        while chunk := list(islice(rows, ROWS_PER_BATCH)):
+            yield _record_batch(chunk, schema)
+
+
+def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*rows), schema)],
+                                      schema=schema)
 
 
 # ---------------------------------------------------------------- writing

@@ -105,5 +105,6 @@ def test_merge_never_lets_an_older_version_win(spark, out_dir):
         return {r["article_code"]: (r["group_name"], r["versions"]) for r in table.collect()}
 
     assert merged(("A", "G1", "2024-01-05"), ("B", "G1", "2024-01-05")) == {"A": ("One", 1), "B": ("One", 1)}
-    assert merged(("A", "G2", "2024-01-01")) == {"A": ("One", 1), "B": ("One", 1)}
-    assert merged(("A", "G2", "2024-02-01")) == {"A": ("Two", 2), "B": ("One", 1)}
+    assert merged(("A", "G2", "2024-01-01")) == {"A": ("One", 2), "B": ("One", 1)}
+    assert merged(("A", "G2", "2024-02-01"), ("A", "G2", "2024-01-01")) == {"A": ("Two", 3), "B": ("One", 1)}
+    assert merged(("A", "G2", "2024-02-01")) == {"A": ("Two", 3), "B": ("One", 1)}

@@ -15,7 +15,7 @@ def test_monthly_workbook_read_back(spark, sf_dir, out_dir):
     assert written
     report = sr.monthly_top_report(spark, sf_dir).toPandas()
     for w in written:
-        content = files.read_file(f"{out_dir}/workbook_id={w.workbook_id}/{w.file_name}")
+        content = files.read_file(glob.glob(f"{out_dir}/run=*/workbook_id={w.workbook_id}/{w.file_name}")[0])
         rows = xlsx.read_sheet(content)
         assert rows[0] == sinks.MONTHLY_HEADER
         mine = report[report.workbook_id == w.workbook_id].sort_values(["month", "rank"])
@@ -27,9 +27,9 @@ def test_group_workbook_tabs(spark, out_dir):
     groups = ["Werkzeuge", "werkzeuge", "a/b", "007"]
     df = sheet(spark, [(i + 1, g, f"C{i}", 1, i) for i, g in enumerate(groups)])
     kept = sr.group_top_rows(df, 2024, 5)
-    written = sinks.write_group_workbooks(spark, kept, sr.tab_labels(df, 2024), 2024, 5, out_dir).collect()
+    written = sinks.write_group_workbooks(kept, sr.tab_labels(df, 2024), 2024, 5, out_dir).collect()
     assert [r.item_group for r in sorted(written, key=lambda r: r.position)] == sorted(groups)
-    content = files.read_file(f"{out_dir}/workbook_id=1/Check_Top5_AllGroups_2024.xlsx")
+    content = files.read_file(glob.glob(f"{out_dir}/run=*/workbook_id=1/Check_Top5_AllGroups_2024.xlsx")[0])
     names = xlsx.sheet_names(content)
     assert len({n.lower() for n in names}) == 4 and "a_b" in names and "007" in names
 
@@ -53,7 +53,7 @@ def test_jobs_check_parameters_before_reading(spark):
 def test_group_top_job_writes_check_workbooks(spark, sf_dir, out_dir):
     ranked = jobs.group_top_job(spark, sf_dir, out_dir=out_dir)
     assert ranked.count() > 0
-    assert glob.glob(f"{out_dir}/check_workbooks/workbook_id=*/Check_Top5_AllGroups_*.xlsx")
+    assert glob.glob(f"{out_dir}/check_workbooks/run=*/workbook_id=*/Check_Top5_AllGroups_*.xlsx")
     assert os.path.isdir(f"{out_dir}/failed_workbooks")
 
 
@@ -171,14 +171,16 @@ def test_request_job_writes_check_workbooks(spark, sf_dir, out_dir):
         assert len(xlsx.read_sheet(content, m.position - 1)) - 1 == m.data_rows
 
 
-def test_sheet_quarantine_job_splits_rows(spark, sf_dir, out_dir):
-    split = jobs.sheet_quarantine_job(spark, sf_dir, out_dir=out_dir)
-    marked = sr.sheet_row_quarantine(spark, sf_dir)
-    assert sorted(split.collect()) == sorted(marked.collect())
-    quarantined = spark.read.parquet(f"{out_dir}/quarantined")
-    assert quarantined.where("reason IS NULL").count() == 0
-    accepted = spark.read.parquet(f"{out_dir}/accepted")
-    assert accepted.count() + quarantined.count() == spark.read.parquet(f"{sf_dir}/usage_sheets.parquet").count()
+def test_sheet_quarantine_job_splits_rows(spark, out_dir):
+    # Made-up rows, each with the first rule that it breaks.
+    rows = [("G", "A", 1, 2.0, None), (None, "A", 13, -1.0, None), ("G", None, None, None, "month_null"),
+            ("G", None, 2, float("nan"), "usages_null"), ("G", "B", 2, None, "usages_null"), ("G", None, 3, 1.0, "code_null")]
+    sheet(spark, [(i, *row[:4]) for i, row in enumerate(rows)]).write.parquet(f"{out_dir}/in/usage_sheets.parquet")
+    split = jobs.sheet_quarantine_job(spark, f"{out_dir}/in", out_dir=out_dir)
+    assert sorted((r.row_id, r.ok, r.reason) for r in split.collect()) == [
+        (1000 + i, row[4] is None, row[4]) for i, row in enumerate(rows)]
+    assert {r.row_id for r in spark.read.parquet(f"{out_dir}/accepted").collect()} == {1000, 1001}
+    assert {r.row_id for r in spark.read.parquet(f"{out_dir}/quarantined").collect()} == {1002, 1003, 1004, 1005}
 
 
 def test_unreadable_uploads_are_quarantined(spark, out_dir):

@@ -115,7 +115,7 @@ def test_scan_batches_are_bounded(monkeypatch):
         "file_path": ["a/2024/x_2024.xlsx", "b/2024/x_2024.xlsx", "c/2024/x_2024.xlsx"],
         "modified_at": [dt.datetime(2024, 1, 1)] * 3,
         "content": [book, b"not a workbook", book]})
-    out = list(xlsx.rows_from_batches(iter([batch])))
-    assert [b.num_rows for b in out] == [2, 2, 2]
-    codes = [code for b in out for code in b.column("item_code").to_pylist()]
+    out = list(xlsx.decoded_from_batches(iter([batch])))
+    assert [b.num_rows for b in out] == [2, 2, 2, 2, 1]
+    codes = [code for b in out for code in b.column("item_code").to_pylist() if code]
     assert codes == ["C0", "C1", "C2", "C0", "C1", "C2"]
