@@ -43,7 +43,8 @@ CELL_SCHEMA = ("workbook_id bigint, item_group string, item_code string, month i
                "intensity double, year int, top_n int")
 
 
-def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
+def job_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where a job writes: ``out_dir``, or a fresh folder of its own."""
     return (out_dir or run_folder(spark, name)).rstrip("/")
 
 
@@ -88,7 +89,7 @@ def group_kept_with_failures(rows: DataFrame, top_n: int):
 
 
 @contextmanager
-def _persisted(frame: DataFrame):
+def persisted(frame: DataFrame):
     """``frame`` kept in memory and on disk for the outputs written from it."""
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -111,9 +112,9 @@ def monthly_top_job(spark: SparkSession, data_dir: str, year: int | None = None,
     check_month_n(top_n)
     sheets = usage_sheets(spark, data_dir)
     year = sr.resolve_year(sheets, year)
-    out = _out(spark, out_dir, "monthly_top_job")
+    out = job_folder(spark, out_dir, "monthly_top_job")
     rows = usable_rows(select_year(sheets, year))
-    with _persisted(monthly_marked(rows, top_n, fail_on_repeats=True)) as marked:
+    with persisted(monthly_marked(rows, top_n, fail_on_repeats=True)) as marked:
         ok, failed = split_marked(marked)
         run = {"year": year, "top_n": top_n}
         write_slice(ok, f"{out}/ranked", run, order=(WB, "month", "rank"))
@@ -133,9 +134,9 @@ def group_top_job(spark: SparkSession, data_dir: str, year: int | None = None, t
     check_group_n(top_n)
     sheets = usage_sheets(spark, data_dir)
     year = sr.resolve_year(sheets, year)
-    out = _out(spark, out_dir, "group_top_job")
+    out = job_folder(spark, out_dir, "group_top_job")
     rows = usable_rows(select_year(sheets, year))
-    with _persisted(group_marked(rows, top_n)) as marked:
+    with persisted(group_marked(rows, top_n)) as marked:
         ok, failed = split_marked(marked)
         run = {"year": year, "top_n": top_n}
         write_slice(with_group_folder(sr.group_report_columns(ok)), f"{out}/ranked", run, [GROUP_FOLDER],
@@ -156,9 +157,9 @@ def group_heatmap_job(spark: SparkSession, data_dir: str, year: int | None = Non
     check_group_n(top_n)
     sheets = usage_sheets(spark, data_dir)
     year = sr.resolve_year(sheets, year)
-    out = _out(spark, out_dir, "group_heatmap_job")
+    out = job_folder(spark, out_dir, "group_heatmap_job")
     rows = usable_rows(select_year(sheets, year))
-    with _persisted(group_marked(rows, top_n)) as marked:
+    with persisted(group_marked(rows, top_n)) as marked:
         ok, failed = split_marked(marked)
         run = {"year": year, "top_n": top_n}
         write_slice(with_group_folder(sr.heatmap_from_kept(ok)), f"{out}/cells", run, [WB, GROUP_FOLDER],
@@ -175,9 +176,9 @@ def all_years_monthly_top(spark: SparkSession, data_dir: str, top_n: int = sr.DE
                           out_dir: str | None = None) -> DataFrame:
     """The monthly top-N report of every workbook of every year, in one job."""
     check_month_n(top_n)
-    out = _out(spark, out_dir, "all_years_monthly_top")
+    out = job_folder(spark, out_dir, "all_years_monthly_top")
     rows = usable_rows(usage_sheets(spark, data_dir))
-    with _persisted(monthly_marked(rows, top_n, fail_on_repeats=False)) as marked:
+    with persisted(monthly_marked(rows, top_n, fail_on_repeats=False)) as marked:
         ok, failed = split_marked(marked)
         write_slice(ok, f"{out}/ranked", {"top_n": top_n}, ["year"], order=(WB, "month", "rank"))
         write_slice(failed, f"{out}/failed_workbooks", {"top_n": top_n}, ["year"])
@@ -189,9 +190,9 @@ def all_years_reports(spark: SparkSession, data_dir: str, top_n: int = sr.DEFAUL
                       out_dir: str | None = None) -> DataFrame:
     """The group top-N report of every workbook of every year, in one job."""
     check_group_n(top_n)
-    out = _out(spark, out_dir, "all_years_reports")
+    out = job_folder(spark, out_dir, "all_years_reports")
     rows = usable_rows(usage_sheets(spark, data_dir))
-    with _persisted(group_marked(rows, top_n)) as marked:
+    with persisted(group_marked(rows, top_n)) as marked:
         ok, failed = split_marked(marked)
         report = ok.select("year", WB, "item_group", "month", "rank", "item_code", "usages")
         write_slice(report, f"{out}/ranked", {"top_n": top_n}, ["year"], order=(WB, "item_group", "month"))
@@ -206,7 +207,7 @@ def all_years_heatmap_cells(spark: SparkSession, data_dir: str, top_n: int = sr.
                             out_dir: str | None = None) -> DataFrame:
     """Heatmap cells of every group of every workbook of every year, in one job."""
     check_group_n(top_n)
-    out = _out(spark, out_dir, "all_years_heatmap_cells")
+    out = job_folder(spark, out_dir, "all_years_heatmap_cells")
     rows = usable_rows(usage_sheets(spark, data_dir))
     ok, _ = group_kept_with_failures(rows, top_n)
     cells = sr.heatmap_from_kept(ok, group_keys=("year", WB, "item_group"))
@@ -246,7 +247,7 @@ def prepare_usage_sheets(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     for y in years or []:
         check_year(y)
-    out = _out(spark, out_dir, "usage_sheets")
+    out = job_folder(spark, out_dir, "usage_sheets")
     records = read_table(spark, data_dir, "usage_records")
     used = records
     if years:
@@ -267,7 +268,7 @@ def prepare_usage_sheets(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def sheet_quarantine_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write rankable sheet rows and quarantined rows to separate tables."""
-    out = _out(spark, out_dir, "sheet_quarantine")
+    out = job_folder(spark, out_dir, "sheet_quarantine")
     marked = sr.quarantine_reasons(usage_sheets(spark, data_dir))
     marked.where(F.col("ok")).drop("ok", "reason").write.mode("overwrite").parquet(f"{out}/accepted")
     marked.where(~F.col("ok")).drop("ok").write.mode("overwrite").parquet(f"{out}/quarantined")
@@ -291,7 +292,7 @@ def xlsx_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     cannot be read are listed in ``unreadable`` with the reason, also those
     that a later upload replaced.
     """
-    decoded = stored_decoding(workbook_files(spark, data_dir), _out(spark, out_dir, "scan"))
+    decoded = stored_decoding(workbook_files(spark, data_dir), job_folder(spark, out_dir, "scan"))
     return sheet_rows(decoded)
 
 
@@ -329,7 +330,7 @@ def ingest_uploads(spark: SparkSession, files: DataFrame, out_dir: str, run_id:
                 .where(F.col("_done_at").isNull() | (F.col("modified_at") > F.col("_done_at"))).drop("_done_at"))
     except AnalysisException:
         todo = latest
-    with _persisted(decoded_uploads(todo)) as decoded:
+    with persisted(decoded_uploads(todo)) as decoded:
         sheet_rows(decoded).write.mode("overwrite").partitionBy("year").parquet(f"{rows_path}/run_id={run_id}")
         status = upload_status(decoded).select("file_path", "modified_at", "status", "reason")
         status.write.mode("overwrite").parquet(f"{ledger_path}/run_id={run_id}")
@@ -353,7 +354,7 @@ def quarantined_uploads(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def workbook_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest uploaded workbooks into typed rows, latest upload per path, restartable."""
-    out = _out(spark, out_dir, "workbook_ingest")
+    out = job_folder(spark, out_dir, "workbook_ingest")
     ingest_uploads(spark, workbook_files(spark, data_dir), out, uuid.uuid4().hex)
     return current_ingested_rows(spark, out)
 
@@ -402,7 +403,7 @@ def merge_article_log(spark: SparkSession, log: DataFrame, groups: DataFrame, ou
 def article_master_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the article change log into the stored article table and return the table."""
     return merge_article_log(spark, read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "article_groups"),
-                             _out(spark, out_dir, "article_master"))
+                             job_folder(spark, out_dir, "article_master"))
 
 
 # ---------------------------------------------------------------- report requests
@@ -488,7 +489,7 @@ def request_reports(valid: DataFrame, sheets: DataFrame):
 
 def report_request_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate every report request, run the valid ones and record their status."""
-    out = _out(spark, out_dir, "report_requests")
+    out = job_folder(spark, out_dir, "report_requests")
     sheets = usage_sheets(spark, data_dir)
     requests = read_table(spark, data_dir, "report_requests")
     checked = validate_requests(requests, sheets).persist(StorageLevel.MEMORY_AND_DISK)

@@ -8,6 +8,8 @@ it, so the Parquet scan reads nothing else.
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,10 +32,26 @@ def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_from_path(path_col: str = "file_path"):
     """The 4-digit year in the file name (the last one, if several)."""
-    year = F.regexp_extract(F.col(path_col), r"(\d{4})[^/\d]*$", 1)
+    year = F.regexp_extract(F.col(path_col), r".*(?<![0-9])([0-9]{4})(?![0-9])[^/]*$", 1)
     return F.when(year != "", year.cast("int"))
 
 
+def archived_files(spark: SparkSession, archive: str, year: int) -> DataFrame:
+    """One year's workbooks in an archive folder, as rows like those of uploaded ones.
+
+    The year is that of the file name. The condition is on file metadata, so
+    Spark leaves out the other files when it lists the folder and never opens
+    them. ``file_path`` is relative to the archive.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.xlsx").load(archive)
+    files = files.where(year_from_path("_metadata.file_name") == year)
+    if not files.select("path").limit(1).collect():
+        raise FileNotFoundError(f"no usage workbook for year {year}")
+    root = f"{urlsplit(archive).path.rstrip('/')}/"
+    relative = F.substring("path", F.instr("path", root) + len(root), F.length("path"))
+    return files.select(relative.alias("file_path"), F.col("modificationTime").alias("modified_at"), "content")
+
+
 def latest_uploads(files: DataFrame) -> DataFrame:
     """Per file path only the upload with the latest ``modified_at``.
 
