@@ -10,6 +10,8 @@ order, so results are deterministic.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,15 +106,20 @@ def lateness(records: DataFrame) -> DataFrame:
         F.max("_delay").alias("max_delay_days"))
 
 
-def restated_cells(records: DataFrame, days: int = 5) -> DataFrame:
-    """Cells whose count at month close plus ``days`` differs from the final count.
+def counts_at_close(records: DataFrame, days: int = 5) -> DataFrame:
+    """Each cell's count as known at month close plus ``days``, and its final count.
 
     One row per (cell, record id) first, so both counts are sums over it.
     """
     rec = usable_records(records).withColumn("_on_time", (~late_flag(days)).cast("int"))
     per_record = rec.groupBy(*CELL, "record_id").agg(F.max("_on_time").alias("_on_time"))
-    counts = per_record.groupBy(*CELL).agg(
+    return per_record.groupBy(*CELL).agg(
         F.sum("_on_time").cast("long").alias("at_close"), F.count(F.lit(1)).alias("final"))
+
+
+def restated_cells(records: DataFrame, days: int = 5) -> DataFrame:
+    """Cells whose count at month close plus ``days`` differs from the final count."""
+    counts = counts_at_close(records, days)
     return counts.where(F.col("at_close") != F.col("final")).select(
         "site_code", "year", "item_code", "month", "at_close", "final")
 
@@ -123,11 +130,14 @@ def as_of_cells(records: DataFrame, articles: DataFrame, groups: DataFrame) -> D
 
 
 def duplicate_records(records: DataFrame) -> DataFrame:
-    """Record ids delivered more than once, and whether all copies are equal."""
-    variants = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_id = variants.groupBy("record_id").agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants"))
-    return per_id.where(F.col("copies") > 1).select(
-        "record_id", F.col("copies").cast("long").alias("copies"), (F.col("_variants") == 1).alias("identical"))
+    """Record ids delivered more than once, and whether all copies are equal.
+
+    The ids are counted first; only the rows of repeated ones are compared.
+    """
+    copies = records.groupBy("record_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    variants = records.join(copies.select("record_id"), "record_id", "left_semi").select(*records.columns).distinct() \
+        .groupBy("record_id").agg((F.count(F.lit(1)) == 1).alias("identical"))
+    return copies.join(variants, "record_id").select("record_id", "copies", "identical")
 
 
 def current_article_table(articles: DataFrame, groups: DataFrame) -> DataFrame:
@@ -140,24 +150,20 @@ def current_article_table(articles: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def heavy_hitters(records: DataFrame, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
-    """Articles holding at least ``phi`` of a site's month, with their counts.
+    """Articles holding at least ``phi`` of a site's month, with estimated counts.
 
-    Counting is a single aggregation pass whose state Spark keeps per task and
-    spills when it outgrows memory; partial aggregation before the shuffle
-    bounds what each (site, month) receives to one row per article and map
-    task.  The counts are exact, so ``est`` meets the ``eps`` error bound with
-    no error at all.
+    A frequent-items sketch per site and month tracks some 3 / ``eps`` articles,
+    however many there are, and merges across tasks. It never counts an article
+    below its true count, and at most ``eps`` of the month's total above it.
     """
-    if not 0 < eps < phi <= 1:
-        raise ValueError("need 0 < eps < phi <= 1")
+    if not 0 < eps < phi / 2 <= 0.5:
+        raise ValueError("need 0 < eps < phi / 2 and phi <= 1")
     month = ["site_code", "year", "month"]
-    rec = usable_records(records)
-    counts = rec.groupBy(*month, "item_code").agg(F.count(F.lit(1)).alias("est"))
-    # one row per site and month, aggregated from the counts rather than a window
-    # that would gather every article of a month into one task
-    totals = counts.groupBy(*month).agg(F.sum("est").alias("_total"))
-    return (counts.join(totals, month).where(F.col("est") >= F.lit(phi) * F.col("_total"))
-            .select(*month, "item_code", "est"))
+    most, tracked = math.ceil(1 / (phi - eps)), math.ceil(3 / eps)
+    found = usable_records(records).groupBy(*month).agg(
+        F.count(F.lit(1)).alias("_total"), F.call_function("approx_top_k", "item_code", F.lit(most), F.lit(tracked)).alias("_top"))
+    return found.select(*month, "_total", F.inline("_top")).where(F.col("count") >= F.lit(phi) * F.col("_total")).select(
+        *month, F.col("item").alias("item_code"), F.col("count").alias("est"))
 
 
 def distinct_users(records: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -279,7 +285,7 @@ def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_usage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of per-article monthly usage counts per site and month."""
-    return usage_quantiles(usage_cells(*_inputs(spark, data_dir)))
+    return usage_quantiles(count_usages(read_table(spark, data_dir, "usage_records")))
 
 
 # ================================================================ SQL statements of the results

@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from contextlib import contextmanager
 
 from pyarrow import fs as pafs
 
@@ -23,16 +24,23 @@ def _resolve(path: str):
     return pafs.LocalFileSystem(), path
 
 
-def write_file_atomic(path: str, data: bytes) -> None:
+@contextmanager
+def atomic_output(path: str):
+    """A stream to a new file that takes its name once it is complete."""
     filesystem, target = _resolve(path)
     folder, name = posixpath.split(target)
     filesystem.create_dir(folder, recursive=True)
     temporary = posixpath.join(folder, f".{name}.{uuid.uuid4().hex}.tmp")
     with filesystem.open_output_stream(temporary) as out:
-        out.write(data)
+        yield out
     filesystem.move(temporary, target)
 
 
+def write_file_atomic(path: str, data: bytes) -> None:
+    with atomic_output(path) as out:
+        out.write(data)
+
+
 def read_file(path: str) -> bytes:
     filesystem, target = _resolve(path)
     with filesystem.open_input_stream(target) as src:

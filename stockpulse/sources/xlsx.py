@@ -26,8 +26,8 @@ import math
 import re
 import zipfile
 import xml.etree.ElementTree as ET
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -304,19 +304,37 @@ def _cell_xml(ref: str, value) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
-def sheet_xml(header: list[str], rows: list[tuple]) -> str:
-    lines = ['<?xml version="1.0" encoding="UTF-8" standalone="yes"?>',
-             f'<worksheet xmlns="{MAIN_NS}"><sheetData>']
-    for r, values in enumerate([tuple(header)] + [tuple(x) for x in rows], start=1):
+def sheet_xml(header: list[str], rows: Iterable[tuple]) -> Iterator[str]:
+    """The XML text of a sheet, row by row."""
+    yield ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+           f'<worksheet xmlns="{MAIN_NS}"><sheetData>')
+    for r, values in enumerate(chain([header], rows), start=1):
         cells = "".join(_cell_xml(f"{_col_letters(i)}{r}", v) for i, v in enumerate(values))
-        lines.append(f'<row r="{r}">{cells}</row>')
-    lines.append("</sheetData></worksheet>")
-    return "".join(lines)
+        yield f'<row r="{r}">{cells}</row>'
+    yield "</sheetData></worksheet>"
 
 
 def workbook_bytes(sheets: list[tuple[str, list[str], list[tuple]]]) -> bytes:
     """An XLSX file with one sheet per (name, header, rows), in the given order."""
-    n = len(sheets)
+    buf = io.BytesIO()
+    write_workbook(buf, sheets)
+    return buf.getvalue()
+
+
+def write_workbook(stream, sheets: list[tuple[str, list[str], Iterable[tuple]]]) -> None:
+    """Write an XLSX file as its rows come, without holding a sheet in memory."""
+    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path, text in _workbook_parts([name for name, _, _ in sheets]).items():
+            zf.writestr(path, text)
+        for i, (_, header, rows) in enumerate(sheets, start=1):
+            with zf.open(f"xl/worksheets/sheet{i}.xml", "w", force_zip64=True) as part:
+                for text in sheet_xml(header, rows):
+                    part.write(text.encode())
+
+
+def _workbook_parts(names: list[str]) -> dict[str, str]:
+    """The parts of a workbook besides its sheets, by path."""
+    n = len(names)
     content_types = (
         '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
         '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
@@ -337,7 +355,7 @@ def workbook_bytes(sheets: list[tuple[str, list[str], list[tuple]]]) -> bytes:
         '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
         f'<workbook xmlns="{MAIN_NS}" xmlns:r="{REL_NS}"><sheets>'
         + "".join(f'<sheet name="{escape(name, {chr(34): "&quot;"})}" sheetId="{i}" r:id="rId{i}"/>'
-                  for i, (name, _, _) in enumerate(sheets, start=1))
+                  for i, name in enumerate(names, start=1))
         + "</sheets></workbook>")
     wb_rels = (
         '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
@@ -346,15 +364,8 @@ def workbook_bytes(sheets: list[tuple[str, list[str], list[tuple]]]) -> bytes:
                   'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
                   f'Target="worksheets/sheet{i}.xml"/>' for i in range(1, n + 1))
         + "</Relationships>")
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        zf.writestr("[Content_Types].xml", content_types)
-        zf.writestr("_rels/.rels", root_rels)
-        zf.writestr("xl/workbook.xml", workbook)
-        zf.writestr("xl/_rels/workbook.xml.rels", wb_rels)
-        for i, (_, header, rows) in enumerate(sheets, start=1):
-            zf.writestr(f"xl/worksheets/sheet{i}.xml", sheet_xml(header, rows))
-    return buf.getvalue()
+    return {"[Content_Types].xml": content_types, "_rels/.rels": root_rels, "xl/workbook.xml": workbook,
+            "xl/_rels/workbook.xml.rels": wb_rels}
 
 
 def sheet_names(content: bytes) -> list[str]:

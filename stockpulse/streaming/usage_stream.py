@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 
 from stockpulse.operators.ranking import top_rows
 from stockpulse.operators.usage import CELL, late_flag, usable_records, with_current_group
+from stockpulse.params import check_group_n
+from stockpulse.plans.record_reports import site_group_top
 from stockpulse.sources import files as file_io
 
 COUNT_SCHEMA = "site_code string, item_code string, usages bigint, epoch long, year int, month int"
@@ -171,6 +173,16 @@ def stored_top(spark: SparkSession, out_dir: str, articles: DataFrame, groups: D
         "site_code", "year", "month", "rank", "item_group", "item_code", "usages")
 
 
+def stored_group_top(spark: SparkSession, out_dir: str, articles: DataFrame, groups: DataFrame, top_n: int) -> DataFrame:
+    """The top-N list of every site, article group and month, from the counts stored so far.
+
+    Lists are ranked when read: an article that changes its group moves to the
+    other lists at once, also in months that no new record touches.
+    """
+    check_group_n(top_n)
+    return site_group_top(stored_counts(spark, out_dir, articles, groups), top_n)
+
+
 # ---------------------------------------------------------------- late records
 
 LATE_SCHEMA = ("site_code string, item_code string, on_time bigint, quarantined bigint, year int, month int")
