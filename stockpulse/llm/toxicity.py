@@ -2,6 +2,8 @@
 
 A text is the average of the embeddings of its words' character n-grams, with
 word ends marked, and a linear softmax layer turns that average into a score.
+Only n-grams that tell the two kinds of document apart have an embedding, so a
+few insults are not lost in a long text.
 Embeddings and layer are trained together.  A misspelt insult shares most of
 its n-grams with the right spelling, so it scores alike without being seen.
 
@@ -27,7 +29,9 @@ NGRAMS = (3, 4, 5)
 BUCKET_BITS = 20
 MIN_DOCS = 5  # n-grams of fewer labelled documents are left out: they would only mark those documents
 MAX_LABELLED = 6000  # labelled documents that the model is fitted on, at most half of them of one kind
-BLANKS = 400  # zero vectors that join every average, so that a few n-grams alone decide little
+MIN_CHI2 = 30.0  # n-grams that occur alike in both kinds of document say nothing and are left out
+BLANKS = 30  # zero vectors that join every average, so that a few n-grams alone decide little
+MIN_STEPS = 600  # few labelled documents are gone through more often
 MULTIPLIER = np.uint32(2654435761)
 CHARS_AT_ONCE = 400_000
 
@@ -48,8 +52,9 @@ class ToxicityModel:
     def _means(self, texts: list[str]) -> np.ndarray:
         total, count = np.zeros(len(texts)), np.zeros(len(texts))
         for buckets, valid, starts in ngram_buckets(texts):
-            total += np.add.reduceat(np.where(valid, self.weights[buckets], 0).astype(np.float64), starts)
-            count += np.add.reduceat(valid.astype(np.float64), starts)
+            weights = np.where(valid, self.weights[buckets], 0).astype(np.float64)
+            total += np.add.reduceat(weights, starts)
+            count += np.add.reduceat((weights != 0).astype(np.float64), starts)
         return total / (count + BLANKS)
 
 
@@ -85,15 +90,21 @@ def ngram_buckets(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np
             yield np.concatenate([mixed, fill]), np.concatenate([inner, fill > 0]), starts
 
 
-def ngram_shares(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram buckets of a text and the share that each has among its n-grams."""
-    found = np.concatenate([buckets[valid] for buckets, valid, _ in ngram_buckets([text])])
-    ids, counts = np.unique(found, return_counts=True)
-    return ids, counts / (len(found) + BLANKS)
+def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram buckets of a text and how often each occurs."""
+    return np.unique(np.concatenate([buckets[valid] for buckets, valid, _ in ngram_buckets([text])]), return_counts=True)
+
+
+def telling(in_toxic: np.ndarray, in_others: np.ndarray, n_toxic: int, n_others: int) -> np.ndarray:
+    """The chi-squared statistic of each n-gram's documents of both kinds."""
+    n, found = n_toxic + n_others, in_toxic + in_others
+    odds = in_toxic * (n_others - in_others) - in_others * (n_toxic - in_toxic)
+    return n * odds.astype(np.float64) ** 2 / np.maximum(found * (n - found) * float(n_toxic) * n_others, 1)
 
 
 def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, min_docs: int = MIN_DOCS,
-        dims: int = 8, epochs: int = 8, batch: int = 64, rate: float = 0.05, seed: int = 7) -> ToxicityModel:
+        dims: int = 8, epochs: int = 8, batch: int = 64, rate: float = 0.05, seed: int = 7,
+        min_chi2: float = MIN_CHI2) -> ToxicityModel:
     """Train embeddings and softmax layer together on bags of n-grams.
 
     Both kinds of label weigh the same in all.  Without both kinds there is
@@ -104,41 +115,42 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, min_docs:
     if not toxic.any() or toxic.all():
         share = np.clip(toxic.mean() if len(labels) else 0.0, 1e-6, 1 - 1e-6)
         return ToxicityModel(weights, float(np.log(share / (1 - share))))
-    documents = np.zeros(len(weights), np.int32)
-    for ids, _ in bags:  # an n-gram occurs once in a bag
-        documents[ids] += 1
-    known = documents >= min_docs
+    documents = np.zeros((2, len(weights)), np.int64)
+    for (ids, _), label in zip(bags, toxic.astype(int), strict=True):  # an n-gram occurs once in a bag
+        documents[label, ids] += 1
+    known = (documents.sum(0) >= min_docs) & (telling(documents[1], documents[0], toxic.sum(), (~toxic).sum()) >= min_chi2)
     used, place = np.flatnonzero(known), np.cumsum(known, dtype=np.int32) - 1
-    bags = [(place[ids[known[ids]]], shares[known[ids]]) for ids, shares in bags]
+    # The last embedding is that of the blanks, so that texts without a known n-gram count too.
+    bags = [(np.append(place[ids[known[ids]]], len(used)), np.append(counts[known[ids]], BLANKS)) for ids, counts in bags]
+    bags = [(ids, counts / counts.sum()) for ids, counts in bags]
     rng = np.random.default_rng(seed)
-    params = [rng.uniform(-0.5, 0.5, (len(used), dims)).astype(np.float32),
+    params = [rng.uniform(-0.5, 0.5, (len(used) + 1, dims)).astype(np.float32),
               rng.uniform(-0.5, 0.5, (dims, 2)).astype(np.float32), np.zeros(2, np.float32)]
+    params[0][-1] = 0
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
     cost = np.where(toxic, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
     target = np.stack([~toxic, toxic], 1).astype(np.float32)
     step = 0
-    for _ in range(epochs):
+    for _ in range(max(epochs, -(-MIN_STEPS * batch // len(bags)))):
         order = rng.permutation(len(bags))
         for chosen in np.split(order, range(batch, len(order), batch)):
-            kept = [i for i in chosen if len(bags[i][0])]
-            if not kept:
-                continue
-            ids = np.concatenate([bags[i][0] for i in kept])
-            share = np.concatenate([bags[i][1] for i in kept]).astype(np.float32)[:, None]
-            sizes = [len(bags[i][0]) for i in kept]
+            ids = np.concatenate([bags[i][0] for i in chosen])
+            share = np.concatenate([bags[i][1] for i in chosen]).astype(np.float32)[:, None]
+            sizes = [len(bags[i][0]) for i in chosen]
             hidden = np.add.reduceat(params[0][ids] * share, np.cumsum([0, *sizes])[:-1])
             logits = hidden @ params[1] + params[2]
             odds = np.exp(logits - logits.max(1, keepdims=True))
-            error = (odds / odds.sum(1, keepdims=True) - target[kept]) * cost[kept, None].astype(np.float32) / len(kept)
+            error = (odds / odds.sum(1, keepdims=True) - target[chosen]) * cost[chosen, None].astype(np.float32) / len(chosen)
             per_ngram = np.repeat(error @ params[1].T, sizes, axis=0) * share
-            grown = np.stack([np.bincount(ids, per_ngram[:, d], len(used)) for d in range(dims)], 1)
+            grown = np.stack([np.bincount(ids, per_ngram[:, d], len(used) + 1) for d in range(dims)], 1)
             step += 1
             for param, (mean, square), slope in zip(
                     params, moments, (grown.astype(np.float32), hidden.T @ error, error.sum(0)), strict=True):
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope * slope - square)
                 param -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    weights[used] = params[0] @ (params[1][:, 1] - params[1][:, 0])
+            params[0][-1] = 0
+    weights[used] = params[0][:-1] @ (params[1][:, 1] - params[1][:, 0])
     return ToxicityModel(weights, float(params[2][1] - params[2][0]))
 
 
@@ -158,19 +170,19 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [ngram_shares(text) for text in batch["text"]]
+            found = [ngram_counts(text) for text in batch["text"]]
             yield pd.DataFrame({"key": batch["key"], "label": batch["label"],
                                 "ids": [ids.astype("<i4").tobytes() for ids, _ in found],
-                                "shares": [shares.astype("<f4").tobytes() for _, shares in found]})
+                                "counts": [counts.astype("<i4").tobytes() for _, counts in found]})
 
     texts = docs.select(docs[id_col].alias("key"), text_of(docs[text_col]).alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
     # The chosen ids are few by construction, so sending them to every executor saves moving any text.
     found = saved(texts.join(F.broadcast(chosen), "key").mapInPandas(
-        bags, f"key {kind}, label int, ids binary, shares binary"), "labelled-ngrams")
+        bags, f"key {kind}, label int, ids binary, counts binary"), "labelled-ngrams")
     # One partition at a time, as packed numbers, so that the driver holds little besides the bags themselves.
-    rows = sorted(((r["key"], r["label"], r["ids"], r["shares"]) for r in found.toLocalIterator()), key=lambda r: r[:2])
-    return fit([(np.frombuffer(ids, "<i4"), np.frombuffer(shares, "<f4")) for _, _, ids, shares in rows],
+    rows = sorted(((r["key"], r["label"], r["ids"], r["counts"]) for r in found.toLocalIterator()), key=lambda r: r[:2])
+    return fit([(np.frombuffer(ids, "<i4"), np.frombuffer(counts, "<i4")) for _, _, ids, counts in rows],
                np.array([label for _, label, _, _ in rows], int))
 
 

@@ -192,6 +192,14 @@ def test_secrets_are_found_judged_and_masked(spark):
     assert [s[:3] for s in spans[6]] == [("assign", 0, 26)] and spans[10] == [("opaque", 7, 31, True)]
 
 
+def test_secrets_in_many_repositories_of_one_owner_are_examples(spark):
+    # Made-up credentials.
+    texts = ["text %d with token=Ab1Cd2Ef3Gh4" % i for i in range(6)] + ["secret=Zz9Yy8Xx7Ww6"]
+    docs = documents(spark, texts).withColumn("source", F.lit("one"))
+    found = {r["doc_id"]: [s["live"] for s in r["secrets"]] for r in secrets.with_secrets(docs, max_repositories=5).collect()}
+    assert found == {**{i: [False] for i in range(6)}, 6: [True]}
+
+
 @pytest.mark.parametrize(("weights", "blocks"), [
     ({"a": 5.0, "b": 3.0, "c": 1.5, "d": 0.5}, {"a": 900, "b": 500, "c": 600, "d": 100}),
     ({"a": 19.0} | {f"s{i}": 1.0 for i in range(19)}, {"a": 9500} | {f"s{i}": 500 for i in range(19)}),
@@ -291,6 +299,27 @@ def test_fingerprints_tell_equal_edited_and_other_texts(spark):
     assert [tuple(p)[:2] for p in trees.select(changed_paragraphs(F.col("a"), F.col("b"))).first()[0]] == [(1, 1)]
 
 
+def test_texts_that_keep_three_quarters_stay_alike(spark):
+    texts = [prose(i, n) for i, n in enumerate([16, 20, 60, 400])] + ["x" * 200, "!" * 700, "- " * 90]
+    edited = [text[:len(text) - len(text) // 4] + "Z" * (len(text) // 4) for text in texts]
+    rows = spark.createDataFrame(list(zip(texts, edited)), "text string, edited string")
+    rows = with_fingerprints(with_fingerprints(rows), "edited", "other").select("text", likeness(F.col("fingerprint"), F.col("other")))
+    scores = {text: score for text, score in rows.collect()}
+    assert all(0.3 < score < 1 for score in scores.values()), scores
+
+
+def test_toxicity_scores_follow_their_definition(spark):
+    # Made-up labels: texts with the word "badword" are toxic.
+    texts = [prose(i) + " badword" * (i % 3 == 0) for i in range(90)]
+    docs = documents(spark, texts)
+    model = toxicity.train(docs, docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic")))
+    for row in toxicity.with_toxicity(docs, model).collect():
+        ids, counts = toxicity.ngram_counts(row["text"])
+        weights = model.weights[ids].astype(float)
+        margin = model.bias + weights @ counts / (counts[weights != 0].sum() + toxicity.BLANKS)
+        assert row["score"] == pytest.approx(1 / (1 + np.exp(-margin))) and (row["score"] >= 0.5) == (row["doc_id"] % 3 == 0)
+
+
 def test_all_operators_take_odd_and_empty_tables(spark, odd):
     labels = odd.select("doc_id", F.lit(1).alias("toxic"))
     for docs in (odd, odd.limit(0)):
