@@ -1,9 +1,9 @@
 """Secrets in documents, judged by who else holds them.
 
 Patterns find candidates.  Across the whole corpus, the hash of each candidate
-is counted by distinct repositories and owners.  A value that many owners hold
-is an example copied from documentation; one that few owners hold looks like a
-live credential.
+is counted by distinct repositories and owners.  A value that many owners or
+repositories hold is an example copied from documentation; one that few hold
+looks like a live credential.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ BASE_KINDS = [
 OPAQUE = ("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{24,}", 0, 24)
 KIND_NAMES = [kind[0] for kind in (*BASE_KINDS, OPAQUE)]
 MAX_OWNERS = 2  # a secret with more owners is a copied example
+MAX_REPOSITORIES = 50  # so is one in more repositories, even if one owner holds them all
 MASK = "[secret]"
 
 
@@ -75,12 +76,12 @@ def ownership(candidates: DataFrame) -> DataFrame:
 
 
 def with_secrets(docs: DataFrame, text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source",
-                 max_owners: int = MAX_OWNERS) -> DataFrame:
+                 max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """Every row of ``docs`` with ``secrets``, an array ordered by start, then kind.
 
     Each secret has ``kind, start, end`` (code points, end exclusive),
     ``secret_start``, ``n_repositories``, ``n_owners`` and ``live``: at most
-    ``max_owners`` owners hold it.  Opaque tokens are listed only if live.
+    ``max_owners`` owners and ``max_repositories`` repositories hold it.  Opaque tokens are listed only if live.
     Null and empty texts have none; repeated rows stay repeated; a column
     named ``secrets`` is replaced.
 
@@ -93,7 +94,7 @@ def with_secrets(docs: DataFrame, text_col: str = "text", repository_col: str =
                         candidate_spans(text_of(text_col)).alias("spans")).where(F.size("spans") > 0)
     found = saved(found, "secret-candidates")
     owners = ownership(found.select(F.explode("spans.secret").alias("secret"), "repository", "owner"))
-    live = F.col("n_owners") <= max_owners
+    live = (F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories)
     kinds = F.array(*[F.lit(name) for name in KIND_NAMES])
     secrets = found.dropDuplicates(["text_key"]).select("text_key", F.explode("spans").alias("span")) \
         .select("text_key", "span.*").join(owners, "secret") \
