@@ -1,7 +1,7 @@
 """Document fingerprints: a hash tree over sections, paragraphs and sentences.
 
 A section ends with a blank line, a paragraph with a line break, a sentence
-with its closing marks or after 160 characters.  Together the sentences cover
+with its closing marks or after 48 characters.  Together the sentences cover
 every character, so two texts are equal exactly when their roots are.  Where
 the roots differ, only branches with differing digests need a look.
 """
@@ -15,7 +15,8 @@ from stockpulse.llm.common import let, text_of
 
 SECTION = r"(?s).+?(?:\n[ \t\r]*\n|\z)"
 PARAGRAPH = r"[^\n]*\n|[^\n]+"
-SENTENCE = r"[^.!?\n]{1,160}[.!?]*\n?|[.!?]+\n?|\n"
+#: Short stretches, so that an edit of a few words leaves most of even a short text as it was.
+SENTENCE = r"[^.!?\n]{1,48}[.!?]{0,8}\n?|[.!?]{1,32}\n?|\n"
 LEAF_BYTES = 5  # of a sentence in a fingerprint: four of its digest, one for its length
 
 
@@ -51,7 +52,7 @@ def fingerprint(tree: Column) -> Column:
     """The tree as a string: the root's digest, a colon, and base64 of five bytes per sentence."""
     sentences = F.flatten(F.flatten(tree["children"]["children"])["children"])
     leaves = F.transform(sentences, lambda s: F.concat(
-        F.substring(s["digest"], 1, 8), F.lpad(F.hex(F.least(s["n_chars"], F.lit(255)).cast("long")), 2, "0")))
+        F.substring(s["digest"], 1, 8), F.lpad(F.hex(s["n_chars"].cast("long")), 2, "0")))
     return F.concat(tree["digest"], F.lit(":"), F.base64(F.unhex(F.array_join(leaves, ""))))
 
 
