@@ -56,7 +56,8 @@ def damaged(content, how):
                 at = data.find(mark, at + 1)
         return bytes(data)
     info = zipfile.ZipFile(io.BytesIO(content)).getinfo("xl/worksheets/sheet1.xml")
-    at = info.header_offset + 30 + len(info.filename) + 5
+    extra = int.from_bytes(content[info.header_offset + 28:info.header_offset + 30], "little")
+    at = info.header_offset + 30 + len(info.filename) + extra + 5  # within the compressed sheet
     return content[:at] + bytes([content[at] ^ 0xFF]) + content[at + 1:]
 
 
