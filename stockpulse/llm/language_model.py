@@ -1,11 +1,12 @@
 """Log-probabilities of texts under a log-bilinear neural language model.
 
 The model predicts a token from the four before it: their vectors, weighted by
-position, add up to one vector, whose products with the vectors of all outputs
-give the next token's scores.  Frequent words are outputs of their own; the
-others are grouped into classes by their ending, and a word's share of its
-class follows its count.  Every probability is normalised over the whole
-vocabulary.
+position, add up to one vector, whose products with the vectors of possible
+outputs give the next token's scores.  It predicts in two steps, both from
+that vector: first one of the most frequent words or a class of words with
+like endings, then the word within its class.  Words too rare for vectors of
+their own are one output of their class together, shared out by their counts.
+Every probability is normalised over the whole vocabulary.
 
 Training uses noise-contrastive estimation: the model learns to tell the
 corpus from words drawn by frequency.  Each task trains on all text that it
@@ -29,17 +30,25 @@ from stockpulse.llm.common import saved, text_of
 from stockpulse.sources.tables import read_table
 
 CLASSES = 64
-OUTPUTS = 256  # the end token, 191 frequent words, and the classes
+FREQUENT = 192  # the end token and the most frequent words, which the first step tells apart
+OUTPUTS = FREQUENT + CLASSES
+WORDS = 8192  # most frequent words, with vectors of their own
+UNITS = WORDS + CLASSES  # these, and for each class all its other words as one
 CONTEXT = 4
 DIMS = 16
-NOISE = 32
+NOISE = 32  # noise outputs of the first step, shared by a batch
+CLASS_NOISE = 2  # noise words of the second step, for each token
+RATE = 0.1  # of training
+POOL = 1 << 18  # noise words to draw from
 KNOWN_WORDS = 200_000  # most frequent words, whose counts every task holds; the rest are looked up by a join
 CACHED_WORDS = 400_000
 HASH_BITS = 56
 WORD = 1 << 62  # set in the code of every word, so that no code is a small number
 END = WORD - 1
-BATCH = 2048  # tokens of a training step
+BATCH = 1024  # tokens of a training step
 TOKENS_AT_ONCE = 1024
+TINY = 1e-9
+SLICES = 16  # parts in which the parameters are averaged
 
 
 def word_code(word: bytes) -> int:
@@ -72,95 +81,136 @@ class Codes(dict):
 
 @dataclass
 class Network:
-    """Parameters: vectors of context tokens and of outputs, position weights, and output biases."""
+    """Parameters: context vectors of units, vectors of both steps' outputs (bias last), and position weights.
 
+    ``first`` has the first step's output for each unit.
+    """
+
+    first: np.ndarray
     context: np.ndarray
     output: np.ndarray
+    word: np.ndarray
     position: np.ndarray
-    bias: np.ndarray
 
     @classmethod
-    def start(cls, counts: np.ndarray) -> Network:
-        """Parameters that predict every output by its frequency."""
+    def start(cls, first: np.ndarray, weights: np.ndarray) -> Network:
+        """Parameters that predict every unit by its weight; units without any are never predicted."""
         rng = np.random.default_rng(11)
-        return cls(rng.normal(0, 0.5, (OUTPUTS, DIMS)).astype(np.float32), np.zeros((OUTPUTS, DIMS), np.float32),
-                   np.ones((CONTEXT, DIMS), np.float32), np.log((counts + 1) / (counts + 1).sum()).astype(np.float32))
+        weights = np.maximum(weights, TINY)
+        of_outputs = np.maximum(np.bincount(first, weights, OUTPUTS), TINY)
+        output, word = np.zeros((OUTPUTS, DIMS + 1), np.float32), np.zeros((UNITS, DIMS + 1), np.float32)
+        output[:, DIMS] = np.log(of_outputs / of_outputs.sum())
+        word[:, DIMS] = np.log(weights / of_outputs[first])
+        return cls(first, rng.normal(0, 0.5, (UNITS, DIMS)).astype(np.float32), output, word,
+                   np.ones((CONTEXT, DIMS), np.float32))
 
     def parts(self) -> list[np.ndarray]:
-        return [self.context, self.output, self.position, self.bias]
+        return [self.context, self.output, self.word, self.position]
 
     def flat(self) -> np.ndarray:
         return np.concatenate([p.ravel() for p in self.parts()])
 
     def filled(self, values: np.ndarray) -> Network:
         ends = np.cumsum([p.size for p in self.parts()])[:-1]
-        return Network(*[v.reshape(p.shape).astype(np.float32)
-                         for v, p in zip(np.split(values, ends), self.parts(), strict=True)])
+        return Network(self.first, *[v.reshape(p.shape).astype(np.float32)
+                                     for v, p in zip(np.split(values, ends), self.parts(), strict=True)])
 
     def predicted(self, before: np.ndarray) -> np.ndarray:
-        """The vector that each column of ``before``, the outputs of the preceding tokens, predicts."""
-        weighted = self.context * self.position[:, None] / CONTEXT
-        return sum(vectors.take(outputs, axis=0) for vectors, outputs in zip(weighted, before, strict=True))
+        """The vector that each column of ``before``, the units of the preceding tokens, predicts, and a one."""
+        hidden = np.ones((before.shape[1], DIMS + 1), np.float32)
+        hidden[:, :DIMS] = sum(self.context.take(units, axis=0) * weights
+                               for units, weights in zip(before, self.position / CONTEXT, strict=True))
+        return hidden
 
     def log_probabilities(self, before: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Natural log-probability of each target, normalised over all outputs."""
-        found, ones = np.empty(len(targets)), np.ones(OUTPUTS, np.float32)
-        weights = np.vstack([self.output.T, self.bias])
-        hidden = np.ones((TOKENS_AT_ONCE, DIMS + 1), np.float32)  # the last column adds the bias
-        space = np.empty((TOKENS_AT_ONCE, OUTPUTS), np.float32)
-        for at in range(0, len(targets), TOKENS_AT_ONCE):
-            part = slice(at, at + TOKENS_AT_ONCE)
-            n = len(targets[part])
-            hidden[:n, :DIMS] = self.predicted(before[:, part])
-            scores = np.matmul(hidden[:n], weights, out=space[:n])
-            chosen = scores[np.arange(len(scores)), targets[part]]
-            # Training keeps the scores of all rows near log-probabilities; only far larger ones must be lowered.
-            if top := max(scores.max() - 80, 0):
-                scores -= top
-            found[part] = chosen - top - np.log(np.exp(scores, out=scores) @ ones)
+        """Natural log-probability of each target unit, normalised over all units."""
+        hidden, first = self.predicted(before), self.first[targets]
+        found = _log_share(hidden, self.output.T, first)
+        by_class, members = np.argsort(first, kind="stable"), np.argsort(self.first, kind="stable")
+        steps = np.arange(FREQUENT, OUTPUTS + 1)
+        token_ends, member_ends = np.searchsorted(first[by_class], steps), np.searchsorted(self.first[members], steps)
+        place = np.empty(UNITS, np.int64)
+        place[members] = np.arange(UNITS)
+        for k in range(CLASSES):
+            tokens, words = by_class[token_ends[k]:token_ends[k + 1]], members[member_ends[k]:member_ends[k + 1]]
+            if len(tokens):
+                found[tokens] += _log_share(hidden[tokens], self.word[words].T, place[targets[tokens]] - member_ends[k])
         return found
 
 
+def _log_share(hidden: np.ndarray, weights: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each row of ``hidden``: the log of the chosen column's share in the softmax over all columns."""
+    found, ones = np.empty(len(chosen)), np.ones(weights.shape[1], np.float32)
+    space = np.empty((min(TOKENS_AT_ONCE, len(chosen)), weights.shape[1]), np.float32)
+    for at in range(0, len(chosen), TOKENS_AT_ONCE):
+        part = slice(at, at + TOKENS_AT_ONCE)
+        n = len(chosen[part])
+        scores = np.matmul(hidden[part], weights, out=space[:n])
+        own = scores[np.arange(n), chosen[part]]
+        # Training keeps the scores of all rows near log-probabilities; only far larger ones must be lowered.
+        if top := max(scores.max() - 80, 0):
+            scores -= top
+        found[part] = own - top - np.log(np.exp(scores, out=scores) @ ones)
+    return found
+
+
 class Trainer:
     """Noise-contrastive estimation with step sizes that adapt to each parameter."""
 
-    def __init__(self, network: Network, noise: np.ndarray, seed: int, rate: float = 0.05):
-        self.net, self.noise, self.rate = network, noise, rate
+    def __init__(self, network: Network, weights: np.ndarray, seed: int, rate: float = RATE):
+        self.net, self.rate = network, rate
         self.rng = np.random.default_rng(seed)
-        self.squares = [np.full_like(p, 1e-3) for p in network.parts()]
-        self.log_noise = np.log(NOISE * noise).astype(np.float32)
+        self.squares = [np.ones_like(p) for p in network.parts()]
+        self.cells = [np.arange(p.size).reshape(p.shape) for p in network.parts()]  # places in the flat arrays
+        self.noise = np.bincount(network.first, weights, OUTPUTS) / weights.sum()
+        self.log_noise = np.log(NOISE * np.maximum(self.noise, TINY)).astype(np.float32)
+        # Every unit with a weight stands in the pool by it, at least once, beside the others of its class.
+        copies = np.ceil(weights / weights.sum() * POOL).astype(np.int64)
+        by_class = np.argsort(network.first, kind="stable")
+        self.pool = np.repeat(by_class, copies[by_class])
+        self.sizes = np.bincount(network.first, copies, OUTPUTS).astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.log_word_noise = np.log(
+            CLASS_NOISE * np.maximum(copies, TINY) / np.maximum(self.sizes, 1)[network.first]).astype(np.float32)
 
     def step(self, before: np.ndarray, targets: np.ndarray) -> None:
-        """One step on a batch; its ``NOISE`` noise words are shared by all its tokens."""
-        net, n = self.net, len(targets)
+        """One step on a batch of tokens, given as units."""
+        net, first = self.net, self.net.first[targets]
         drawn = self.rng.choice(OUTPUTS, NOISE, p=self.noise)
-        hidden, own, others = net.predicted(before), net.output.take(targets, axis=0), net.output[drawn]
-        real = np.einsum("ij,ij->i", hidden, own) + net.bias[targets] - self.log_noise[targets]
-        fake = hidden @ others.T + (net.bias[drawn] - self.log_noise[drawn])
-        real = (1 / (1 + np.exp(-real)) - 1) / n
-        fake = np.float32(1 / n) / (1 + np.exp(-fake))
+        hidden, own, others = net.predicted(before), net.output.take(first, axis=0), net.output[drawn]
+        real = _logistic(np.einsum("ij,ij->i", hidden, own) - self.log_noise[first]) - 1
+        fake = _logistic(hidden @ others.T - self.log_noise[drawn])
         slope = real[:, None] * own + fake @ others
-        output, bias = _summed([targets], real[:, None] * hidden)[0], np.bincount(targets, real, OUTPUTS)
-        np.add.at(output, drawn, (fake.T @ hidden).astype(np.float64))
-        np.add.at(bias, drawn, (np.ones(n, np.float32) @ fake).astype(np.float64))
-        slopes = _summed(before, slope / CONTEXT)
-        context = (slopes * net.position[:, None]).sum(0)
-        position = (slopes * net.context).sum(1)
-        for param, square, change in zip(net.parts(), self.squares, (context, output, position, bias), strict=True):
+
+        inner = np.flatnonzero(first >= FREQUENT)
+        of_class, inner_hidden = first[inner], hidden[inner]
+        places = self.rng.random((CLASS_NOISE, len(inner)), np.float32) * self.sizes[of_class]
+        words = np.vstack([targets[inner], self.pool[self.starts[of_class] + places.astype(np.int64)]])
+        vectors = net.word.take(words, axis=0)
+        wrong = _logistic(np.einsum("kij,ij->ki", vectors, inner_hidden) - self.log_word_noise[words])
+        wrong[0] -= 1
+        slope[inner] += np.einsum("ki,kij->ij", wrong, vectors)
+
+        slope = slope[:, :DIMS] / CONTEXT
+        position = np.stack([np.einsum("ij,ij->j", net.context.take(units, axis=0), slope) for units in before])
+        changes = [(before, slope * net.position[:, None]),
+                   (np.append(first, drawn), np.vstack([real[:, None] * hidden, fake.T @ hidden])),
+                   (words, wrong[:, :, None] * inner_hidden), (np.arange(CONTEXT), position)]
+        for param, square, cells, (rows, values) in zip(net.parts(), self.squares, self.cells, changes, strict=True):
+            change = np.zeros_like(param)
+            np.add.at(change.ravel(), cells.take(rows.ravel(), axis=0).ravel(), values.ravel())
             square += change * change
             param -= self.rate * change / np.sqrt(square)
 
 
-def _summed(outputs: np.ndarray | list[np.ndarray], values: np.ndarray) -> np.ndarray:
-    """For each list of outputs, one per row of ``values``: the sum of the rows of every output."""
-    columns = np.ascontiguousarray(values.T, np.float64)
-    return np.stack([np.stack([np.bincount(own, column, OUTPUTS) for column in columns], 1) for own in outputs])
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-values))
 
 
 def with_context(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For the tokens of all documents: the outputs before each, nearest first, and its own.
+    """For the tokens of all documents: the units before each, nearest first, and its own.
 
-    Before a document's start stands the end token, output 0.
+    Before a document's start stands the end token, unit 0.
     """
     gap = np.zeros(CONTEXT, np.int64)
     line = np.concatenate([part for doc in documents for part in (gap, doc)])
@@ -175,31 +225,42 @@ def with_context(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 class LanguageModel:
     """Counts of the training text, the known words by falling count, and the network.
 
-    ``class_sizes`` has for each class the tokens and distinct words that are
-    no outputs of their own, and one for a word never seen.
+    ``rest_sizes`` has for each class the tokens and distinct words without
+    vectors of their own, and one for a word never seen.
     """
 
     tokens: int
     types: int
     known_codes: np.ndarray
     known_counts: np.ndarray
-    class_sizes: np.ndarray
+    rest_sizes: np.ndarray
     network: Network | None = None
-    outputs: np.ndarray = field(init=False)
+    units: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
-        own = OUTPUTS - CLASSES
-        self.outputs = np.where(np.arange(len(self.known_codes)) < own, np.arange(len(self.known_codes)),
-                                own + (self.known_codes >> HASH_BITS) % CLASSES)
+        places = np.arange(len(self.known_codes))
+        self.units = np.where(places < WORDS, places, WORDS + class_of(self.known_codes))
 
     def codes(self) -> Codes:
         return Codes({code: i for i, code in enumerate(self.known_codes.tolist())})
 
-    def output_of(self, tokens: np.ndarray) -> np.ndarray:
-        """The output of each token, given by its place among the known words or by its code."""
+    def unit_of(self, tokens: np.ndarray) -> np.ndarray:
+        """The unit of each token, given by its place among the known words or by its code."""
         rare = tokens >= END
-        place = np.where(rare, 0, tokens)
-        return np.where(rare, OUTPUTS - CLASSES + (tokens >> HASH_BITS) % CLASSES, self.outputs[place])
+        return np.where(rare, WORDS + class_of(tokens), self.units[np.where(rare, 0, tokens)])
+
+    def first_outputs(self) -> np.ndarray:
+        """The first step's output for each unit; places that no word takes belong to the first class."""
+        first = np.full(UNITS, FREQUENT)
+        first[:FREQUENT] = np.arange(FREQUENT)
+        inner = self.known_codes[FREQUENT:WORDS]
+        first[FREQUENT:FREQUENT + len(inner)] += class_of(inner)
+        first[WORDS:] += np.arange(CLASSES)
+        return first
+
+
+def class_of(codes: np.ndarray) -> np.ndarray:
+    return (codes >> HASH_BITS) % CLASSES
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
@@ -213,51 +274,93 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "code long, count long").groupBy("code").agg(F.sum("count").alias("count"))
 
 
+def frequent_words(counts: DataFrame) -> pd.DataFrame:
+    """``code, count`` of the most frequent words, at most ``KNOWN_WORDS`` and the end token, which comes first.
+
+    A short table of how many words have counts of like size gives the least
+    count to fetch, so that the driver never receives other words.
+    """
+    size = F.floor(F.log2("count") * 8)
+    words = {r["size"]: r["n"] for r in counts.groupBy(size.alias("size")).agg(F.count("*").alias("n")).collect()}
+    least, total = max(words, default=0) + 1, 0
+    for at in sorted(words, reverse=True):
+        total += words[at]
+        if total > KNOWN_WORDS:
+            break
+        least = at
+    known = counts.where((size >= least) | (F.col("code") == END)).select("code", "count").toPandas()
+    order = np.lexsort((known["code"], -known["count"], known["code"] != END))
+    return known.iloc[order].reset_index(drop=True)
+
+
 def train_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
     """Fit a model on every row of ``texts``; ``counts`` are its token counts.
 
     The driver receives the counts of at most ``KNOWN_WORDS`` words and the
-    averaged parameters, whatever the size of the corpus.
+    parameters of one model, whatever the size of the corpus.
     """
-    own = OUTPUTS - CLASSES
-    totals = counts.agg(F.sum("count"), F.count("count")).first()
-    known = counts.orderBy(F.col("code") != END, F.desc("count"), "code").limit(KNOWN_WORDS).toPandas()
-    of_class = F.shiftright("code", HASH_BITS) % CLASSES
-    top = known["code"].head(own).tolist()
-    sizes = np.ones(CLASSES)
-    tokens_of = np.zeros(CLASSES)
-    for number, n, types in counts.where(~F.col("code").isin(top)).groupBy(of_class).agg(
-            F.sum("count"), F.count("count")).collect():
-        sizes[number], tokens_of[number] = n + types + 1, n
-    model = LanguageModel(totals[0] or 0, totals[1], known["code"].to_numpy(np.int64),
-                          known["count"].to_numpy(np.int64), sizes)
-    frequency = np.zeros(OUTPUTS)
-    frequency[:len(top)] = known["count"].head(own)
-    frequency[own:] = tokens_of
-    first = Network.start(frequency)
-    noise = (frequency + 1) / (frequency + 1).sum()
+    known = frequent_words(counts)
+    codes, known_counts = known["code"].to_numpy(np.int64), known["count"].to_numpy(np.int64)
+    n_own, own_class = min(len(codes), WORDS), class_of(codes[:WORDS])
+    # Tokens and words of each class, less those with vectors of their own.
+    tokens, types = -np.bincount(own_class, known_counts[:WORDS], CLASSES), -np.bincount(own_class, minlength=CLASSES)
+    of_class = (F.shiftright("code", HASH_BITS) % CLASSES).alias("class")
+    for number, class_tokens, class_types in counts.groupBy(of_class).agg(F.sum("count"), F.count("count")).collect():
+        tokens[number] += class_tokens
+        types[number] += class_types
+    weights = np.zeros(UNITS)
+    weights[:n_own], weights[WORDS:] = known_counts[:WORDS] + 1, tokens + 1
+    model = LanguageModel(int(tokens.sum() + known_counts[:WORDS].sum()), int(types.sum()) + n_own, codes,
+                          known_counts, tokens + types + 1)
+    start = Network.start(model.first_outputs(), weights)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, seen = model.codes(), 0
-        trainer = Trainer(first.filled(first.flat().copy()), noise, seed=5)
+        learned = learned_changes(model, start, weights, (batch["text"] for batch in batches))
+        if learned is not None:
+            yield pd.DataFrame({"slice": range(SLICES), "values": [
+                part.tobytes() for part in np.array_split(learned, SLICES, axis=1)]})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for documents in _portions(batch["text"], codes):
-                before, targets = with_context([model.output_of(doc) for _, doc in documents])
-                n_batches = -(-len(targets) // BATCH)
-                for batch_number in range(n_batches):  # each batch takes its tokens from all of the documents
-                    chosen = slice(batch_number, None, n_batches)
-                    trainer.step(before[:, chosen].copy(), targets[chosen].copy())
-                seen += len(targets)
-        if seen:
-            yield pd.DataFrame({"weight": [float(seen)], "values": [trainer.net.flat()]})
-
-    learned = texts.mapInPandas(learn, "weight double, values array<float>") \
-        .select("weight", F.posexplode("values").alias("at", "value")) \
-        .groupBy("at").agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value")).toPandas()
-    model.network = first.filled(learned.sort_values("at")["value"].to_numpy()) if len(learned) else first
+            for number, values in zip(batch["slice"], batch["values"], strict=True):
+                sums[number] = sums.get(number, 0) + np.frombuffer(values, np.float32).astype(np.float64)
+        for number, values in sums.items():
+            changes, evidence = values.reshape(2, -1)
+            yield pd.DataFrame({"slice": [number], "values": [(changes / (1 + evidence)).astype(np.float32).tobytes()]})
+
+    # Tasks add up what they receive one by one, so their memory holds one model however many tasks have trained.
+    learned = texts.mapInPandas(learn, "slice int, values binary").repartition(SLICES, "slice") \
+        .mapInPandas(add, "slice int, values binary").toPandas().sort_values("slice")
+    model.network = start
+    if len(learned):
+        model.network = start.filled(start.flat() + np.frombuffer(b"".join(learned["values"]), np.float32))
     return model
 
 
+def learned_changes(model: LanguageModel, start: Network, weights: np.ndarray,
+                    texts: Iterator[pd.Series]) -> np.ndarray | None:
+    """What training on ``texts`` changes in the parameters of ``start``; null without texts.
+
+    The second row is the evidence behind each change, its summed squared
+    slopes, and the first the change times one more than that.  Sums of both
+    over several tasks give the mean change of parameters that all have learnt
+    well, and nearly the sum of the changes where each has seen little.
+    """
+    codes, trainer = model.codes(), None
+    for batch in texts:
+        for documents in _portions(batch, codes):
+            trainer = trainer or Trainer(start.filled(start.flat()), weights, seed=5)
+            before, targets = with_context([model.unit_of(doc) for _, doc in documents])
+            n_batches = -(-len(targets) // BATCH)
+            for number in range(n_batches):  # each batch takes its tokens from all of the documents
+                trainer.step(before[:, number::n_batches].copy(), targets[number::n_batches].copy())
+    if trainer is None:
+        return None
+    squares = np.concatenate([square.ravel() for square in trainer.squares])
+    return np.stack([(trainer.net.flat() - start.flat()) * squares, squares - 1])
+
+
 def _portions(texts: pd.Series, codes: Codes, tokens: int = 200_000) -> Iterator[list[tuple[int, np.ndarray]]]:
     """The texts' numbers and tokens, in lists of bounded total length."""
     portion, size = [], 0
@@ -283,21 +386,20 @@ def with_log_probabilities(docs: DataFrame, training: Column, text_col: str = "t
     texts = docs.where(training).select(text_of(text_col).alias("text"))
     counts = saved(count_tokens(texts), "token-counts")
     model = train_language_model(texts, counts)
-    own = OUTPUTS - CLASSES
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = model.codes()
-        log_count, log_class = np.log10(model.known_counts + 1.0), np.log10(model.class_sizes)
+        log_count, log_rest = np.log10(model.known_counts + 1.0), np.log10(model.rest_sizes)
         for batch in batches:
             keys, rows = batch["text_key"].tolist(), []
             for documents in _portions(batch["text"], codes):
-                outputs = [model.output_of(doc) for _, doc in documents]
-                natural = model.network.log_probabilities(*with_context(outputs))
-                starts = np.cumsum([0, *map(len, outputs)])[:-1]
+                units = [model.unit_of(doc) for _, doc in documents]
+                natural = model.network.log_probabilities(*with_context(units))
+                starts = np.cumsum([0, *map(len, units)])[:-1]
                 sums = np.add.reduceat(natural, starts) / np.log(10)
-                for (i, doc), output, total in zip(documents, outputs, sums, strict=True):
-                    known, in_class = doc < END, output >= own
-                    total += log_count[doc[in_class & known]].sum() - log_class[output[in_class] - own].sum()
+                for (i, doc), unit, total in zip(documents, units, sums, strict=True):
+                    known, in_rest = doc < END, unit >= WORDS
+                    total += log_count[doc[in_rest & known]].sum() - log_rest[unit[in_rest] - WORDS].sum()
                     rows.append((keys[i], len(doc), known.sum(), log_count[doc[known]].sum(), total, doc[~known]))
             yield pd.DataFrame(rows, columns=["text_key", "n_tokens", "n_known", "counted", "total", "rare"])
 

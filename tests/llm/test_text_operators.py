@@ -278,10 +278,45 @@ def test_language_model_counts_and_normalisation(spark):
         tokens = [*(text or "").encode().lower().split(), 0]
         assert (rows[i]["n_tokens"], rows[i]["n_known"]) == (len(tokens), sum(counts[t] > 0 for t in tokens))
         assert rows[i]["base_score"] == pytest.approx(sum(np.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in tokens))
-    network = language_model.Network.start(np.arange(language_model.OUTPUTS))
-    network.output += 0.3
-    every = np.arange(language_model.OUTPUTS)
-    assert np.exp(network.log_probabilities(np.full((4, len(every)), 7), every)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_language_model_probabilities_follow_their_definition():
+    lm, rng = language_model, np.random.default_rng(3)
+    first = np.concatenate([np.arange(lm.FREQUENT), rng.integers(lm.FREQUENT, lm.OUTPUTS, lm.UNITS - lm.FREQUENT)])
+    weights = rng.integers(1, 99, lm.UNITS).astype(float)
+    weights[500:600] = 0  # places that no word takes
+    network = lm.Network.start(first, weights)
+    network.output[:, :lm.DIMS] = rng.normal(size=(lm.OUTPUTS, lm.DIMS))
+    network.word[:, :lm.DIMS] = rng.normal(size=(lm.UNITS, lm.DIMS)) * (weights > 0)[:, None]
+    before = np.array([7, 0, 4000, lm.UNITS - 1])
+    every = np.arange(lm.UNITS)
+    found = np.exp(network.log_probabilities(np.repeat(before[:, None], lm.UNITS, axis=1), every))
+    hidden = sum(network.context[unit] * network.position[k] / lm.CONTEXT for k, unit in enumerate(before))
+    of_first = np.exp(network.output[:, :lm.DIMS] @ hidden + network.output[:, lm.DIMS])
+    of_word = np.exp(network.word[:, :lm.DIMS] @ hidden + network.word[:, lm.DIMS])
+    for unit in (0, 191, 192, 777, lm.UNITS - 1):
+        inner = of_word[unit] / of_word[first == first[unit]].sum()
+        assert found[unit] == pytest.approx(of_first[first[unit]] / of_first.sum() * inner, rel=1e-3)
+    assert found.sum() == pytest.approx(1, abs=1e-4) and found[500:600].sum() < 1e-6
+
+
+def test_language_model_learns_which_words_follow_each_other(spark):
+    rng = random.Random(4)
+    starts = [rng.randrange(400) for _ in range(1500)]
+    texts = [" ".join(f"w{(start + k) % 400}" for k in range(60)) for start in starts]
+    scored = language_model.with_log_probabilities(documents(spark, texts).repartition(3), F.col("doc_id") % 7 != 2)
+    gain = scored.where("doc_id % 7 = 2").agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
+    assert gain > 0.3
+
+
+def test_frequent_words_are_the_most_frequent_within_the_bound(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "KNOWN_WORDS", 10)
+    counts = spark.createDataFrame([(language_model.WORD + i, 1 + i // 3) for i in range(40)] + [(language_model.END, 1)],
+                                   "code long, count long")
+    known = language_model.frequent_words(counts)
+    assert known["code"][0] == language_model.END and len(known) <= 11
+    assert known["code"][1:].tolist() == [language_model.WORD + i for i in (39, 36, 37, 38, 33, 34, 35, 30, 31, 32)]
+    assert language_model.frequent_words(counts.limit(0)).empty
 
 
 def test_fingerprints_tell_equal_edited_and_other_texts(spark):
