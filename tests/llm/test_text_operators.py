@@ -1,10 +1,10 @@
 """The text operators against plain Python, on small rows made up for the tests."""
 
+import gzip
 import hashlib
 import os
 import random
 import re
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -87,7 +87,8 @@ def test_archive_restores_records_and_shares_payloads(spark, out_dir):
     pages = spark.createDataFrame([(5, "u5", shared), (2, None, shared), (9, "u9", shared), (1, "u1", short),
                                    (3, "u3", short), (4, "u4", None), (None, "u", shared)],
                                   "page_id long, url string, html string")
-    records = warc.records_of(pages, "page_id", "url", "html")
+    noon = F.lit("2024-02-29 12:00:00+00:00").cast("timestamp")
+    records = warc.records_of(pages, "page_id", "url", "html", captured_at=noon)
     warc.write_archive(records, out_dir + "/archive")
     restored = warc.read_archive(spark, out_dir + "/archive")
     assert spark.read.parquet(out_dir + "/archive/payloads").count() == 3
@@ -97,19 +98,32 @@ def test_archive_restores_records_and_shares_payloads(spark, out_dir):
     assert found == {2: ("response", None), 5: ("revisit", 2), 9: ("revisit", 2), 1: ("response", None),
                      3: ("response", None), 4: ("response", None), None: ("response", None)}
     warc.export_warc(restored, out_dir + "/files")
-    raw = b"".join(r[0] for r in spark.read.format("binaryFile").load(out_dir + "/files/*.gz").select("content").collect())
-    plain, data = b"", raw
-    while data:
-        member = zlib.decompressobj(31)
-        plain += member.decompress(data)
-        data = member.unused_data
-    lengths = []
-    while plain:
-        head, _, rest = plain.partition(b"\r\n\r\n")
-        lengths.append(int(re.search(rb"Content-Length: (\d+)", head)[1]))
-        assert rest[lengths[-1]:].startswith(b"\r\n\r\n")
-        plain = rest[lengths[-1] + 4:]
-    assert sorted(lengths) == [0, 0, 0, 99, 99, 100, 100]
+    exported = {(bytes(r["header"]), bytes(r["payload"])) for r in warc.read_warc(spark, out_dir + "/files/*.gz").collect()}
+    assert exported == {(bytes(r["header"]), b"" if r["record_type"] == "revisit" else bytes(r["payload"]))
+                        for r in records.collect()}
+    for header, payload in exported:
+        fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:-2])
+        assert fields.keys() >= {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"}
+        assert fields["WARC-Date"] == "2024-02-29T12:00:00Z" and int(fields["Content-Length"]) == len(payload)
+        assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
+
+
+def test_warc_files_of_other_writers(spark, out_dir):
+    def record(body):  # made up for the test: each record compressed by itself, fields in another case and order
+        return b"WARC/1.0\r\ncontent-length: %d\r\nWARC-Type: resource\r\n\r\n%s\r\n\r\n" % (len(body), body)
+
+    bodies = [b"", b"\r\n\r\nWARC/1.0\r\n\r\n", bytes(range(256))]
+    os.makedirs(out_dir + "/other")
+    with open(out_dir + "/other/a.warc.gz", "wb") as out:
+        out.write(b"".join(gzip.compress(record(body)) for body in bodies))
+    with open(out_dir + "/other/b.warc", "wb") as out:
+        out.write(record(b"plain"))
+    found = [bytes(r["payload"]) for r in warc.read_warc(spark, out_dir + "/other").collect()]
+    assert sorted(found) == sorted([*bodies, b"plain"])
+    with open(out_dir + "/other/cut.warc", "wb") as out:
+        out.write(record(b"cut off")[:-6])
+    with pytest.raises(Exception, match="incomplete WARC record in .*cut.warc"):
+        warc.read_warc(spark, out_dir + "/other").collect()
 
 
 def test_damaged_payload_fails_the_read(spark, out_dir):
