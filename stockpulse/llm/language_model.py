@@ -162,21 +162,21 @@ class Trainer:
         self.rng = np.random.default_rng(seed)
         self.squares = [np.ones_like(p) for p in network.parts()]
         self.cells = [np.arange(p.size).reshape(p.shape) for p in network.parts()]  # places in the flat arrays
-        self.noise = np.bincount(network.first, weights, OUTPUTS) / weights.sum()
-        self.log_noise = np.log(NOISE * np.maximum(self.noise, TINY)).astype(np.float32)
+        self.spaces = [(np.empty_like(p), np.empty_like(p)) for p in network.parts()]
         # Every unit with a weight stands in the pool by it, at least once, beside the others of its class.
         copies = np.ceil(weights / weights.sum() * POOL).astype(np.int64)
         by_class = np.argsort(network.first, kind="stable")
         self.pool = np.repeat(by_class, copies[by_class])
         self.sizes = np.bincount(network.first, copies, OUTPUTS).astype(np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
+        self.log_noise = np.log(NOISE * np.maximum(self.sizes, TINY) / len(self.pool)).astype(np.float32)
         self.log_word_noise = np.log(
             CLASS_NOISE * np.maximum(copies, TINY) / np.maximum(self.sizes, 1)[network.first]).astype(np.float32)
 
     def step(self, before: np.ndarray, targets: np.ndarray) -> None:
         """One step on a batch of tokens, given as units."""
         net, first = self.net, self.net.first[targets]
-        drawn = self.rng.choice(OUTPUTS, NOISE, p=self.noise)
+        drawn = net.first[self.pool[self.rng.integers(len(self.pool), size=NOISE)]]
         hidden, own, others = net.predicted(before), net.output.take(first, axis=0), net.output[drawn]
         real = _logistic(np.einsum("ij,ij->i", hidden, own) - self.log_noise[first]) - 1
         fake = _logistic(hidden @ others.T - self.log_noise[drawn])
@@ -196,11 +196,15 @@ class Trainer:
         changes = [(before, slope * net.position[:, None]),
                    (np.append(first, drawn), np.vstack([real[:, None] * hidden, fake.T @ hidden])),
                    (words, wrong[:, :, None] * inner_hidden), (np.arange(CONTEXT), position)]
-        for param, square, cells, (rows, values) in zip(net.parts(), self.squares, self.cells, changes, strict=True):
-            change = np.zeros_like(param)
+        for param, square, cells, (change, space), (rows, values) in zip(
+                net.parts(), self.squares, self.cells, self.spaces, changes, strict=True):
+            # All in arrays kept for it: new ones of this size would cost more time than the sums.
+            change.fill(0)
             np.add.at(change.ravel(), cells.take(rows.ravel(), axis=0).ravel(), values.ravel())
-            square += change * change
-            param -= self.rate * change / np.sqrt(square)
+            square += np.multiply(change, change, out=space)
+            change /= np.sqrt(square, out=space)
+            change *= self.rate
+            param -= change
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
