@@ -77,3 +77,14 @@ def test_compaction_keeps_counts(spark):
     assert usage_stream.compact_counts(spark, root) == 2
     again = sorted((r.item_code, r.usages) for r in usage_stream.latest_counts(spark, path).collect())
     assert again == got
+
+
+def test_counting_keeps_its_state_on_disk(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    frame(spark, FIRST).coalesce(1).write.parquet(f"{root}/drops")
+    run_counts(spark, f"{root}/drops", f"{root}/out", f"{root}/ckpt")
+    with open(f"{root}/ckpt/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get(key, None) == before
