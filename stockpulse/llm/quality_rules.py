@@ -19,9 +19,7 @@ from stockpulse.llm.common import SEPARATORS, ascii_lower, let, text_of, words_o
 from stockpulse.sources.tables import read_table
 
 BUCKETS = 10_000
-MAX_TRUSTED = 20_000  # trusted documents that are counted, so that their ids fit every executor
 HELD_OUT = 5  # every fifth good document sets the least ratio instead of being trusted
-MAX_HELD_OUT = 4_000
 MAX_LOSS = 0.005  # share of good documents that the least ratio may reject
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
@@ -53,16 +51,15 @@ class QualityModel:
 
 
 def fit_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                buckets: int = BUCKETS, max_trusted: int = MAX_TRUSTED) -> QualityModel:
+                buckets: int = BUCKETS) -> QualityModel:
     """Count n-grams of all ``docs``, and of those whose ids ``trusted`` lists.
 
-    At most ``max_trusted`` trusted ids are used, chosen by their hash; the raw
-    counts cover every document.  One is added to each bucket.  The counts are
-    combined before the shuffle, and one pair per bucket reaches the driver.
+    Every trusted document counts, and the raw counts cover all documents.  One
+    is added to each bucket.  The counts are combined before the shuffle, and
+    one pair per bucket reaches the driver.
     """
-    chosen = trusted.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct() \
-        .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted)
-    found = docs.join(F.broadcast(chosen), docs[id_col] == chosen["trusted_id"], "left") \
+    chosen = trusted.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct()
+    found = docs.join(chosen, docs[id_col] == chosen["trusted_id"], "left") \
         .select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"),
                 F.explode(ngram_buckets(text_of(docs[text_col]), buckets)).alias("bucket"))
     counts = found.groupBy("bucket").agg(F.sum("trusted"), F.count(F.lit(1))).collect()
@@ -137,19 +134,24 @@ def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
 
 
 def least_ratio(docs: DataFrame, good: DataFrame, model: QualityModel, id_col: str = "doc_id",
-                text_col: str = "text", max_loss: float = MAX_LOSS, max_good: int = MAX_HELD_OUT) -> float:
+                text_col: str = "text", max_loss: float = MAX_LOSS) -> float:
     """The highest ``min_ratio`` that rejects at most a share ``max_loss`` of good documents.
 
     ``good`` lists their ids, which the model must not have been given as
-    trusted.  Those that fail the fixed rules do not count.  At most
-    ``max_good`` ids are used, chosen by their hash.  Without any, it is 0.
+    trusted.  All of them are scored; those that fail the fixed rules do not
+    count.  Without any, it is 0.
     """
-    chosen = good.select(id_col).where(F.col(id_col).isNotNull()).distinct() \
-        .orderBy(F.xxhash64(id_col), id_col).limit(max_good)
-    found = with_quality(docs.select(id_col, text_col).join(F.broadcast(chosen), id_col, "left_semi"), model, text_col)
-    # A filter on the verdict would be applied to all documents, before the join.
-    ratios = sorted(ratio for failed, ratio in found.select("base_failed", "ratio").collect() if not failed)
-    return ratios[int(max_loss * len(ratios))] if ratios else 0.0
+    chosen = good.select(id_col).where(F.col(id_col).isNotNull()).distinct()
+    found = with_quality(docs.select(id_col, text_col).join(chosen, id_col, "left_semi"), model, text_col)
+    # Kept first: a filter on the verdict would be applied to all documents, before the join.
+    scored = found.select("base_failed", "ratio").persist()
+    try:
+        ratios = scored.where("not base_failed").select("ratio")
+        lost = int(max_loss * ratios.count())
+        least = ratios.orderBy("ratio").offset(lost).limit(1).first()
+    finally:
+        scored.unpersist()
+    return least["ratio"] if least else 0.0
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

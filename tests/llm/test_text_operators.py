@@ -82,6 +82,15 @@ def test_quality_rejects_what_good_documents_do_not_resemble(spark, out_dir):
     assert quality_rules.with_quality(held_out, model, min_ratio=least).where("not kept").count() == held_out.count() // 20
 
 
+def test_least_ratio_follows_from_every_good_document(spark):
+    rng = random.Random(5)
+    docs = documents(spark, [" ".join(f"w{rng.randrange(99)}" for _ in range(12)) for _ in range(4_500)])
+    model = quality_rules.fit_quality(docs, docs.where("doc_id % 3 = 0"), buckets=500)
+    ratios = sorted(r["ratio"] for r in quality_rules.with_quality(docs, model).where("not base_failed").collect())
+    least = quality_rules.least_ratio(docs, docs, model, max_loss=0.1)
+    assert least == ratios[len(ratios) // 10] and len(ratios) > 4_000
+
+
 def test_archive_restores_records_and_shares_payloads(spark, out_dir):
     shared, short = "p" * 100, "q" * 99
     pages = spark.createDataFrame([(5, "u5", shared), (2, None, shared), (9, "u9", shared), (1, "u1", short),
