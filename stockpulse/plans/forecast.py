@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.functions.columns import micros_at_day, utc_month_start
-from stockpulse.operators.usage import usable_records
+from stockpulse.operators.usage import count_records, tasks_for, usable_records
 from stockpulse.sources.tables import read_table
 
 YEAR = 12
@@ -24,10 +24,9 @@ def monthly_history(records: DataFrame, month: dt.date) -> DataFrame:
     start = micros_at_day(F.lit(month).cast("date"))
     known = usable_records(records).where((F.unix_micros("used_at") < start) & (F.unix_micros("ingested_at") < start))
     back = F.months_between(F.lit(month).cast("date"), utc_month_start("used_at")).cast("int")
-    per_month = known.withColumn("back", back).groupBy("site_code", "item_code", "back").agg(
-        F.count_distinct("record_id").alias("n"))
+    per_month = count_records(known.withColumn("back", back), ["site_code", "item_code", "back"], tasks_for(records))
     return per_month.groupBy("site_code", "item_code").agg(F.array(*[
-        F.coalesce(F.sum(F.when(F.col("back") == i, F.col("n"))), F.lit(0)) for i in range(1, YEAR + TRIED + 1)]).alias("counts"))
+        F.coalesce(F.sum(F.when(F.col("back") == i, F.col("usages"))), F.lit(0)) for i in range(1, YEAR + TRIED + 1)]).alias("counts"))
 
 
 def _guesses(ago: int) -> tuple[Column, Column]:

@@ -3,11 +3,12 @@
 import pytest
 
 from stockpulse.operators import usage
-from stockpulse.plans import log_checks as lc, record_reports as rr
+from stockpulse.plans import forecast, log_checks as lc, record_reports as rr
 from test_plans import plan_text
 
 REPORTS = [rr.monthly_usage_as_of_group, rr.approx_usage_quantiles, rr.records_trend_series, rr.records_monthly_top,
-           rr.monthly_usage, rr.usage_restatement, rr.orphan_usage, rr.company_monthly_top, lc.sheet_vs_log_reconciliation]
+           rr.monthly_usage, rr.usage_restatement, rr.orphan_usage, rr.company_monthly_top, lc.sheet_vs_log_reconciliation,
+           forecast.article_demand_forecast]
 
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
