@@ -1,6 +1,7 @@
 """Streaming counts: repeats across batches, restarts, late records and the optional horizon."""
 
 import datetime as dt
+import glob
 import tempfile
 
 from pyspark.sql import types as T
@@ -88,3 +89,19 @@ def test_counting_keeps_its_state_on_disk(spark):
     with open(f"{root}/ckpt/offsets/0") as offsets:
         assert "RocksDBStateStoreProvider" in offsets.read()
     assert spark.conf.get(key, None) == before
+
+
+def test_a_batch_adds_few_files_to_a_month(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    # made up for the test: 400 articles used in one month
+    rows = [(i, ts(3), ts(3), f"A{i}") for i in range(400)]
+    frame(spark, rows).coalesce(1).write.parquet(f"{root}/drops")
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 12)
+    try:
+        run_counts(spark, f"{root}/drops", f"{root}/out", f"{root}/ckpt")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    files = glob.glob(f"{root}/out/monthly_counts/epoch=0/year=2024/month=1/*.parquet")
+    assert 1 <= len(files) <= usage_stream.MONTH_FILES
+    assert usage_stream.latest_counts(spark, f"{root}/out/monthly_counts").count() == 400
