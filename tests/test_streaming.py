@@ -105,3 +105,15 @@ def test_a_batch_adds_few_files_to_a_month(spark):
     files = glob.glob(f"{root}/out/monthly_counts/epoch=0/year=2024/month=1/*.parquet")
     assert 1 <= len(files) <= usage_stream.MONTH_FILES
     assert usage_stream.latest_counts(spark, f"{root}/out/monthly_counts").count() == 400
+
+
+def test_counts_of_some_months_leave_the_others_unread(spark):
+    path = tempfile.mkdtemp(prefix="stream-test-") + "/counts"
+    cols = ["site_code", "item_code", "usages", "year", "month"]
+    usage_stream.write_epoch(spark.createDataFrame([("S1", "A", 2, 2024, 1), ("S1", "B", 1, 2024, 2)], cols), path, 0)
+    for name in glob.glob(f"{path}/epoch=0/year=2024/month=2/*.parquet"):
+        with open(name, "wb") as file:
+            file.write(b"made up for the test: no Parquet file")
+    months = spark.createDataFrame([("S1", 2024, 1)], "site_code string, year int, month int")
+    counts = usage_stream.latest_counts(spark, path, months)
+    assert [(r.item_code, r.month, r.usages) for r in counts.collect()] == [("A", 1, 2)]
