@@ -8,6 +8,10 @@ the roots differ, only branches with differing digests need a look.
 
 from __future__ import annotations
 
+from base64 import b64decode
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ PARAGRAPH = r"[^\n]*\n|[^\n]+"
 #: Short stretches, so that an edit of a few words leaves most of even a short text as it was.
 SENTENCE = r"[^.!?\n]{1,48}[.!?]{0,8}\n?|[.!?]{1,32}\n?|\n"
 LEAF_BYTES = 5  # of a sentence in a fingerprint: four of its digest, one for its length
+_PLACES = 256 ** np.arange(LEAF_BYTES - 1, -1, -1)
 
 
 def _pieces(text: Column, pattern: str) -> Column:
@@ -56,17 +61,24 @@ def fingerprint(tree: Column) -> Column:
     return F.concat(tree["digest"], F.lit(":"), F.base64(F.unhex(F.array_join(leaves, ""))))
 
 
-def _leaves(print_: Column) -> Column:
-    digits = F.hex(F.unbase64(F.substring_index(print_, ":", -1)))
-    width = 2 * LEAF_BYTES
-    return let(digits, lambda d: F.array_distinct(F.when(d == "", F.array().cast("array<string>")).otherwise(
-        F.transform(F.sequence(F.lit(0), (F.length(d) / width).cast("int") - 1),
-                    lambda i: F.substring(d, i * width + 1, F.lit(width))))))
+def _leaves(print_: str) -> set[int]:
+    """The distinct leaves of a fingerprint as numbers, whose lowest byte is the sentence's length."""
+    data = np.frombuffer(b64decode(print_[print_.index(":") + 1:]), np.uint8).reshape(-1, LEAF_BYTES)
+    return set((data.astype(np.int64) @ _PLACES).tolist())
+
+
+def _weight(leaves: set[int]) -> int:
+    return sum(leaf & 255 for leaf in leaves)
 
 
-def _weight(leaves: Column) -> Column:
-    return F.aggregate(leaves, F.lit(0).cast("long"), lambda total, leaf: total + F.conv(
-        F.substring(leaf, 2 * LEAF_BYTES - 1, 2), 16, 10).cast("long"))
+def _share(one: str | None, other: str | None) -> float | None:
+    if one is None or other is None:
+        return None
+    if one == other:
+        return 1.0
+    a, b = _leaves(one), _leaves(other)
+    total = _weight(a) + _weight(b)
+    return 2.0 * _weight(a & b) / total if total else 0.0
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -75,12 +87,11 @@ def likeness(one: Column, other: Column) -> Column:
     It is the length of the distinct sentences that both have, over the mean
     length of either's.  Equal texts score 1, also when both are empty.
     """
-    def share(pair: Column) -> Column:
-        total = _weight(pair["a"]) + _weight(pair["b"])
-        return F.when(total == 0, 0.0).otherwise(2.0 * _weight(F.array_intersect(pair["a"], pair["b"])) / total)
+    @F.pandas_udf("double")
+    def share(ones: pd.Series, others: pd.Series) -> pd.Series:
+        return pd.Series(map(_share, ones, others), dtype="float64")
 
-    return F.when(one == other, 1.0).otherwise(
-        let(F.struct(_leaves(one).alias("a"), _leaves(other).alias("b")), share))
+    return share(one, other)
 
 
 def changed_paragraphs(old: Column, new: Column) -> Column:
