@@ -15,7 +15,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm.common import SEPARATORS, ascii_lower, let, text_of, words_of
+from stockpulse.llm.common import SEPARATORS, ascii_lower, let, saved, text_of, words_of
 from stockpulse.sources.tables import read_table
 
 BUCKETS = 10_000
@@ -50,6 +50,15 @@ class QualityModel:
             found, F.lit(0.0), lambda total, bucket: total + F.get(table, bucket)) / F.size(found)))
 
 
+def listed(rows: DataFrame, id_col: str) -> DataFrame:
+    """The distinct ids of ``rows``, written once.
+
+    Spark then knows how short the list is, and sends it to the texts instead
+    of dealing out all texts by id, unless it is too long for that.
+    """
+    return saved(rows.select(id_col).where(F.col(id_col).isNotNull()).distinct(), "listed-documents")
+
+
 def fit_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 buckets: int = BUCKETS) -> QualityModel:
     """Count n-grams of all ``docs``, and of those whose ids ``trusted`` lists.
@@ -58,7 +67,7 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", tex
     is added to each bucket.  The counts are combined before the shuffle, and
     one pair per bucket reaches the driver.
     """
-    chosen = trusted.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct()
+    chosen = listed(trusted, id_col).withColumnRenamed(id_col, "trusted_id")
     found = docs.join(chosen, docs[id_col] == chosen["trusted_id"], "left") \
         .select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"),
                 F.explode(ngram_buckets(text_of(docs[text_col]), buckets)).alias("bucket"))
@@ -141,8 +150,7 @@ def least_ratio(docs: DataFrame, good: DataFrame, model: QualityModel, id_col: s
     trusted.  All of them are scored; those that fail the fixed rules do not
     count.  Without any, it is 0.
     """
-    chosen = good.select(id_col).where(F.col(id_col).isNotNull()).distinct()
-    found = with_quality(docs.select(id_col, text_col).join(chosen, id_col, "left_semi"), model, text_col)
+    found = with_quality(docs.select(id_col, text_col).join(listed(good, id_col), id_col, "left_semi"), model, text_col)
     # Kept first: a filter on the verdict would be applied to all documents, before the join.
     scored = found.select("base_failed", "ratio").persist()
     try:

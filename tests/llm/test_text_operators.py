@@ -393,3 +393,19 @@ def test_all_operators_take_odd_and_empty_tables(spark, odd):
         assert filter_urls(docs, rule_table(spark, []), "text").count() == n
         assert warc.records_of(docs, "doc_id", "source", "text").count() == n
     assert hashlib.sha256(b"").hexdigest() == odd.where("doc_id = 0").select(F.sha2(F.coalesce("text", F.lit("")), 256)).first()[0]
+
+
+def test_a_short_list_of_documents_is_sent_to_the_texts(spark, out_dir):
+    spark.range(50_000).selectExpr("id AS doc_id", "CAST(id % 10000 = 0 AS int) AS quality").write.parquet(out_dir + "/labels.parquet")
+    docs = spark.range(50_000).withColumnRenamed("id", "doc_id")
+    docs.write.parquet(out_dir + "/documents.parquet")
+    docs, good = (spark.read.parquet(f"{out_dir}/{name}.parquet") for name in ("documents", "labels"))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "20k")
+    try:
+        found = docs.join(quality_rules.listed(good.where("quality = 1"), "doc_id"), "doc_id", "left_semi")
+        assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == 5
+    finally:
+        spark.conf.set(key, before)
