@@ -59,6 +59,20 @@ def listed(rows: DataFrame, id_col: str) -> DataFrame:
     return saved(rows.select(id_col).where(F.col(id_col).isNotNull()).distinct(), "listed-documents")
 
 
+def ngram_counts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 buckets: int = BUCKETS) -> DataFrame:
+    """Per bucket, its n-grams in the documents whose ids ``trusted`` lists, and in all ``docs``.
+
+    The list grows with the corpus, so it is never sent whole to every task:
+    texts and list are dealt out by id, once, and the texts are not sorted.
+    """
+    chosen = trusted.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct()
+    found = docs.join(chosen.hint("shuffle_hash"), docs[id_col] == chosen["trusted_id"], "left") \
+        .select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"),
+                F.explode(ngram_buckets(text_of(docs[text_col]), buckets)).alias("bucket"))
+    return found.groupBy("bucket").agg(F.sum("trusted").alias("in_trusted"), F.count(F.lit(1)).alias("in_all"))
+
+
 def fit_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 buckets: int = BUCKETS) -> QualityModel:
     """Count n-grams of all ``docs``, and of those whose ids ``trusted`` lists.
@@ -67,13 +81,8 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", tex
     is added to each bucket.  The counts are combined before the shuffle, and
     one pair per bucket reaches the driver.
     """
-    chosen = listed(trusted, id_col).withColumnRenamed(id_col, "trusted_id")
-    found = docs.join(chosen, docs[id_col] == chosen["trusted_id"], "left") \
-        .select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"),
-                F.explode(ngram_buckets(text_of(docs[text_col]), buckets)).alias("bucket"))
-    counts = found.groupBy("bucket").agg(F.sum("trusted"), F.count(F.lit(1))).collect()
     target, raw = [1] * buckets, [1] * buckets
-    for bucket, in_trusted, in_all in counts:
+    for bucket, in_trusted, in_all in ngram_counts(docs, trusted, id_col, text_col, buckets).collect():
         target[bucket] += in_trusted
         raw[bucket] += in_all
     scale = log(sum(raw) / sum(target))
@@ -114,6 +123,11 @@ def _without(text: Column, chars: str) -> Column:
     return F.translate(text, chars, "")
 
 
+def verdict(min_ratio: float) -> Column:
+    """Whether a document with its ``base_failed`` and ``ratio`` is kept."""
+    return ~F.col("base_failed") & (F.coalesce("ratio", F.lit(float("-inf"))) >= min_ratio)
+
+
 def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
                  min_ratio: float = 0.0) -> DataFrame:
     """Every row of ``docs`` with its counts, ``base_failed``, ``ratio`` and ``kept``.
@@ -138,19 +152,22 @@ def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
         .withColumn("n_words", F.col("n_words.n").cast("long"))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return counted.withColumn("base_failed", failed) \
-        .withColumn("kept", ~failed & (F.coalesce("ratio", F.lit(float("-inf"))) >= min_ratio))
+    return counted.withColumn("base_failed", failed).withColumn("kept", verdict(min_ratio))
 
 
-def least_ratio(docs: DataFrame, good: DataFrame, model: QualityModel, id_col: str = "doc_id",
+def least_ratio(docs: DataFrame, good: DataFrame, model: QualityModel | None = None, id_col: str = "doc_id",
                 text_col: str = "text", max_loss: float = MAX_LOSS) -> float:
     """The highest ``min_ratio`` that rejects at most a share ``max_loss`` of good documents.
 
     ``good`` lists their ids, which the model must not have been given as
     trusted.  All of them are scored; those that fail the fixed rules do not
-    count.  Without any, it is 0.
+    count.  Without any, it is 0.  Without a ``model``, ``docs`` are rows of
+    ``with_quality``, which need no texts any more.
     """
-    found = with_quality(docs.select(id_col, text_col).join(listed(good, id_col), id_col, "left_semi"), model, text_col)
+    columns = [id_col, text_col] if model else [id_col, "base_failed", "ratio"]
+    found = docs.select(*columns).join(listed(good, id_col), id_col, "left_semi")
+    if model:
+        found = with_quality(found, model, text_col)
     # Kept first: a filter on the verdict would be applied to all documents, before the join.
     scored = found.select("base_failed", "ratio").persist()
     try:
@@ -163,10 +180,16 @@ def least_ratio(docs: DataFrame, good: DataFrame, model: QualityModel, id_col: s
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and verdict for every document, by the example of those labelled as good."""
+    """Counts and verdict for every document, by the example of those labelled as good.
+
+    Documents are scored once, and their scores written.  The least ratio is
+    then found from these short rows, not from the texts.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").where("quality = 1")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     model = fit_quality(docs, good.where(~held_out))
-    return with_quality(docs, model, min_ratio=least_ratio(docs, good.where(held_out), model)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")
+    scored = saved(with_quality(docs, model).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio"),
+        "document-quality")
+    return scored.withColumn("kept", verdict(least_ratio(scored, good.where(held_out))))

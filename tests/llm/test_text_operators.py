@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stockpulse.llm import jaccard_join, language_model, mixing, packing, quality_rules, secrets, toxicity, warc
 from stockpulse.llm.fingerprints import changed_paragraphs, likeness, text_tree, with_fingerprints
 from stockpulse.llm.url_filters import filter_urls, rule_table
+from test_plans import plan_text
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "one", "Ünï 𝄞 cödé! \x0b end", "a b c d e f g h " * 40, "x" * 30_000]
 SCHEMA = "doc_id long, text string, source string, score string, rule string, secrets string"
@@ -91,6 +92,20 @@ def test_least_ratio_follows_from_every_good_document(spark):
     assert least == ratios[len(ratios) // 10] and len(ratios) > 4_000
 
 
+def test_least_ratio_needs_no_texts_of_scored_documents(spark):
+    docs = documents(spark, [prose(i, 30) for i in range(60)])
+    model = quality_rules.fit_quality(docs, docs.where("doc_id % 3 = 0"), buckets=500)
+    good = docs.where("doc_id % 3 = 1")
+    scored = quality_rules.with_quality(docs, model).drop("text")
+    assert quality_rules.least_ratio(scored, good, max_loss=0.2) == quality_rules.least_ratio(docs, good, model, max_loss=0.2) != 0
+
+
+def test_texts_are_dealt_out_by_id_however_few_are_trusted(spark):
+    docs = documents(spark, [prose(i, 30) for i in range(9)])
+    plan = plan_text(quality_rules.ngram_counts(docs, docs.where("doc_id = 1"), buckets=50))
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
 def test_archive_restores_records_and_shares_payloads(spark, out_dir):
     shared, short = "p" * 100, "q" * 99
     pages = spark.createDataFrame([(5, "u5", shared), (2, None, shared), (9, "u9", shared), (1, "u1", short),
