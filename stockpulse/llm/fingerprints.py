@@ -8,10 +8,6 @@ the roots differ, only branches with differing digests need a look.
 
 from __future__ import annotations
 
-from base64 import b64decode
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +18,6 @@ PARAGRAPH = r"[^\n]*\n|[^\n]+"
 #: Short stretches, so that an edit of a few words leaves most of even a short text as it was.
 SENTENCE = r"[^.!?\n]{1,48}[.!?]{0,8}\n?|[.!?]{1,32}\n?|\n"
 LEAF_BYTES = 5  # of a sentence in a fingerprint: four of its digest, one for its length
-_PLACES = 256 ** np.arange(LEAF_BYTES - 1, -1, -1)
 
 
 def _pieces(text: Column, pattern: str) -> Column:
@@ -61,24 +56,15 @@ def fingerprint(tree: Column) -> Column:
     return F.concat(tree["digest"], F.lit(":"), F.base64(F.unhex(F.array_join(leaves, ""))))
 
 
-def _leaves(print_: str) -> set[int]:
-    """The distinct leaves of a fingerprint as numbers, whose lowest byte is the sentence's length."""
-    data = np.frombuffer(b64decode(print_[print_.index(":") + 1:]), np.uint8).reshape(-1, LEAF_BYTES)
-    return set((data.astype(np.int64) @ _PLACES).tolist())
-
+def _leaves(print_: Column) -> Column:
+    """The distinct leaves of a fingerprint, each a string with one character per byte."""
+    data = F.decode(F.unbase64(F.substring_index(print_, ":", -1)), "ISO-8859-1")
+    return F.array_distinct(F.regexp_extract_all(data, F.lit(f"(?s).{{{LEAF_BYTES}}}"), F.lit(0)))
 
-def _weight(leaves: set[int]) -> int:
-    return sum(leaf & 255 for leaf in leaves)
 
-
-def _share(one: str | None, other: str | None) -> float | None:
-    if one is None or other is None:
-        return None
-    if one == other:
-        return 1.0
-    a, b = _leaves(one), _leaves(other)
-    total = _weight(a) + _weight(b)
-    return 2.0 * _weight(a & b) / total if total else 0.0
+def _weight(leaves: Column) -> Column:
+    """The characters in the sentences of ``leaves``; the last byte of each is its sentence's length."""
+    return F.aggregate(leaves, F.lit(0), lambda total, leaf: total + F.ascii(F.substring(leaf, LEAF_BYTES, 1)))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -87,11 +73,15 @@ def likeness(one: Column, other: Column) -> Column:
     It is the length of the distinct sentences that both have, over the mean
     length of either's.  Equal texts score 1, also when both are empty.
     """
-    @F.pandas_udf("double")
-    def share(ones: pd.Series, others: pd.Series) -> pd.Series:
-        return pd.Series(map(_share, ones, others), dtype="float64")
+    def weights(pair: Column) -> Column:
+        return F.struct(_weight(F.array_intersect(pair["a"], pair["b"])).alias("common"),
+                        (_weight(pair["a"]) + _weight(pair["b"])).alias("total"))
+
+    def share(found: Column) -> Column:
+        return F.when(found["total"] == 0, 0.0).otherwise(2.0 * found["common"] / found["total"])
 
-    return share(one, other)
+    return F.when(one == other, 1.0).otherwise(
+        let(let(F.struct(_leaves(one).alias("a"), _leaves(other).alias("b")), weights), share))
 
 
 def changed_paragraphs(old: Column, new: Column) -> Column:

@@ -381,6 +381,16 @@ def test_texts_that_keep_three_quarters_stay_alike(spark):
     assert all(0.3 < score < 1 for score in scores.values()), scores
 
 
+def test_likeness_is_the_shared_length_and_runs_in_spark_itself(spark):
+    # Three sentences of 6, 9 and 12 characters, the first one twice; the other text has the first and a new one of 7.
+    pairs = documents(spark, ["One b.One b.Two bird.Three birds.One b."]).withColumn("other", F.lit("One b.Newest."))
+    printed = with_fingerprints(with_fingerprints(pairs), "other", "other_print")
+    found = printed.select(likeness(F.col("fingerprint"), F.col("other_print")).alias("share"),
+                           likeness(F.col("fingerprint"), F.lit(None).cast("string")).alias("none"))
+    assert tuple(found.first()) == (2 * 6 / (6 + 9 + 12 + 6 + 7), None)
+    assert "Python" not in plan_text(found) and "Arrow" not in plan_text(found)
+
+
 def test_toxicity_scores_follow_their_definition(spark):
     # Made-up labels: texts with the word "badword" are toxic.
     texts = [prose(i) + " badword" * (i % 3 == 0) for i in range(90)]
