@@ -22,6 +22,7 @@ from stockpulse.functions.labels import TAB_MAX, file_safe, sheet_base
 from stockpulse.operators.ranking import drop_failed_workbooks, number_rows, top_rows, usable_rows
 from stockpulse.operators.reshape import (padded_cells, repeated_cells, series_grid, series_matrix, wide_month_matrix,
                                           with_intensity)
+from stockpulse.operators.usage import tasks_for
 from stockpulse.params import check_group_n, check_month_n, check_share, check_year
 from stockpulse.sources.tables import SHEET_COLUMNS, resolve_year, select_year, usage_sheets
 
@@ -58,8 +59,9 @@ def group_order(sheets: DataFrame, year: int) -> DataFrame:
 def ranked_in_month(sheets: DataFrame, year: int) -> DataFrame:
     """Every usable row numbered within its month and within its group and month."""
     rows = usable_rows(select_year(sheets, year))
-    ranked = number_rows(rows, [WB, "month"], "rank")
-    ranked = number_rows(ranked, [WB, "item_group", "month"], "group_rank")
+    tasks = tasks_for(rows)
+    ranked = number_rows(rows, [WB, "month"], "rank", partitions=tasks)
+    ranked = number_rows(ranked, [WB, "item_group", "month"], "group_rank", partitions=tasks)
     return ranked.select("row_id", WB, "item_group", "item_code", "month", "usages", "rank",
                          F.when(F.col("item_group").isNotNull(), F.col("group_rank")).alias("group_rank"))
 

@@ -114,16 +114,20 @@ GROUP_FOLDER = "group_folder"
 
 
 def write_slice(frame: DataFrame, path: str, run: dict[str, int], partition_cols: list[str] | None = None,
-                order: tuple = ()) -> None:
+                order: tuple = (), tasks: int | None = None) -> None:
     """Replace everything that an earlier run with the same ``run`` values left below ``path``.
 
     The slice has a folder of its own, ``year=.../top_n=...``, which is
     overwritten whole: a run without rows empties it, and other runs' slices
     stay.  With ``partition_cols`` the rows are spread by these columns first,
     large partitions over several tasks, so no task adds a small file to each.
+    With ``tasks`` each of so many tasks writes one even stretch of the rows in
+    their order, however large a partition is.
     """
     folder = "/".join([path, *(f"{name}={value}" for name, value in run.items())])
-    if partition_cols:
+    if partition_cols and tasks:
+        frame = frame.repartitionByRange(tasks, *partition_cols, *order)
+    elif partition_cols:
         frame = frame.hint("rebalance", *[F.col(c) for c in partition_cols])
     frame = frame.drop(*run)
     if sort_cols := [*(partition_cols or []), *order]:
