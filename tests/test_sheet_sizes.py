@@ -5,7 +5,9 @@ import glob
 import pytest
 
 from stockpulse.operators import ranking, usage
-from stockpulse.plans import jobs, sheet_reports as sr
+from stockpulse.plans import jobs, sheet_reports as sr, workbook_export
+from stockpulse.sources import files, xlsx
+from helpers import sheet
 
 
 @pytest.fixture
@@ -36,3 +38,17 @@ def test_more_sheet_rows_are_ranked_in_more_tasks(spark, sf_dir, monkeypatch, nu
     monkeypatch.setattr(usage, "ROWS_A_TASK", 100)
     assert sorted(sr.rank_in_month(spark, sf_dir).collect()) == expected
     assert numbered_in[:2] == [None, None] and numbered_in[2] == numbered_in[3] > 4
+
+
+def test_exported_workbook_is_made_of_blocks_in_order(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(workbook_export, "BLOCK_ROWS", 7)
+    rows = [(i + 1, None if i % 5 == 0 else f"G{i % 3}", f"{i // 12:04d}", i % 12 + 1, i) for i in range(100)]
+    sheets = sheet(spark, rows).unionByName(sheet(spark, rows[:14], site="S/2"))
+    blocks = workbook_export.text_blocks(sheets, 5)
+    assert blocks.rdd.getNumPartitions() == 5
+    assert sorted(r.data_rows for r in blocks.where("site_code = 'S1'").collect()) == [2] + [7] * 14
+    listed = {r.site_code: r for r in workbook_export.write_year_workbooks(sheets, out_dir, 5).collect()}
+    for site, expected in (("S1", rows), ("S/2", rows[:14])):
+        assert (listed[site].data_rows, listed[site].usages) == (len(expected), sum(r[-1] for r in expected))
+        content = files.read_file(f"{listed[site].folder}/{listed[site].file_name}")
+        assert xlsx.read_sheet(content) == [list(xlsx.REQUIRED_HEADERS), *(list(r[1:]) for r in expected)]
